@@ -191,10 +191,8 @@ def sync_warehouse(
         raise SourceRejected("a merge source has a null or repeated match key")
     snap = store.begin()
     written = {n: store.write(snap, n, plan.next[n], WAREHOUSE[n].schema) for n in WAREHOUSE_ORDER}
-    for name in WAREHOUSE_ORDER:
-        plan.merges[name].next = written[name]
-    rows = sync.report(plan).collect()
-    hw_rows = sync.next_high_water(plan).collect()
+    rows = sync.report(target, written).collect()
+    hw_rows = sync.next_high_water(high_water, written).collect()
     blocked = sum(r["blocked"] for r in rows)
     report = spark.createDataFrame([tuple(r) for r in rows], SYNC_REPORT)
     if blocked:

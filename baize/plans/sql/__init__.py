@@ -1,18 +1,387 @@
-"""Reference SQL (DuckDB dialect) stating what some named queries return.
+"""Reference SQL (DuckDB dialect) stating what the named queries return.
 
-Each ``<query>.sql`` file reads the export tables as views named after their files
-(``flat_extract``, ``oltp_customers``, …) and returns the rows the query of the same name must
-return.  The tests compare the Spark queries with them.
+Each entry reads the export tables as views named after their files (``flat_extract``,
+``oltp_customers``, …) and returns the rows the query of the same name must return.  The SQL is
+written independently of the Spark plans (window ranks instead of range-partitioned keys,
+joins on folded text instead of id maps) and is used by the tests to check them.  Shared steps
+(the typed staging rows, the eight normalised tables, the loaded warehouse) are common table
+expressions composed below; ``.sql`` files in this folder hold whole queries.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Load time of the named queries (one literal per run).
+NOW = "TIMESTAMP '2026-01-01 00:00:00'"
+
+TIME_RE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?'"
+DATE_RE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+
+
+def _ts(c: str) -> str:
+    return f"try_cast(replace({c}, 'T', ' ') AS TIMESTAMP)"
+
+
+def _time_ok(c: str) -> str:
+    return f"({c} IS NULL OR (regexp_full_match({c}, {TIME_RE}) AND {_ts(c)} IS NOT NULL))"
+
+
+def _date_ok(c: str) -> str:
+    return (
+        f"({c} IS NULL OR ((regexp_full_match({c}, {TIME_RE}) OR regexp_full_match({c}, {DATE_RE}))"
+        f" AND {_ts(c)} IS NOT NULL))"
+    )
+
+
+TEXT_LIMITS = {
+    "customer_name": 255, "customer_email": 255, "customer_phone": 50, "staff_name": 255,
+    "staff_role": 100, "table_type": 50, "service_name": 100, "payment_status": 50,
+}
+MONEY = ["hourly_rate", "amount_billed", "service_cost", "payment_amount"]
+
+
+def _fails() -> list[tuple[str, str, str]]:
+    out = []
+    for c, n in TEXT_LIMITS.items():
+        out.append((c, "too_long", f"coalesce(length({c}) > {n}, false)"))
+    for c in MONEY:
+        out.append((c, "overflow", f"coalesce(abs({c}) >= 100000000, false)"))
+    for c in ["start_time", "end_time"]:
+        out.append((c, "unparseable", f"NOT {_time_ok(c)}"))
+    out.append(("payment_date", "unparseable", f"NOT {_date_ok('payment_date')}"))
+    return sorted(out)
+
+
+CONFORMS = " AND ".join(f"NOT ({cond})" for _, _, cond in _fails())
+
+STAGING_CTE = f"""
+staging AS (
+  SELECT session_id, customer_name, customer_email, customer_phone, staff_name, staff_role,
+         table_number, table_type, hourly_rate::DECIMAL(10,2) AS hourly_rate,
+         {_ts('start_time')} AS start_time, {_ts('end_time')} AS end_time, total_time_hours,
+         amount_billed::DECIMAL(10,2) AS amount_billed, service_name,
+         service_cost::DECIMAL(10,2) AS service_cost, {_ts('payment_date')} AS payment_date,
+         payment_amount::DECIMAL(10,2) AS payment_amount, payment_status
+  FROM flat_extract
+  WHERE {CONFORMS}
+)"""
+
+
+def fold(c: str) -> str:
+    return f"lower(rtrim({c}, ' '))"
+
+
+NORMALISED_CTES = f"""
+customers AS (
+  SELECT dense_rank() OVER (ORDER BY fe) AS customerid, customername, customeremail,
+         customerphone, {NOW} AS modifiedon
+  FROM (SELECT {fold('customer_name')} fn, {fold('customer_email')} fe, {fold('customer_phone')} fp,
+               min(customer_name) customername, min(customer_email) customeremail,
+               min(customer_phone) customerphone
+        FROM staging WHERE customer_email IS NOT NULL GROUP BY 1, 2, 3)
+),
+staff AS (
+  SELECT dense_rank() OVER (ORDER BY fn) AS staffid, staffname, staffrole, {NOW} AS modifiedon
+  FROM (SELECT {fold('staff_name')} fn, {fold('staff_role')} fr, min(staff_name) staffname,
+               min(staff_role) staffrole
+        FROM staging WHERE staff_name IS NOT NULL GROUP BY 1, 2)
+),
+tabletypes AS (
+  SELECT dense_rank() OVER (ORDER BY ft) AS tabletypeid, typename, {NOW} AS modifiedon
+  FROM (SELECT {fold('table_type')} ft, min(table_type) typename
+        FROM staging WHERE table_type IS NOT NULL GROUP BY 1)
+),
+billiardtables AS (
+  SELECT DISTINCT s.table_number AS tablenumber, t.tabletypeid, s.hourly_rate AS hourlyrate,
+         {NOW} AS modifiedon
+  FROM staging s JOIN tabletypes t ON {fold('s.table_type')} = {fold('t.typename')}
+  WHERE s.table_number IS NOT NULL
+),
+services AS (
+  SELECT dense_rank() OVER (ORDER BY fn) AS serviceid, servicename, servicecost, {NOW} AS modifiedon
+  FROM (SELECT {fold('service_name')} fn, service_cost servicecost, min(service_name) servicename
+        FROM staging WHERE service_name IS NOT NULL GROUP BY 1, 2)
+),
+sessions AS (
+  SELECT DISTINCT s.session_id AS sessionid, c.customerid, s.table_number AS tablenumber,
+         st.staffid, s.start_time AS starttime, s.end_time AS endtime,
+         s.total_time_hours AS totaltimehours, s.amount_billed AS amountbilled,
+         {NOW} AS modifiedon
+  FROM staging s
+  JOIN (SELECT DISTINCT {fold('customeremail')} fe, customerid FROM customers) c
+    ON {fold('s.customer_email')} = c.fe
+  JOIN (SELECT DISTINCT {fold('staffname')} fs, staffid FROM staff) st
+    ON {fold('s.staff_name')} = st.fs
+),
+session_services AS (
+  SELECT DISTINCT s.session_id AS sessionid, v.serviceid, {NOW} AS modifiedon
+  FROM staging s JOIN (SELECT DISTINCT {fold('servicename')} fn, serviceid FROM services) v
+    ON {fold('s.service_name')} = v.fn
+  WHERE s.service_name IS NOT NULL
+),
+payments AS (
+  SELECT row_number() OVER (ORDER BY session_id NULLS FIRST, payment_date NULLS FIRST,
+                                     payment_amount NULLS FIRST, fs NULLS FIRST) AS paymentid,
+         session_id AS sessionid, CAST(payment_date AS DATE) AS paymentdate,
+         payment_amount AS paymentamount, paymentstatus, {NOW} AS modifiedon
+  FROM (SELECT session_id, payment_date, payment_amount, {fold('payment_status')} fs,
+               min(payment_status) paymentstatus
+        FROM staging WHERE payment_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+)"""
+
+OLTP_NAMES = ["customers", "staff", "tabletypes", "billiardtables", "services", "sessions",
+              "session_services", "payments"]
+PRIMARY_KEYS = {
+    "customers": ["customerid"], "staff": ["staffid"], "tabletypes": ["tabletypeid"],
+    "billiardtables": ["tablenumber"], "services": ["serviceid"], "sessions": ["sessionid"],
+    "session_services": ["sessionid", "serviceid"], "payments": ["paymentid"],
+}
+REFERENCES = [
+    ("billiardtables", "tabletypeid", "tabletypes", "tabletypeid"),
+    ("sessions", "customerid", "customers", "customerid"),
+    ("sessions", "tablenumber", "billiardtables", "tablenumber"),
+    ("sessions", "staffid", "staff", "staffid"),
+    ("session_services", "sessionid", "sessions", "sessionid"),
+    ("session_services", "serviceid", "services", "serviceid"),
+    ("payments", "sessionid", "sessions", "sessionid"),
+]
+
+
+def _pk_sql(prefix: str) -> str:
+    parts = []
+    for t, key in PRIMARY_KEYS.items():
+        k2 = key[1] if len(key) > 1 else "NULL"
+        nulls = " OR ".join(f"{k} IS NULL" for k in key)
+        parts.append(
+            f"SELECT '{t}' AS table_name, {key[0]}::BIGINT AS key_id, {k2}::BIGINT AS key_id2, "
+            f"count(*)::BIGINT AS n_rows FROM {prefix}{t} GROUP BY {', '.join(key)} "
+            f"HAVING count(*) > 1 OR {nulls}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _unique_sql(prefix: str) -> str:
+    parts = []
+    for t, c in [("customers", "customeremail"), ("tabletypes", "typename")]:
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{c}' AS column_name, min({c}) AS value, "
+            f"count(*)::BIGINT AS n_rows FROM {prefix}{t} GROUP BY {fold(c)} HAVING count(*) > 1"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _fk_sql(prefix: str) -> str:
+    parts = []
+    for child, col, parent, pcol in REFERENCES:
+        parts.append(
+            f"SELECT '{child}' AS child_table, '{col}' AS column_name, {col}::BIGINT AS key_value, "
+            f"count(*)::BIGINT AS n_rows FROM {prefix}{child} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {prefix}{parent} "
+            f"WHERE {pcol} IS NOT NULL) GROUP BY {col}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+WAREHOUSE_CTES = """
+dim_customer AS (
+  SELECT row_number() OVER (ORDER BY customerid) AS customer_key, customerid AS customer_id,
+         customername AS customer_name, customeremail AS customer_email,
+         customerphone AS customer_phone
+  FROM oltp_customers
+),
+dim_staff AS (
+  SELECT row_number() OVER (ORDER BY staffid) AS staff_key, staffid AS staff_id,
+         staffname AS staff_name, staffrole AS staff_role
+  FROM oltp_staff
+),
+dim_billiardtable AS (
+  SELECT row_number() OVER (ORDER BY b.tablenumber) AS table_key, b.tablenumber AS table_number,
+         t.typename AS table_type, b.hourlyrate AS hourly_rate
+  FROM oltp_billiardtables b JOIN oltp_tabletypes t ON b.tabletypeid = t.tabletypeid
+),
+dim_service AS (
+  SELECT row_number() OVER (ORDER BY serviceid) AS service_key, serviceid AS service_id,
+         servicename AS service_name, servicecost AS service_cost
+  FROM oltp_services
+),
+dim_date AS (
+  SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_key, d AS full_date,
+         year(d)::INT AS cal_year, month(d)::INT AS cal_month, day(d)::INT AS cal_day
+  FROM (SELECT CAST(starttime AS DATE) AS d FROM oltp_sessions
+        UNION SELECT CAST(endtime AS DATE) FROM oltp_sessions
+        UNION SELECT paymentdate FROM oltp_payments)
+  WHERE d IS NOT NULL
+),
+fact_session AS (
+  SELECT row_number() OVER (ORDER BY s.sessionid) AS session_key, s.sessionid AS session_id,
+         c.customer_key, t.table_key, st.staff_key,
+         strftime(s.starttime, '%Y%m%d')::INT AS start_date_key,
+         strftime(s.endtime, '%Y%m%d')::INT AS end_date_key,
+         s.totaltimehours AS total_time_hours, s.amountbilled AS amount_billed
+  FROM oltp_sessions s
+  JOIN dim_customer c ON s.customerid = c.customer_id
+  JOIN dim_billiardtable t ON s.tablenumber = t.table_number
+  JOIN dim_staff st ON s.staffid = st.staff_id
+),
+fact_payment AS (
+  SELECT row_number() OVER (ORDER BY p.paymentid) AS payment_key, p.paymentid AS payment_id,
+         fs.session_key, strftime(p.paymentdate, '%Y%m%d')::INT AS payment_date_key,
+         p.paymentamount AS payment_amount, p.paymentstatus AS payment_status
+  FROM oltp_payments p JOIN fact_session fs ON p.sessionid = fs.session_id
+),
+fact_session_service AS (
+  SELECT fs.session_key, ds.service_key, ds.service_cost
+  FROM oltp_session_services ss
+  JOIN fact_session fs ON ss.sessionid = fs.session_id
+  JOIN dim_service ds ON ss.serviceid = ds.service_id
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+
+
+def _oltp_views() -> str:
+    return ",\n".join(f"{t} AS (SELECT * FROM oltp_{t})" for t in OLTP_NAMES)
+
+
+def _domain_sql() -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, '{v}' AS violation, "
+        f"count(*) FILTER (WHERE {cond})::BIGINT AS n_rows FROM flat_extract"
+        for c, v, cond in _fails()
+    ]
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE n_rows > 0"
+
+
+def _quarantine_sql() -> str:
+    flags = ", ".join(f"CASE WHEN {cond} THEN '{c}' END" for c, _, cond in _fails())
+    return (
+        "SELECT * FROM (SELECT *, list_filter([" + flags + "], lambda x: x IS NOT NULL) AS failed "
+        "FROM flat_extract) WHERE len(failed) > 0"
+    )
+
+
+def _norm(name: str, cols: str = "*") -> str:
+    return _with(STAGING_CTE, NORMALISED_CTES) + f"SELECT {cols} FROM {name}"
+
+
+def _warehouse_summary() -> str:
+    parts = []
+    for t, key, amount in [
+        ("dim_customer", "customer_key", None), ("dim_staff", "staff_key", None),
+        ("dim_billiardtable", "table_key", None), ("dim_service", "service_key", None),
+        ("dim_date", None, None), ("fact_session", "session_key", "amount_billed"),
+        ("fact_payment", "payment_key", "payment_amount"),
+        ("fact_session_service", None, "service_cost"),
+    ]:
+        hw = f"max({key})::BIGINT" if key else "NULL::BIGINT"
+        amt = f"sum({amount})::DECIMAL(22,2)" if amount else "NULL::DECIMAL(22,2)"
+        parts.append(
+            f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, {hw} AS high_water, "
+            f"{amt} AS amount_sum FROM {t}"
+        )
+    return _with(WAREHOUSE_CTES) + "\nUNION ALL\n".join(parts)
+
+
+def _dropped_sql() -> str:
+    return _with(WAREHOUSE_CTES) + """
+SELECT 'sessions' AS table_name, sessionid AS key_id, NULL::BIGINT AS key_id2, 'customer' AS lookup,
+       customerid IS NULL AS null_value
+FROM oltp_sessions WHERE customerid IS NULL OR customerid NOT IN (SELECT customer_id FROM dim_customer)
+UNION ALL
+SELECT 'sessions', sessionid, NULL, 'table', tablenumber IS NULL
+FROM oltp_sessions WHERE tablenumber IS NULL OR tablenumber NOT IN (SELECT table_number FROM dim_billiardtable)
+UNION ALL
+SELECT 'sessions', sessionid, NULL, 'staff', staffid IS NULL
+FROM oltp_sessions WHERE staffid IS NULL OR staffid NOT IN (SELECT staff_id FROM dim_staff)
+UNION ALL
+SELECT 'payments', paymentid, NULL, 'session', sessionid IS NULL
+FROM oltp_payments WHERE sessionid IS NULL OR sessionid NOT IN (SELECT session_id FROM fact_session)
+UNION ALL
+SELECT 'session_services', sessionid, serviceid, 'session', sessionid IS NULL
+FROM oltp_session_services WHERE sessionid IS NULL OR sessionid NOT IN (SELECT session_id FROM fact_session)
+UNION ALL
+SELECT 'session_services', sessionid, serviceid, 'service', serviceid IS NULL
+FROM oltp_session_services WHERE serviceid IS NULL OR serviceid NOT IN (SELECT service_id FROM dim_service)
+"""
+
+
+def _dropped_sessions_sql() -> str:
+    return _with(STAGING_CTE, NORMALISED_CTES) + """
+SELECT g.session_id, g.emails = 0 AS missing_email, g.staffn = 0 AS missing_staff,
+       coalesce(l.n, 0)::BIGINT AS links, coalesce(p.n, 0)::BIGINT AS payments
+FROM (SELECT session_id, count(customer_email) emails, count(staff_name) staffn
+      FROM staging GROUP BY session_id) g
+LEFT JOIN (SELECT sessionid, count(*) n FROM session_services GROUP BY 1) l
+  ON g.session_id IS NOT DISTINCT FROM l.sessionid
+LEFT JOIN (SELECT sessionid, count(*) n FROM payments GROUP BY 1) p
+  ON g.session_id IS NOT DISTINCT FROM p.sessionid
+WHERE NOT EXISTS (SELECT 1 FROM sessions s WHERE s.sessionid IS NOT DISTINCT FROM g.session_id)
+"""
+
+
+def _folding_sql() -> str:
+    cols = list(TEXT_LIMITS)
+    unpivot = "\nUNION\n".join(
+        f"SELECT '{c}' AS column_name, {c} AS spelling FROM staging WHERE {c} IS NOT NULL" for c in cols
+    )
+    return _with(STAGING_CTE) + f"""
+SELECT column_name, {fold('spelling')} AS folded_value, count(*)::BIGINT AS spellings,
+       min(spelling) AS kept
+FROM ({unpivot})
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+
+def _email_keys_sql() -> str:
+    return _with(STAGING_CTE) + f"""
+SELECT dense_rank() OVER (ORDER BY fe) AS customerid, email, n::BIGINT AS n_rows
+FROM (SELECT {fold('customer_email')} fe, min(customer_email) email, count(*) n
+      FROM staging WHERE customer_email IS NOT NULL GROUP BY 1)
+"""
+
+
+def _built() -> dict[str, str]:
+    w = WAREHOUSE_CTES
+    return {
+        "check_extract_domains": _domain_sql(),
+        "extract_quarantine": _quarantine_sql(),
+        "ingest_extract": _with(STAGING_CTE) + "SELECT * FROM staging",
+        "norm_customers": _norm("customers"),
+        "norm_staff": _norm("staff"),
+        "norm_tabletypes": _norm("tabletypes"),
+        "norm_billiardtables": _norm("billiardtables"),
+        "norm_services": _norm("services"),
+        "norm_sessions": _norm("sessions"),
+        "norm_session_services": _norm("session_services"),
+        "norm_payments": _norm("payments"),
+        "customer_email_keys": _email_keys_sql(),
+        "text_folding_variants": _folding_sql(),
+        "normalize_dropped_sessions": _dropped_sessions_sql(),
+        "check_normalized_primary_keys": _with(STAGING_CTE, NORMALISED_CTES) + _pk_sql(""),
+        "check_normalized_unique": _with(STAGING_CTE, NORMALISED_CTES) + _unique_sql(""),
+        "check_normalized_foreign_keys": _with(STAGING_CTE, NORMALISED_CTES) + _fk_sql(""),
+        "check_oltp_primary_keys": _with(_oltp_views()) + _pk_sql(""),
+        "check_oltp_unique": _with(_oltp_views()) + _unique_sql(""),
+        "check_oltp_foreign_keys": _with(_oltp_views()) + _fk_sql(""),
+        "load_dim_customer": _with(w) + "SELECT * FROM dim_customer",
+        "load_dim_staff": _with(w) + "SELECT * FROM dim_staff",
+        "load_dim_billiardtable": _with(w) + "SELECT * FROM dim_billiardtable",
+        "load_dim_service": _with(w) + "SELECT * FROM dim_service",
+        "load_dim_date": _with(w) + "SELECT * FROM dim_date",
+        "load_fact_session": _with(w) + "SELECT * FROM fact_session",
+        "load_fact_payment": _with(w) + "SELECT * FROM fact_payment",
+        "load_fact_session_service": _with(w) + "SELECT * FROM fact_session_service",
+        "full_load_warehouse": _warehouse_summary(),
+        "load_dropped_rows": _dropped_sql(),
+    }
+
 
 def oracle_queries() -> dict[str, str]:
-    """Query name → SQL text, for every ``.sql`` file in this package."""
-    out = {}
+    """Query name → SQL text: the composed queries above plus every ``.sql`` file here."""
+    out = _built()
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text(encoding="utf-8")

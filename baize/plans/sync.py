@@ -14,7 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baize.operators.merge import MergeResult, insert_delete, insert_only, source_key_problems, upsert_delete
+from baize.operators.merge import (
+    MergeResult,
+    insert_delete,
+    insert_only,
+    source_key_problems,
+    upsert_delete,
+)
+from baize.functions.text import values_differ
 from baize.operators.quality import blocked_deletes
 from baize.plans.load import (
     bridge_source,
@@ -131,13 +138,32 @@ def source_problems(plan: SyncPlan) -> DataFrame:
     return _union(parts)
 
 
-def restricted_deletes(plan: SyncPlan) -> DataFrame:
-    """Rows the sync deletes that the next snapshot still references."""
+def _surrogate_or_key(name: str) -> list[str]:
+    return [SURROGATE[name][0]] if name in SURROGATE else list(WAREHOUSE[name].key)
+
+
+def deleted_rows(target: dict[str, DataFrame], nxt: dict[str, DataFrame], name: str) -> DataFrame:
+    """Rows of the target table that the next table no longer has (by primary key)."""
+    key = _surrogate_or_key(name)
+    return target[name].join(nxt[name].select(*key), key, "left_anti")
+
+
+def inserted_rows(target: dict[str, DataFrame], nxt: dict[str, DataFrame], name: str) -> DataFrame:
+    """Rows of the next table that the target did not have (by primary key)."""
+    key = _surrogate_or_key(name)
+    return nxt[name].join(target[name].select(*key), key, "left_anti")
+
+
+def restricted_deletes(target: dict[str, DataFrame], nxt: dict[str, DataFrame]) -> DataFrame:
+    """Rows the sync deletes that the next snapshot still references.
+
+    Deleted rows are found by diffing the two snapshots on the surrogate key, so this works on
+    published (Parquet) snapshots without recomputing any merge source.
+    """
     parts = []
-    nxt = plan.next
     for parent, child, col in RESTRICTIONS:
         key = SURROGATE[parent][0]
-        found = blocked_deletes(plan.merges[parent].deleted, key, nxt[child], col)
+        found = blocked_deletes(deleted_rows(target, nxt, parent), key, nxt[child], col)
         parts.append(
             found.select(
                 F.lit(parent).alias("parent_table"),
@@ -149,13 +175,13 @@ def restricted_deletes(plan: SyncPlan) -> DataFrame:
     return _union(parts)
 
 
-def next_high_water(plan: SyncPlan) -> DataFrame:
-    """Per surrogate-keyed table: the next high-water mark (stored mark or largest new key)."""
+def next_high_water(high_water: dict[str, int], nxt: dict[str, DataFrame]) -> DataFrame:
+    """Per surrogate-keyed table: the larger of the stored mark and the largest key present."""
     parts = []
     for name, (key, _) in SURROGATE.items():
-        hw = plan.high_water.get(name, 0)
+        hw = int(high_water.get(name, 0) or 0)
         parts.append(
-            plan.merges[name].inserted.agg(F.max(key).alias("m")).select(
+            nxt[name].agg(F.max(key).alias("m")).select(
                 F.lit(name).alias("table_name"),
                 F.greatest(F.coalesce(F.col("m"), F.lit(hw)), F.lit(hw)).cast("bigint").alias("high_water"),
             )
@@ -163,42 +189,48 @@ def next_high_water(plan: SyncPlan) -> DataFrame:
     return _union(parts)
 
 
-def report(plan: SyncPlan) -> DataFrame:
-    """Per table: kept, updated, inserted, deleted, blocked."""
-    blocked = restricted_deletes(plan)
+def report(target: dict[str, DataFrame], nxt: dict[str, DataFrame]) -> DataFrame:
+    """Per table: kept, updated, inserted, deleted, blocked — a diff of the two snapshots.
+
+    Each table is compared once with a full outer join on its primary key (key columns plus the
+    values, both sides already materialised), aggregated map-side to four counts.
+    """
+    blocked = restricted_deletes(target, nxt)
     blocked_counts = blocked.select("parent_table", "parent_key").distinct().groupBy(
         F.col("parent_table").alias("table_name")
     ).agg(F.count(F.lit(1)).alias("blocked"))
     parts = []
     for name in WAREHOUSE_ORDER:
-        m = plan.merges[name]
-        frames = {"kept": m.kept, "inserted": m.inserted, "deleted": m.deleted}
-        if m.updated is not None:
-            frames["updated"] = m.updated
-        for metric, frame in frames.items():
-            parts.append(
-                frame.agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(name).alias("table_name"), F.lit(metric).alias("metric"), "n"
-                )
-            )
-    metrics = ["kept", "updated", "inserted", "deleted"]
-    counts = _union(parts).groupBy("table_name").agg(
-        *[F.sum(F.when(F.col("metric") == x, F.col("n"))).alias(x) for x in metrics]
-    )
-    out = counts.join(blocked_counts, "table_name", "left")
+        key = _surrogate_or_key(name)
+        vals = [c for c in columns(name) if c not in key]
+        t = target[name].select(*key, F.lit(True).alias("__t"), *[F.col(v).alias(f"t_{v}") for v in vals])
+        n = nxt[name].select(*key, F.lit(True).alias("__n"), *[F.col(v).alias(f"n_{v}") for v in vals])
+        j = t.join(n, key, "full_outer")
+        both = F.col("__t").isNotNull() & F.col("__n").isNotNull()
+        differs = values_differ([F.col(f"t_{v}") for v in vals], [F.col(f"n_{v}") for v in vals])
+        is_dim = name in DIMENSIONS
+        parts.append(
+            j.agg(
+                F.count(F.when(both, True)).alias("kept"),
+                F.count(F.when(both & differs & F.lit(is_dim), True)).alias("updated"),
+                F.count(F.when(F.col("__t").isNull(), True)).alias("inserted"),
+                F.count(F.when(F.col("__n").isNull(), True)).alias("deleted"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    out = _union(parts).join(blocked_counts, "table_name", "left")
     return out.select(
         "table_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in metrics],
+        *[F.col(c).cast("bigint").alias(c) for c in ["kept", "updated", "inserted", "deleted"]],
         F.coalesce(F.col("blocked"), F.lit(0)).cast("bigint").alias("blocked"),
     )
 
 
-def identity_keys(plan: SyncPlan) -> DataFrame:
-    """The surrogate keys the sync issues to new rows, per keyed table."""
+def identity_keys(target: dict[str, DataFrame], nxt: dict[str, DataFrame]) -> DataFrame:
+    """The surrogate keys the sync issued to new rows, per keyed table."""
     parts = []
     for name, (key, natural) in SURROGATE.items():
         parts.append(
-            plan.merges[name].inserted.select(
+            inserted_rows(target, nxt, name).select(
                 F.lit(name).alias("table_name"),
                 F.col(natural).cast("bigint").alias("natural_key"),
                 F.col(key).cast("bigint").alias("new_key"),

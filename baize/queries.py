@@ -272,70 +272,105 @@ def merge_classify(spark: SparkSession, root: str) -> DataFrame:
     return changelog.classify(oltp, changelog.apply_all(oltp, ch), ch)
 
 
-# -- sync --------------------------------------------------------------------------------------
-def _sync_plan(spark: SparkSession, root: str) -> sync.SyncPlan:
-    oltp = operational_of(spark, root)
-    target = load.full_load(oltp)
-    high_water = {}
-    # A fresh load issues keys 1..n, so its high-water mark is its row count.
-    counts = load.summary(target).collect()
-    for r in counts:
-        if r["table_name"] in load.SURROGATE:
-            high_water[r["table_name"]] = int(r["high_water"] or 0)
-    after = changelog.apply_all(oltp, changes_of(spark, root))
-    return sync.plan_sync(target, high_water, after)
+# -- sync ------------------------------------------------------------------------------------
+# The sync queries share three written inputs per export folder and session: the full load of
+# the snapshot (the target), the snapshot after the change log (the source) and the computed
+# next warehouse.  Each is written once under the checkpoint folder and read back as Parquet.
+_PREPARED: dict[tuple[str, str, str], str] = {}
+
+
+def _prepared(spark: SparkSession, root: str, kind: str, make) -> str:
+    memo = (spark.sparkContext.applicationId, root, kind)
+    path = _PREPARED.get(memo)
+    if path is None or SnapshotStore(spark, path).current() is None:
+        path = scratch_location(spark, kind)
+        make(path)
+        _PREPARED[memo] = path
+    return path
+
+
+def _target(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    path = _prepared(
+        spark, root, "warehouse",
+        lambda p: jobs.full_load_warehouse(spark, operational_of(spark, root), p),
+    )
+    return jobs.read_warehouse(spark, path)
+
+
+def _after(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    path = _prepared(
+        spark, root, "applied",
+        lambda p: jobs.apply_change_log(spark, operational_of(spark, root), changes_of(spark, root), p),
+    )
+    return jobs.read_published_operational(spark, path)
+
+
+def _write_next(spark: SparkSession, root: str, path: str) -> None:
+    target, high_water = _target(spark, root)
+    plan = sync.plan_sync(target, high_water, _after(spark, root))
+    store = SnapshotStore(spark, path)
+    snap = store.begin()
+    for n in WAREHOUSE_ORDER:
+        store.write(snap, n, plan.next[n], WAREHOUSE[n].schema)
+    store.publish(snap, {"kind": "computed next warehouse"})
+
+
+def _next(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    path = _prepared(spark, root, "next", lambda p: _write_next(spark, root, p))
+    store = SnapshotStore(spark, path)
+    record = store.current()
+    return {n: store.read(n, WAREHOUSE[n].schema, record) for n in WAREHOUSE_ORDER}
 
 
 def sync_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["dim_customer"]
+    return _next(spark, root)["dim_customer"]
 
 
 def sync_dim_staff(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["dim_staff"]
+    return _next(spark, root)["dim_staff"]
 
 
 def sync_dim_billiardtable(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["dim_billiardtable"]
+    return _next(spark, root)["dim_billiardtable"]
 
 
 def sync_dim_service(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["dim_service"]
+    return _next(spark, root)["dim_service"]
 
 
 def sync_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["dim_date"]
+    return _next(spark, root)["dim_date"]
 
 
 def sync_fact_session(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["fact_session"]
+    return _next(spark, root)["fact_session"]
 
 
 def sync_fact_payment(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["fact_payment"]
+    return _next(spark, root)["fact_payment"]
 
 
 def sync_fact_session_service(spark: SparkSession, root: str) -> DataFrame:
-    return _sync_plan(spark, root).next["fact_session_service"]
+    return _next(spark, root)["fact_session_service"]
 
 
 def identity_keys(spark: SparkSession, root: str) -> DataFrame:
-    return sync.identity_keys(_sync_plan(spark, root))
+    return sync.identity_keys(_target(spark, root)[0], _next(spark, root))
 
 
 def check_restricted_deletes(spark: SparkSession, root: str) -> DataFrame:
-    return sync.restricted_deletes(_sync_plan(spark, root))
+    return sync.restricted_deletes(_target(spark, root)[0], _next(spark, root))
 
 
 def stale_fact_report(spark: SparkSession, root: str) -> DataFrame:
-    oltp = operational_of(spark, root)
-    plan = _sync_plan(spark, root)
-    reloaded = load.full_load(changelog.apply_all(oltp, changes_of(spark, root)))
-    return sync.stale_facts(plan.next, reloaded)
+    reloaded_path = _prepared(
+        spark, root, "reloaded", lambda p: jobs.full_load_warehouse(spark, _after(spark, root), p)
+    )
+    reloaded, _ = jobs.read_warehouse(spark, reloaded_path)
+    return sync.stale_facts(_next(spark, root), reloaded)
 
 
 def sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = scratch_location(spark, "warehouse")
-    oltp = operational_of(spark, root)
-    jobs.full_load_warehouse(spark, oltp, wh)
-    after = changelog.apply_all(oltp, changes_of(spark, root))
-    return jobs.sync_warehouse(spark, wh, after).report
+    jobs.full_load_warehouse(spark, operational_of(spark, root), wh)
+    return jobs.sync_warehouse(spark, wh, _after(spark, root)).report
