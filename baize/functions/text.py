@@ -31,3 +31,17 @@ def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
 def values_differ(left: list[Column], right: list[Column]) -> Column:
     """True when any pair differs, treating two nulls as equal."""
     return ~null_safe_equal(left, right)
+
+
+def join_keys_null_safe(left, right, keys: list[str], how: str):
+    """Join ``left`` to ``right`` on ``keys`` where two nulls count as equal.
+
+    The right side's key columns are renamed first, so the condition never refers to two
+    columns of one name (which self-joins of derived frames would make ambiguous).
+    """
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    cond = null_safe_equal([left[k] for k in keys], [F.col(f"__r_{k}") for k in keys])
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return out
+    return out.drop(*[f"__r_{k}" for k in keys])

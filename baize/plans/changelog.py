@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baize.functions.text import values_differ
+from baize.functions.text import join_keys_null_safe, null_safe_equal, values_differ
 from baize.operators.changes import apply_sequence, dedupe, problems, sequence
 from baize.sources.schemas import OLTP, OLTP_ORDER
 
@@ -192,12 +192,20 @@ def classify(
         touched = changes_for(changes, name).select(
             *[F.col(c).alias(k) for c, k in zip(t.key_from, key)]
         ).distinct()
-        b = before[name].join(touched, key, "left_semi")
-        a = after[name].join(touched, key, "left_semi")
+        b = join_keys_null_safe(before[name], touched, key, "left_semi")
+        a = join_keys_null_safe(after[name], touched, key, "left_semi")
         vals = spec.values
         bb = b.select(*key, F.lit(True).alias("__b"), *[F.col(c).alias(f"b_{c}") for c in vals])
-        aa = a.select(*key, F.lit(True).alias("__a"), *[F.col(c).alias(f"a_{c}") for c in vals])
-        j = bb.join(aa, key, "full_outer")
+        aa = a.select(
+            *[F.col(k).alias(f"__ak_{k}") for k in key],
+            F.lit(True).alias("__a"),
+            *[F.col(c).alias(f"a_{c}") for c in vals],
+        )
+        cond = null_safe_equal([F.col(k) for k in key], [F.col(f"__ak_{k}") for k in key])
+        j = bb.join(aa, cond, "full_outer").select(
+            *[F.coalesce(F.col(k), F.col(f"__ak_{k}")).alias(k) for k in key], "__b", "__a",
+            *[f"b_{c}" for c in vals], *[f"a_{c}" for c in vals],
+        )
         diff = values_differ([F.col(f"b_{c}") for c in vals], [F.col(f"a_{c}") for c in vals])
         status = (
             F.when(F.col("__b").isNull(), "inserted")
@@ -212,7 +220,7 @@ def classify(
             keys2.cast("bigint").alias("key_id2"),
             status.alias("status"),
         )
-        same = before[name].join(touched, key, "left_anti").select(
+        same = join_keys_null_safe(before[name], touched, key, "left_anti").select(
             F.lit(name).alias("table_name"),
             F.col(key[0]).alias("key_id"),
             keys2.cast("bigint").alias("key_id2"),
