@@ -44,6 +44,9 @@ def row_keys(
     orders.  ``start`` continues an existing key sequence (a stored high-water mark).
     """
     spark = df.sparkSession
+    if df.isEmpty():
+        # Nothing to number (common for syncs that add no rows): skip the range shuffle.
+        return df.withColumn(name, F.lit(None).cast("bigint"))
     order = _order_columns(order_by)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(

@@ -374,3 +374,46 @@ def sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = scratch_location(spark, "warehouse")
     jobs.full_load_warehouse(spark, operational_of(spark, root), wh)
     return jobs.sync_warehouse(spark, wh, _after(spark, root)).report
+
+
+# -- replay and streams ------------------------------------------------------------------------
+def replay_change_batches(spark: SparkSession, root: str) -> DataFrame:
+    from baize.plans.replay import replay_change_batches as run
+
+    return run(spark, operational_of(spark, root), changes_of(spark, root), scratch_location(spark, "replay"))
+
+
+def stream_ingest_extract(spark: SparkSession, root: str) -> DataFrame:
+    from baize.streaming.ingest import ingest_to_completion
+
+    out = scratch_location(spark, "stream-ingest")
+    staging, _ = ingest_to_completion(spark, root, out, f"{out}/_checkpoints", "flat_extract.parquet")
+    return staging
+
+
+def stream_change_log(spark: SparkSession, root: str) -> DataFrame:
+    from baize.streaming.changes import ChangeApplier, change_stream, run_change_stream
+
+    out = scratch_location(spark, "stream-changes")
+    oltp = operational_of(spark, root)
+    applier = ChangeApplier(spark, oltp, f"{out}/state")
+    stream = change_stream(spark, root, "oltp_changes.parquet")
+    run_change_stream(spark, stream, applier, f"{out}/_checkpoint").awaitTermination()
+    final = applier.tables()
+    rows = changelog.change_summary(oltp, final, applier.log()).collect()
+    return spark.createDataFrame([tuple(r) for r in rows], jobs.CHANGE_REPORT)
+
+
+def stream_sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    from baize.streaming.changes import change_stream
+    from baize.streaming.warehouse import follow_changes
+
+    out = scratch_location(spark, "stream-warehouse")
+    query, _ = follow_changes(
+        spark, operational_of(spark, root), change_stream(spark, root, "oltp_changes.parquet"),
+        out, f"{out}/_checkpoint",
+    )
+    query.awaitTermination()
+    tables, high_water = jobs.read_warehouse(spark, f"{out}/warehouse")
+    rows = load.summary(tables, high_water).collect()
+    return spark.createDataFrame([tuple(r) for r in rows], jobs.LOAD_REPORT)
