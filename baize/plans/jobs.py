@@ -176,22 +176,38 @@ class SyncOutcome:
 
 
 def sync_warehouse(
-    spark: SparkSession, warehouse_root: str, oltp: dict[str, DataFrame], meta: dict | None = None
+    spark: SparkSession,
+    warehouse_root: str,
+    oltp: dict[str, DataFrame],
+    meta: dict | None = None,
+    changed: set[str] | None = None,
 ) -> SyncOutcome:
     """Merge the changed operational tables into the current warehouse under ``warehouse_root``.
 
     All eight next tables are written into an unpublished snapshot; restricted deletes are
     checked against that whole snapshot; the snapshot and its high-water marks are published
     together only when nothing is blocked.  Rerunning with the same source changes nothing.
+
+    ``changed`` names the operational tables that changed since the warehouse was last synced,
+    when the caller knows it; warehouse tables that none of them feeds are carried over from
+    the current snapshot without being recomputed or rewritten.
     """
     store = SnapshotStore(spark, warehouse_root)
-    target, high_water = read_warehouse(spark, warehouse_root)
-    plan = sync.plan_sync(target, high_water, oltp)
+    record = store.current()
+    if record is None:
+        raise FileNotFoundError(f"no warehouse published under {warehouse_root}")
+    target = {n: store.read(n, WAREHOUSE[n].schema, record) for n in WAREHOUSE_ORDER}
+    high_water = dict(record["meta"].get("high_water", {}))
+    carry = sync.unaffected(changed)
+    plan = sync.plan_sync(target, high_water, oltp, carry)
     if not sync.source_problems(plan).isEmpty():
         raise SourceRejected("a merge source has a null or repeated match key")
     snap = store.begin()
-    written = {n: store.write(snap, n, plan.next[n], WAREHOUSE[n].schema) for n in WAREHOUSE_ORDER}
-    rows = sync.report(target, written).collect()
+    written = {
+        n: target[n] if n in carry else store.write(snap, n, plan.next[n], WAREHOUSE[n].schema)
+        for n in WAREHOUSE_ORDER
+    }
+    rows = sync.report(target, written, carry).collect()
     hw_rows = sync.next_high_water(high_water, written).collect()
     blocked = sum(r["blocked"] for r in rows)
     report = spark.createDataFrame([tuple(r) for r in rows], SYNC_REPORT)
@@ -199,7 +215,8 @@ def sync_warehouse(
         store.discard(snap)
         return SyncOutcome(report, False)
     next_hw = {r["table_name"]: int(r["high_water"]) for r in hw_rows}
-    store.publish(snap, {"kind": "warehouse", "high_water": next_hw, **(meta or {})})
+    carried = {n: store.path_of(n, record) for n in carry}
+    store.publish(snap, {"kind": "warehouse", "high_water": next_hw, **(meta or {})}, carried)
     return SyncOutcome(report, True)
 
 

@@ -33,7 +33,12 @@ def batch_order(changes: DataFrame) -> list[tuple]:
 def replay_change_batches(
     spark: SparkSession, oltp: dict[str, DataFrame], changes: DataFrame, out_root: str
 ) -> DataFrame:
-    """Run (or resume) the batch-by-batch catch-up under ``out_root``; report the final warehouse."""
+    """Run (or resume) the batch-by-batch catch-up under ``out_root``; report the final warehouse.
+
+    Only the operational tables a batch touches are recomputed and rewritten; the others are
+    carried over.  The state commit records which tables changed since the warehouse was last
+    published, so the sync recomputes only the warehouse tables they feed.
+    """
     state_store = SnapshotStore(spark, f"{out_root}/state")
     wh_root = f"{out_root}/warehouse"
     wh_store = SnapshotStore(spark, wh_root)
@@ -41,22 +46,38 @@ def replay_change_batches(
         jobs.full_load_warehouse(spark, oltp, wh_root)
     record = state_store.current()
     done = record["meta"]["batch_index"] if record else -1
+    pending = set(record["meta"].get("pending", [])) if record else set()
     current = (
-        {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER} if record else oltp
+        {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER} if record else dict(oltp)
     )
     batches = batch_order(changes)
     for i, (_, batch_id) in enumerate(batches):
         if i <= done:
             continue
         batch = changes.where(F.col("batch_id") == batch_id)
+        touched = {r["table_name"] for r in batch.select("table_name").distinct().collect()} & set(OLTP_ORDER)
         snap = state_store.begin()
-        nxt = changelog.apply_all(current, batch)
-        written = {n: state_store.write(snap, n, nxt[n], OLTP[n].schema) for n in OLTP_ORDER}
-        wh_record = wh_store.current()
-        if wh_record["meta"].get("batch_index", -1) < i:
-            jobs.sync_warehouse(spark, wh_root, written, meta={"batch_index": i, "batch_id": batch_id})
-        state_store.publish(snap, {"batch_index": i, "batch_id": batch_id})
-        current = written
+        written, carried = {}, {}
+        for n in OLTP_ORDER:
+            if n in touched or record is None:
+                nxt = changelog.apply_table(n, current[n], batch) if n in touched else current[n]
+                written[n] = state_store.write(snap, n, nxt, OLTP[n].schema)
+            else:
+                written[n] = current[n]
+                carried[n] = state_store.path_of(n, record)
+        # Operational tables changed since the warehouse was last published.
+        changed = pending | touched
+        if wh_store.current()["meta"].get("batch_index", -1) < i:
+            outcome = jobs.sync_warehouse(
+                spark, wh_root, written, meta={"batch_index": i, "batch_id": batch_id}, changed=changed,
+            )
+            pending = set() if outcome.published else changed
+        else:
+            pending = set()
+        record = state_store.publish(
+            snap, {"batch_index": i, "batch_id": batch_id, "pending": sorted(pending)}, carried
+        )
+        current = {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER}
     tables, high_water = jobs.read_warehouse(spark, wh_root)
     rows = load.summary(tables, high_water).collect()
     return spark.createDataFrame([tuple(r) for r in rows], jobs.LOAD_REPORT)

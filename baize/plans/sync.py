@@ -64,22 +64,98 @@ def columns(name: str) -> list[str]:
     return [f.name for f in WAREHOUSE[name].schema.fields]
 
 
+# Operational tables each warehouse table is built from, and the warehouse tables it reads.
+INPUTS = {
+    "dim_customer": ({"customers"}, set()),
+    "dim_staff": ({"staff"}, set()),
+    "dim_billiardtable": ({"billiardtables", "tabletypes"}, set()),
+    "dim_service": ({"services"}, set()),
+    "dim_date": ({"sessions", "payments"}, set()),
+    "fact_session": ({"sessions"}, {"dim_customer", "dim_billiardtable", "dim_staff"}),
+    "fact_payment": ({"payments"}, {"fact_session"}),
+    "fact_session_service": ({"session_services"}, {"fact_session", "dim_service"}),
+}
+
+
+def unaffected(changed: set[str] | None) -> set[str]:
+    """Warehouse tables a sync can carry over unchanged.
+
+    ``changed`` names the operational tables that changed since the target was last synced
+    (None: unknown, so nothing is carried).  A table is carried when none of its operational
+    inputs changed and none of the warehouse tables it reads is recomputed.
+    """
+    if changed is None:
+        return set()
+    recomputed: set[str] = set()
+    for name in WAREHOUSE_ORDER:
+        tables, upstream = INPUTS[name]
+        if tables & changed or upstream & recomputed:
+            recomputed.add(name)
+    return set(WAREHOUSE_ORDER) - recomputed
+
+
+def _carried(target: DataFrame) -> MergeResult:
+    return MergeResult(target, target.where(F.lit(False)), target.where(F.lit(False)), target)
+
+
 def plan_sync(
-    target: dict[str, DataFrame], high_water: dict[str, int], oltp: dict[str, DataFrame]
+    target: dict[str, DataFrame], high_water: dict[str, int], oltp: dict[str, DataFrame],
+    carry: set[str] = frozenset(),
 ) -> SyncPlan:
-    """Plan the merges of all eight tables from ``target`` towards the state in ``oltp``."""
+    """Plan the merges of all eight tables from ``target`` towards the state in ``oltp``.
+
+    Tables in ``carry`` (see :func:`unaffected`) are taken over from the target as they are.
+    """
     merges: dict[str, MergeResult] = {}
     sources: dict[str, DataFrame] = {}
     for name in DIMENSIONS:
+        if name in carry:
+            merges[name] = _carried(target[name])
+            continue
         key, natural = SURROGATE[name]
         src = declared(name, dimension_source(name, oltp).withColumn(key, F.lit(None)))
         src = src.drop(key)
         sources[name] = src
         merges[name] = upsert_delete(target[name], src, natural, key, columns(name), high_water.get(name, 0))
-    src = declared("dim_date", date_source(oltp))
-    sources["dim_date"] = src
-    merges["dim_date"] = insert_only(target["dim_date"], src, ["date_key"], columns("dim_date"))
+    if "dim_date" in carry:
+        merges["dim_date"] = _carried(target["dim_date"])
+    else:
+        src = declared("dim_date", date_source(oltp))
+        sources["dim_date"] = src
+        merges["dim_date"] = insert_only(target["dim_date"], src, ["date_key"], columns("dim_date"))
+    _plan_facts(target, high_water, oltp, carry, merges, sources)
+    for name in WAREHOUSE_ORDER:
+        merges[name].next = declared(name, merges[name].next)
+    return SyncPlan(merges, sources, target, dict(high_water))
+
+
+def _plan_facts(target, high_water, oltp, carry, merges, sources) -> None:
+    if "fact_session" in carry:
+        merges["fact_session"] = _carried(target["fact_session"])
+    else:
+        _plan_session_fact(target, high_water, oltp, merges, sources)
+    fs_next = merges["fact_session"].next
+    if "fact_payment" in carry:
+        merges["fact_payment"] = _carried(target["fact_payment"])
+    else:
+        src = payment_source(oltp, fs_next)
+        sources["fact_payment"] = src
+        merges["fact_payment"] = insert_delete(
+            target["fact_payment"], src, ["payment_id"], columns("fact_payment"),
+            "payment_key", high_water.get("fact_payment", 0),
+        )
+    if "fact_session_service" in carry:
+        merges["fact_session_service"] = _carried(target["fact_session_service"])
+    else:
+        src = bridge_source(oltp, fs_next, merges["dim_service"].next)
+        sources["fact_session_service"] = src
+        merges["fact_session_service"] = insert_delete(
+            target["fact_session_service"], src, ["session_key", "service_key"],
+            columns("fact_session_service"),
+        )
+
 
+def _plan_session_fact(target, high_water, oltp, merges, sources) -> None:
     src = session_source(
         oltp,
         merges["dim_customer"].next,
@@ -91,22 +167,6 @@ def plan_sync(
         target["fact_session"], src, ["session_id"], columns("fact_session"),
         "session_key", high_water.get("fact_session", 0),
     )
-    fs_next = merges["fact_session"].next
-    src = payment_source(oltp, fs_next)
-    sources["fact_payment"] = src
-    merges["fact_payment"] = insert_delete(
-        target["fact_payment"], src, ["payment_id"], columns("fact_payment"),
-        "payment_key", high_water.get("fact_payment", 0),
-    )
-    src = bridge_source(oltp, fs_next, merges["dim_service"].next)
-    sources["fact_session_service"] = src
-    merges["fact_session_service"] = insert_delete(
-        target["fact_session_service"], src, ["session_key", "service_key"],
-        columns("fact_session_service"),
-    )
-    for name in WAREHOUSE_ORDER:
-        merges[name].next = declared(name, merges[name].next)
-    return SyncPlan(merges, sources, target, dict(high_water))
 
 
 MATCH_KEYS = {
@@ -125,6 +185,8 @@ def source_problems(plan: SyncPlan) -> DataFrame:
     """Null or repeated match keys in any merge source (one aggregation per source, unioned)."""
     parts = []
     for name in WAREHOUSE_ORDER:
+        if name not in plan.sources:
+            continue
         on = MATCH_KEYS[name]
         found = source_key_problems(plan.sources[name], on)
         parts.append(
@@ -189,7 +251,9 @@ def next_high_water(high_water: dict[str, int], nxt: dict[str, DataFrame]) -> Da
     return _union(parts)
 
 
-def report(target: dict[str, DataFrame], nxt: dict[str, DataFrame]) -> DataFrame:
+def report(
+    target: dict[str, DataFrame], nxt: dict[str, DataFrame], carried: set[str] = frozenset()
+) -> DataFrame:
     """Per table: kept, updated, inserted, deleted, blocked — a diff of the two snapshots.
 
     Each table is compared once with a full outer join on its primary key (key columns plus the
@@ -201,6 +265,14 @@ def report(target: dict[str, DataFrame], nxt: dict[str, DataFrame]) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("blocked"))
     parts = []
     for name in WAREHOUSE_ORDER:
+        if name in carried:
+            parts.append(
+                target[name].agg(F.count(F.lit(1)).alias("kept")).select(
+                    F.lit(name).alias("table_name"), "kept",
+                    *[F.lit(0).cast("bigint").alias(c) for c in ["updated", "inserted", "deleted"]],
+                )
+            )
+            continue
         key = _surrogate_or_key(name)
         vals = [c for c in columns(name) if c not in key]
         t = target[name].select(*key, F.lit(True).alias("__t"), *[F.col(v).alias(f"t_{v}") for v in vals])

@@ -5,7 +5,10 @@ destroys it.  So every run writes its tables into a fresh snapshot folder and th
 the snapshot by creating the next numbered commit record::
 
     root/snapshots/<seq>-<run>/<table>/      Parquet, declared schema
-    root/_commits/<seq>.json                 {"snapshot": ..., "meta": {...}}
+    root/_commits/<seq>.json                 {"snapshot": ..., "meta": {...}, "tables": {...}}
+
+A commit may carry unchanged tables over from an earlier snapshot by naming their folders in
+``tables`` instead of rewriting them.
 
 Readers take the highest-numbered commit.  A commit record is created with ``overwrite=False``,
 so two writers cannot both publish one sequence number, and a run that stops before its commit
@@ -83,9 +86,15 @@ class SnapshotStore:
         conform(df, schema).write.mode("errorifexists").parquet(snap.table(name))
         return self.spark.read.schema(schema).parquet(snap.table(name))
 
-    def publish(self, snap: Snapshot, meta: dict | None = None) -> dict:
-        """Make ``snap`` current.  Fails if another writer published the same sequence number."""
+    def publish(self, snap: Snapshot, meta: dict | None = None, carried: dict[str, str] | None = None) -> dict:
+        """Make ``snap`` current.  Fails if another writer published the same sequence number.
+
+        ``carried`` maps tables that did not change to the files of an earlier snapshot (as
+        :meth:`path_of` gives them), so they are published without being rewritten.
+        """
         record = {"snapshot": snap.path[len(self.root) + 1:], "meta": meta or {}}
+        if carried:
+            record["tables"] = {n: p[len(self.root) + 1:] for n, p in sorted(carried.items())}
         path = self._Path(f"{self.root}/_commits/{snap.seq:010d}.json")
         out = self._fs.create(path, False)
         try:
@@ -100,6 +109,9 @@ class SnapshotStore:
         current = self.current()
         if current is not None and f"{self.root}/{current['snapshot']}" == snap.path:
             raise ValueError("refusing to remove the published snapshot")
+        for seq in self._commits():
+            if seq == snap.seq:
+                raise ValueError("refusing to remove a published snapshot")
         path = self._Path(snap.path)
         if self._fs.exists(path):
             self._fs.delete(path, True)
@@ -109,6 +121,9 @@ class SnapshotStore:
         record = record or self.current()
         if record is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
+        carried = record.get("tables", {})
+        if name in carried:
+            return f"{self.root}/{carried[name]}"
         return f"{self.root}/{record['snapshot']}/{name}"
 
     def read(self, name: str, schema, record: dict | None = None) -> DataFrame:

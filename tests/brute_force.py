@@ -239,3 +239,34 @@ def sync(target: dict, hw: dict, state: dict):
         ["session_key", "service_key"],
     )
     return nxt, hw
+
+
+RESTRICTIONS = [
+    ("dim_customer", "customer_key", "fact_session", "customer_key"),
+    ("dim_staff", "staff_key", "fact_session", "staff_key"),
+    ("dim_billiardtable", "table_key", "fact_session", "table_key"),
+    ("dim_service", "service_key", "fact_session_service", "service_key"),
+    ("fact_session", "session_key", "fact_payment", "session_key"),
+    ("fact_session", "session_key", "fact_session_service", "session_key"),
+]
+
+
+def blocked(target: dict, nxt: dict) -> bool:
+    """True when the sync deletes a row that the next snapshot still references."""
+    for parent, key, child, col in RESTRICTIONS:
+        gone = {r[key] for r in target[parent]} - {r[key] for r in nxt[parent]}
+        if any(r[col] in gone for r in nxt[child]):
+            return True
+    return False
+
+
+def replay(state: dict, changes: list[dict]):
+    """Apply each batch in (batch_time, batch_id) order, syncing after each; keep blocked ones out."""
+    wh, hw = full_load(state)
+    batches = sorted({(c["batch_time"], c["batch_id"]) for c in changes})
+    for _, batch_id in batches:
+        state, _ = apply_log(state, [c for c in changes if c["batch_id"] == batch_id])
+        nxt, next_hw = sync(wh, hw, state)
+        if not blocked(wh, nxt):
+            wh, hw = nxt, next_hw
+    return wh, hw

@@ -148,3 +148,21 @@ def test_stale_fact_report(spark, case):
                     ids = k if isinstance(k, tuple) else (k, None)
                     want[(t, ids[0], ids[1], col)] += 1
     assert got == want
+
+
+def test_replay_batch_by_batch(spark, data_dir, scratch):
+    from baize.plans.replay import replay_change_batches
+
+    root = f"{data_dir}/sf0.001"
+    changes = bf.read_rows(f"{root}/oltp_changes.parquet")
+    wh, hw = bf.replay(bf.read_state(root), changes)
+    got = {r["table_name"]: r for r in replay_change_batches(
+        spark, q.operational_of(spark, root), q.changes_of(spark, root), f"{scratch}/replay").collect()}
+    for t, rows in wh.items():
+        assert got[t]["row_count"] == len(rows), t
+        if t in bf.SURROGATE:
+            assert got[t]["high_water"] == hw[t], t
+    amounts = {"fact_session": "amount_billed", "fact_payment": "payment_amount",
+               "fact_session_service": "service_cost"}
+    for t, c in amounts.items():
+        assert got[t]["amount_sum"] == sum(r[c] for r in wh[t] if r[c] is not None), t
