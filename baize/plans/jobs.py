@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from baize.plans import changelog, load, normalize, sync
+from baize.session import in_parallel
 from baize.sources import extract as ex
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_ORDER, QUARANTINE, STAGING, WAREHOUSE, WAREHOUSE_ORDER
 from baize.sources.store import SnapshotStore
@@ -68,7 +69,7 @@ def normalize_extract(
     store = SnapshotStore(spark, out_root)
     snap = store.begin()
     built = normalize.conform_normalised(normalize.build_all(staging, now))
-    written = {n: store.write(snap, n, built[n], NORMALISED[n]) for n in OLTP_ORDER}
+    written = in_parallel({n: (lambda n=n: store.write(snap, n, built[n], NORMALISED[n])) for n in OLTP_ORDER})
     counts = _union(
         [written[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "*")
          for n in OLTP_ORDER]
@@ -108,7 +109,7 @@ def apply_change_log(
     store = SnapshotStore(spark, out_root)
     snap = store.begin()
     after = changelog.apply_all(oltp, changes)
-    written = {n: store.write(snap, n, after[n], OLTP[n].schema) for n in OLTP_ORDER}
+    written = in_parallel({n: (lambda n=n: store.write(snap, n, after[n], OLTP[n].schema)) for n in OLTP_ORDER})
     rows = changelog.change_summary(oltp, written, changes).collect()
     store.publish(snap, {"kind": "operational"})
     return spark.createDataFrame([tuple(r) for r in rows], CHANGE_REPORT)
@@ -138,7 +139,9 @@ def full_load_warehouse(spark: SparkSession, oltp: dict[str, DataFrame], out_roo
     store = SnapshotStore(spark, out_root)
     snap = store.begin()
     tables = load.full_load(oltp)
-    written = {n: store.write(snap, n, tables[n], WAREHOUSE[n].schema) for n in WAREHOUSE_ORDER}
+    written = in_parallel(
+        {n: (lambda n=n: store.write(snap, n, tables[n], WAREHOUSE[n].schema)) for n in WAREHOUSE_ORDER}
+    )
     if not load.key_violations(written).isEmpty():
         store.discard(snap)
         raise LoadRejected("the loaded warehouse has key or reference violations")
@@ -203,10 +206,10 @@ def sync_warehouse(
     if not sync.source_problems(plan).isEmpty():
         raise SourceRejected("a merge source has a null or repeated match key")
     snap = store.begin()
-    written = {
-        n: target[n] if n in carry else store.write(snap, n, plan.next[n], WAREHOUSE[n].schema)
+    written = in_parallel({
+        n: (lambda n=n: target[n] if n in carry else store.write(snap, n, plan.next[n], WAREHOUSE[n].schema))
         for n in WAREHOUSE_ORDER
-    }
+    })
     rows = sync.report(target, written, carry).collect()
     hw_rows = sync.next_high_water(high_water, written).collect()
     blocked = sum(r["blocked"] for r in rows)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from baize.functions.dates import date_key, date_parts
 from baize.operators.keys import row_keys
 from baize.operators.quality import check_foreign_key, check_primary_key
+from baize.session import in_parallel
 from baize.sources.schemas import SURROGATE, WAREHOUSE, WAREHOUSE_ORDER, WAREHOUSE_REFERENCES
 
 DIMENSION_SOURCES = {
@@ -119,8 +120,10 @@ def full_load(oltp: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Keyed tables are checkpointed by the key operator, so their keys are fixed before the facts
     that refer to them read them.
     """
-    dims = {name: with_keys(name, dimension_source(name, oltp)) for name in
-            ["dim_customer", "dim_staff", "dim_billiardtable", "dim_service"]}
+    dims = in_parallel({
+        name: (lambda name=name: with_keys(name, dimension_source(name, oltp)))
+        for name in ["dim_customer", "dim_staff", "dim_billiardtable", "dim_service"]
+    })
     fact_session = with_keys(
         "fact_session",
         session_source(oltp, dims["dim_customer"], dims["dim_billiardtable"], dims["dim_staff"]),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from baize.functions.text import fold
 from baize.operators.keys import dense_keys, row_keys
 from baize.operators.quality import check_foreign_key, check_primary_key, check_unique_folded
+from baize.session import in_parallel
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_REFERENCES
 
 # Load time used when a caller gives none: one literal for the whole run.
@@ -202,20 +203,27 @@ def customer_email_keys(staging: DataFrame) -> DataFrame:
 
 
 def build_all(staging: DataFrame, now: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """All eight normalised tables with one ``now``.  Entity tables are keyed (checkpointed)."""
-    custs = customers(staging, now)
-    staff_ = staff(staging, now)
-    types = tabletypes(staging, now)
-    servs = services(staging, now)
+    """All eight normalised tables with one ``now``.
+
+    The five keyed tables are numbered concurrently (each numbering is checkpointed); the other
+    three are joins over them and stay lazy.
+    """
+    keyed = in_parallel({
+        "customers": lambda: customers(staging, now),
+        "staff": lambda: staff(staging, now),
+        "tabletypes": lambda: tabletypes(staging, now),
+        "services": lambda: services(staging, now),
+        "payments": lambda: payments(staging, now),
+    })
     return {
-        "customers": custs,
-        "staff": staff_,
-        "tabletypes": types,
-        "billiardtables": billiardtables(staging, types, now),
-        "services": servs,
-        "sessions": sessions(staging, custs, staff_, now),
-        "session_services": session_services(staging, servs, now),
-        "payments": payments(staging, now),
+        "customers": keyed["customers"],
+        "staff": keyed["staff"],
+        "tabletypes": keyed["tabletypes"],
+        "billiardtables": billiardtables(staging, keyed["tabletypes"], now),
+        "services": keyed["services"],
+        "sessions": sessions(staging, keyed["customers"], keyed["staff"], now),
+        "session_services": session_services(staging, keyed["services"], now),
+        "payments": keyed["payments"],
     }
 
 

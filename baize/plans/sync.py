@@ -31,6 +31,7 @@ from baize.plans.load import (
     payment_source,
     session_source,
 )
+from baize.session import in_parallel
 from baize.sources.schemas import SURROGATE, WAREHOUSE, WAREHOUSE_ORDER
 
 DIMENSIONS = ["dim_customer", "dim_staff", "dim_billiardtable", "dim_service"]
@@ -108,15 +109,18 @@ def plan_sync(
     """
     merges: dict[str, MergeResult] = {}
     sources: dict[str, DataFrame] = {}
+    def merge_dimension(name: str) -> MergeResult:
+        key, natural = SURROGATE[name]
+        src = declared(name, dimension_source(name, oltp).withColumn(key, F.lit(None))).drop(key)
+        sources[name] = src
+        return upsert_delete(target[name], src, natural, key, columns(name), high_water.get(name, 0))
+
     for name in DIMENSIONS:
         if name in carry:
             merges[name] = _carried(target[name])
-            continue
-        key, natural = SURROGATE[name]
-        src = declared(name, dimension_source(name, oltp).withColumn(key, F.lit(None)))
-        src = src.drop(key)
-        sources[name] = src
-        merges[name] = upsert_delete(target[name], src, natural, key, columns(name), high_water.get(name, 0))
+    merges.update(in_parallel({
+        name: (lambda name=name: merge_dimension(name)) for name in DIMENSIONS if name not in carry
+    }))
     if "dim_date" in carry:
         merges["dim_date"] = _carried(target["dim_date"])
     else:
@@ -274,7 +278,8 @@ def report(
             )
             continue
         key = _surrogate_or_key(name)
-        vals = [c for c in columns(name) if c not in key]
+        # Only dimensions report updates; facts and the bridge are compared on their keys alone.
+        vals = [c for c in columns(name) if c not in key] if name in DIMENSIONS else []
         t = target[name].select(*key, F.lit(True).alias("__t"), *[F.col(v).alias(f"t_{v}") for v in vals])
         n = nxt[name].select(*key, F.lit(True).alias("__n"), *[F.col(v).alias(f"n_{v}") for v in vals])
         j = t.join(n, key, "full_outer")

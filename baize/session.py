@@ -10,9 +10,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
+# Independent jobs of one step (the four dimensions, the eight table writes) are submitted
+# together; the scheduler interleaves their tasks.
+PARALLEL_JOBS = 8
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; raises when none is configured."""
@@ -43,3 +52,12 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the checkpoint folder for a run's own outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/baize-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions concurrently from the driver; results keep the keys' order."""
+    if len(tasks) <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_JOBS, len(tasks))) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        return {k: f.result() for k, f in futures.items()}
