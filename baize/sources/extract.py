@@ -37,16 +37,22 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXTRACT).parquet(path)
 
 
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """The flat extract as CSV with a header, under the same declared schema.
 
-    Malformed lines fail the read rather than turning into nulls.
+    ``null_value`` is the text that stands for null; with the default, empty fields are null
+    and empty text cannot be told apart from it.  Spaces around values are kept (trailing spaces
+    are meaningful spellings).  Malformed lines fail the read rather than turning into nulls.
     """
     return (
         spark.read.schema(EXTRACT)
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("emptyValue", "")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
