@@ -33,15 +33,19 @@ def values_differ(left: list[Column], right: list[Column]) -> Column:
     return ~null_safe_equal(left, right)
 
 
-def join_keys_null_safe(left, right, keys: list[str], how: str):
+def join_keys_null_safe(left, right, keys: list[str], how: str, extra: list[tuple[str, str]] = ()):
     """Join ``left`` to ``right`` on ``keys`` where two nulls count as equal.
 
     The right side's key columns are renamed first, so the condition never refers to two
-    columns of one name (which self-joins of derived frames would make ambiguous).
+    columns of one name (which self-joins of derived frames would make ambiguous).  ``extra``
+    adds plain equalities between a left column and a right column; the right side's other
+    columns are kept.
     """
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    others = [c for c in right.columns if c not in keys]
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *others)
     cond = null_safe_equal([left[k] for k in keys], [F.col(f"__r_{k}") for k in keys])
-    out = left.join(renamed, cond, how)
+    for a, b in extra:
+        cond = cond & (left[a] == renamed[b])
     if how in ("left_semi", "left_anti", "semi", "anti"):
-        return out
-    return out.drop(*[f"__r_{k}" for k in keys])
+        return left.join(renamed.select(*[f"__r_{k}" for k in keys], *[b for _, b in extra]), cond, how)
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

@@ -9,9 +9,10 @@ final table is decided key by key:
   (an insert with an image sets "present", a delete "absent"), else its presence in the table;
 * a key's final values are those of its last effective insert or update, else its old values.
 
-Both are a window partitioned by key over the (small) change set plus a grouped ``max`` of
-ordered structs.  The large table meets the change set only through a semi join (the rows of
-touched keys) and an anti join (the untouched rows, which pass through unchanged), which the
+The first is a scan in time order within each key, split so that no key's changes are gathered
+into one task (:func:`last_setter_before`); the second a grouped ``max`` of ordered structs,
+aggregated map-side.  The large table meets the change set only through a semi join (the rows
+of touched keys) and an anti join (the untouched rows, which pass through unchanged), which the
 optimizer broadcasts while the change set is small and sort-merges beyond that.
 """
 
@@ -22,6 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from baize.functions.text import join_keys_null_safe
+from baize.session import materialize
+
 OPS = ("insert", "update", "delete")
 
 
@@ -51,17 +55,13 @@ def sequence(
     )
     touched = ch.select(*key).distinct()
     present = table.select(*key).join(touched, list(key), "left_semi").withColumn("__init", F.lit(True))
-    seq = ch.join(present, list(key), "left")
     has_image = F.col("image").isNotNull()
     op = F.col("op")
     setter = F.when((op == "insert") & has_image, F.lit(True)).when(op == "delete", F.lit(False))
-    w = Window.partitionBy(*key).orderBy("batch_time", "change_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    seq = seq.withColumn("setter", setter).withColumn(
-        "before",
-        F.coalesce(F.last("setter", ignorenulls=True).over(w), F.col("__init").isNotNull()),
-    )
+    seq = last_setter_before(ch.withColumn("setter", setter), list(key)).join(present, list(key), "left")
+    seq = seq.withColumn(
+        "before", F.coalesce(F.col("__prev"), F.col("__init").isNotNull())
+    ).drop("__prev")
     before = F.col("before")
     effective = (
         ((op == "insert") & has_image & ~before)
@@ -71,6 +71,40 @@ def sequence(
     return seq.withColumn("effective", effective).drop("__init")
 
 
+def last_setter_before(ch: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``__prev``: the last non-null ``setter`` before each row of its key, in time order.
+
+    A key may own a large share of the log, so its changes are not gathered into one task.
+    The changes are range-partitioned on (key, batch_time, change_id) and checkpointed (so the
+    bounds stay fixed); a window runs per (partition, key) chunk, and each chunk takes over the
+    last setter of the key's earlier chunks through a second window over one summary row per
+    chunk, whose count per key is bounded by the partition count.
+    """
+    order = [*key, "batch_time", "change_id"]
+    ranged = materialize(
+        ch.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
+        .withColumn("__part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("__part", *key).orderBy("batch_time", "change_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = ranged.withColumn("__local", F.last("setter", ignorenulls=True).over(local))
+    chunks = ranged.groupBy("__part", *key).agg(
+        F.max(F.when(F.col("setter").isNotNull(), F.struct("batch_time", "change_id", "setter")))
+        .getField("setter")
+        .alias("__chunk_last")
+    )
+    earlier = Window.partitionBy(*key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.withColumn("__carry", F.last("__chunk_last", ignorenulls=True).over(earlier)).select(
+        "__part", *key, "__carry"
+    )
+    joined = join_keys_null_safe(within, carried.withColumnRenamed("__part", "__cpart"),
+                                 [*key], "inner", extra=[("__part", "__cpart")])
+    return joined.withColumn("__prev", F.coalesce("__local", "__carry")).drop(
+        "__part", "__cpart", "__local", "__carry"
+    )
+
+
 def problems(seq: DataFrame) -> DataFrame:
     """Reasons a sequenced change had no effect: one row per (change_id, problem)."""
     op = F.col("op")

@@ -44,9 +44,6 @@ def row_keys(
     orders.  ``start`` continues an existing key sequence (a stored high-water mark).
     """
     spark = df.sparkSession
-    if df.isEmpty():
-        # Nothing to number (common for syncs that add no rows): skip the range shuffle.
-        return df.withColumn(name, F.lit(None).cast("bigint"))
     order = _order_columns(order_by)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(
@@ -55,6 +52,7 @@ def row_keys(
         )
     )
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(_POS).alias("p0"))
+    # One small row per non-empty range partition; an empty input simply has none.
     rows = sorted(counts.collect(), key=lambda r: r[_PART])
     if len(rows) > MAX_PARTITIONS:
         raise ValueError(f"too many range partitions to broadcast offsets: {len(rows)}")

@@ -112,3 +112,41 @@ def test_arrival_order_and_repeats_do_not_matter(spark, data_dir):
         a = rows_of(changelog.apply_table(t, oltp[t], ch))
         b = rows_of(changelog.apply_table(t, oltp[t], doubled))
         assert a == b
+
+
+def test_hot_key_spanning_partitions(spark):
+    """One key owning most of the log (made-up changes) is sequenced across many partitions."""
+    import datetime as dt
+
+    from baize.plans import changelog
+    from baize.sources.schemas import CHANGES, OLTP
+
+    base = dt.datetime(2025, 11, 1)
+    rows, image = [], lambda i: {f.name: None for f in CHANGES["image"].dataType.fields} | {
+        "staffname": f"name {i}", "staffrole": "coach"}
+    ops = ["insert", "update", "delete", "delete", "insert", "update", "update", "insert"]
+    for i in range(300):
+        op = ops[i % len(ops)]
+        rows.append((i + 1, i // 3, base + dt.timedelta(minutes=i // 3), base, "staff", op, 7, None,
+                     None if op == "delete" else image(i)))
+    for j in range(40):
+        rows.append((1000 + j, 500 + j, base + dt.timedelta(minutes=j), base, "staff", "update", 100 + j,
+                     None, image(1000 + j)))
+    changes = spark.createDataFrame(rows, CHANGES)
+    table_rows = [(100 + j, f"old {j}", "cleaner", base) for j in range(20)] + [(7, "seven", "coach", base)]
+    table = spark.createDataFrame(table_rows, OLTP["staff"].schema)
+    state = {"staff": {(r[0],): dict(zip(["staffid", "staffname", "staffrole", "modifiedon"], r)) for r in table_rows}}
+    for t in bf.TABLES:
+        state.setdefault(t, {})
+    want, _ = bf.apply_log(state, [dict(zip([f.name for f in CHANGES.fields], r)) | {
+        "image": r[8]} for r in rows])
+    previous = {k: spark.conf.get(k) for k in ["spark.sql.shuffle.partitions",
+                                               "spark.sql.adaptive.coalescePartitions.enabled"]}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rows_of(changelog.apply_table("staff", table, changes))
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert got == tuples(want["staff"].values(), ["staffid", "staffname", "staffrole", "modifiedon"])
