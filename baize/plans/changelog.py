@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from baize.functions.text import join_keys_null_safe, null_safe_equal, values_differ
 from baize.operators.changes import apply_sequence, dedupe, problems, sequence
+from baize.session import in_parallel
 from baize.sources.schemas import OLTP, OLTP_ORDER
 
 
@@ -56,23 +57,36 @@ def sequenced(table: str, current: DataFrame, changes: DataFrame) -> DataFrame:
     return sequence(current, changes_for(changes, table), list(t.key), t.key_columns())
 
 
-def apply_table(table: str, current: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_table(
+    table: str, current: DataFrame, changes: DataFrame, seq: DataFrame | None = None
+) -> DataFrame:
     """One operational table after every logged change to it."""
     t = TARGETS[table]
-    seq = sequenced(table, current, changes)
+    seq = seq if seq is not None else sequenced(table, current, changes)
     return apply_sequence(current, seq, list(t.key), OLTP[table].values, t.stamp)
 
 
-def apply_all(oltp: dict[str, DataFrame], changes: DataFrame) -> dict[str, DataFrame]:
+def sequence_all(oltp: dict[str, DataFrame], changes: DataFrame) -> dict[str, DataFrame]:
+    """Each table's changes evaluated at their turn (the eight are sequenced concurrently)."""
+    return in_parallel({n: (lambda n=n: sequenced(n, oltp[n], changes)) for n in OLTP_ORDER})
+
+
+def apply_all(
+    oltp: dict[str, DataFrame], changes: DataFrame, seqs: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """All eight operational tables after the log."""
-    return {name: apply_table(name, oltp[name], changes) for name in OLTP_ORDER}
+    seqs = seqs or sequence_all(oltp, changes)
+    return {name: apply_table(name, oltp[name], changes, seqs[name]) for name in OLTP_ORDER}
 
 
-def outcomes(oltp: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
+def outcomes(
+    oltp: dict[str, DataFrame], changes: DataFrame, seqs: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Every deduplicated change of a known table with its evaluation at its turn."""
+    seqs = seqs or sequence_all(oltp, changes)
     parts = []
     for name in OLTP_ORDER:
-        seq = sequenced(name, oltp[name], changes)
+        seq = seqs[name]
         parts.append(
             seq.select(
                 F.lit(name).alias("table_name"), "change_id", "op", "image", "before", "effective"
@@ -85,10 +99,13 @@ def outcomes(oltp: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
 
 
 def change_summary(
-    oltp: dict[str, DataFrame], after: dict[str, DataFrame], changes: DataFrame
+    oltp: dict[str, DataFrame],
+    after: dict[str, DataFrame],
+    changes: DataFrame,
+    seqs: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Per table: rows after, and distinct changes inserted, updated, deleted and rejected."""
-    evaluated = outcomes(oltp, changes)
+    evaluated = outcomes(oltp, changes, seqs)
     rejected = problems(evaluated.withColumn("table", F.col("table_name"))).where(
         F.col("problem") != "unknown_op"
     )

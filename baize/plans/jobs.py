@@ -108,9 +108,10 @@ def apply_change_log(
     """Apply the whole log, write the eight tables as one new snapshot, report per table."""
     store = SnapshotStore(spark, out_root)
     snap = store.begin()
-    after = changelog.apply_all(oltp, changes)
+    seqs = changelog.sequence_all(oltp, changes)
+    after = changelog.apply_all(oltp, changes, seqs)
     written = in_parallel({n: (lambda n=n: store.write(snap, n, after[n], OLTP[n].schema)) for n in OLTP_ORDER})
-    rows = changelog.change_summary(oltp, written, changes).collect()
+    rows = changelog.change_summary(oltp, written, changes, seqs).collect()
     store.publish(snap, {"kind": "operational"})
     return spark.createDataFrame([tuple(r) for r in rows], CHANGE_REPORT)
 
