@@ -7,8 +7,8 @@ change_id) order.  So each micro-batch:
    rest to the received log;
 2. recomputes, from the starting tables and the *whole* received log, only the keys the new
    changes touch — a late change thereby takes its place in time order;
-3. writes the eight tables (untouched rows carried over) and the log as a new snapshot and
-   publishes it, recording the micro-batch id.
+3. writes the tables it changed (untouched rows carried over) and the log as a new snapshot,
+   publishes it with the other tables' previous files, and records the micro-batch id.
 
 Between micro-batches readers see the last published snapshot.  A micro-batch replayed after a
 restart finds its id already published and is skipped, so no change is applied twice or lost.
@@ -41,7 +41,7 @@ class ChangeApplier:
     """Keeps a published operational snapshot current with a stream of changes."""
 
     def __init__(self, spark: SparkSession, start: dict[str, DataFrame], state_root: str,
-                 after_publish: Callable[[dict[str, DataFrame], int], None] | None = None):
+                 after_publish: Callable[[dict[str, DataFrame], int, set[str] | None], None] | None = None):
         self.spark = spark
         self.start = start
         self.store = SnapshotStore(spark, state_root)
@@ -64,7 +64,7 @@ class ChangeApplier:
         if record is not None and record["meta"].get("stream_batch", -1) >= batch_id:
             # Already applied before a restart; let the follower catch up if it lags.
             if self.after_publish is not None:
-                self.after_publish(self.tables(record), batch_id)
+                self.after_publish(self.tables(record), batch_id, None)
             return
         received = self.log(record)
         arrived = batch.dropDuplicates(["change_id"]).join(
@@ -76,8 +76,15 @@ class ChangeApplier:
         fresh = self.spark.read.schema(CHANGES).parquet(snap.table(LOG)).join(
             received.select("change_id"), "change_id", "left_anti"
         )
-        written = {}
+        names = {r["table_name"] for r in fresh.select("table_name").distinct().collect()}
+        changed = names & set(OLTP_ORDER)
+        written, carried = {}, {}
         for name in OLTP_ORDER:
+            if name not in changed and record is not None:
+                # No new change to this table: publish the previous files as they are.
+                written[name] = current[name]
+                carried[name] = self.store.path_of(name, record)
+                continue
             t = changelog.TARGETS[name]
             key = list(t.key)
             touched = changelog.changes_for(fresh, name).select(
@@ -93,9 +100,9 @@ class ChangeApplier:
             redone = changelog.apply_table(name, start_rows, their_log)
             kept = join_keys_null_safe(current[name], touched, key, "left_anti")
             written[name] = self.store.write(snap, name, kept.unionByName(redone), OLTP[name].schema)
-        published = self.store.publish(snap, {"kind": "operational", "stream_batch": batch_id})
+        published = self.store.publish(snap, {"kind": "operational", "stream_batch": batch_id}, carried)
         if self.after_publish is not None:
-            self.after_publish(self.tables(published), batch_id)
+            self.after_publish(self.tables(published), batch_id, changed)
 
 
 def run_change_stream(

@@ -18,17 +18,27 @@ from baize.streaming.changes import ChangeApplier, run_change_stream
 class WarehouseFollower:
     """Syncs the warehouse under ``root`` after every applied micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, in_step: bool = False):
         self.spark = spark
         self.root = root
         self.reports: list[tuple[int, bool]] = []
+        # Operational tables changed since the warehouse was last published; None when unknown
+        # (after a restart), in which case the next sync recomputes every table.
+        self.pending: set[str] | None = set() if in_step else None
 
-    def __call__(self, tables: dict[str, DataFrame], batch_id: int) -> None:
+    def __call__(self, tables: dict[str, DataFrame], batch_id: int, changed: set[str] | None) -> None:
         record = SnapshotStore(self.spark, self.root).current()
         if record["meta"].get("stream_batch", -1) >= batch_id:
             return
-        outcome = jobs.sync_warehouse(self.spark, self.root, tables, meta={"stream_batch": batch_id})
+        pending = None if self.pending is None or changed is None else self.pending | changed
+        outcome = jobs.sync_warehouse(
+            self.spark, self.root, tables, meta={"stream_batch": batch_id}, changed=pending
+        )
         self.reports.append((batch_id, outcome.published))
+        if outcome.published:
+            self.pending = set()
+        else:
+            self.pending = pending
 
 
 def follow_changes(
@@ -37,8 +47,9 @@ def follow_changes(
 ):
     """Load a warehouse from ``start`` if none exists, then follow ``stream`` into it."""
     wh = f"{out_root}/warehouse"
-    if SnapshotStore(spark, wh).current() is None:
+    fresh = SnapshotStore(spark, wh).current() is None
+    if fresh:
         jobs.full_load_warehouse(spark, start, wh)
-    follower = WarehouseFollower(spark, wh)
+    follower = WarehouseFollower(spark, wh, in_step=fresh)
     applier = ChangeApplier(spark, start, f"{out_root}/state", after_publish=follower)
     return run_change_stream(spark, stream, applier, checkpoint, available_now), follower

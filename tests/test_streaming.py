@@ -68,3 +68,38 @@ def test_change_stream_with_late_batches_equals_batch_apply(spark, data_dir, scr
         assert rows_of(final[name]) == rows_of(want[name]), name
     assert applier.log().select("change_id").distinct().count() == applier.log().count()
     assert applier.store.current()["meta"]["stream_batch"] >= 3
+
+
+def test_warehouse_follows_the_stream(spark, data_dir, scratch):
+    import os
+
+    from baize.plans import jobs
+    from baize.streaming.warehouse import follow_changes
+    from tests import brute_force as bf
+
+    root = f"{data_dir}/sf0.001"
+    src = f"{scratch}/log"
+    os.makedirs(src)
+    chunks = _chunks(f"{root}/oltp_changes.parquet", "batch_time", 3)
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, f"{src}/part-{i:03d}.parquet")
+    query, follower = follow_changes(
+        spark, q.operational_of(spark, root), change_stream(spark, src, "*.parquet", files_per_trigger=1),
+        f"{scratch}/out", f"{scratch}/ckpt",
+    )
+    query.awaitTermination()
+    # The model: after each file, the state is the start plus every change received so far.
+    start = bf.read_state(root)
+    wh, hw = bf.full_load(start)
+    received = []
+    for chunk in chunks:
+        received += chunk.to_pylist()
+        state, _ = bf.apply_log(start, received)
+        nxt, next_hw = bf.sync(wh, hw, state)
+        if not bf.blocked(wh, nxt):
+            wh, hw = nxt, next_hw
+    tables, high_water = jobs.read_warehouse(spark, f"{scratch}/out/warehouse")
+    for t, rows in wh.items():
+        assert tables[t].count() == len(rows), t
+    assert {k: v for k, v in high_water.items()} == hw
+    assert len(follower.reports) == len(chunks)
