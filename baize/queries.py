@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from baize.plans import changelog, jobs, load, normalize, sync
 from baize.session import scratch_location
 from baize.sources import extract as ex
-from baize.sources.schemas import OLTP, OLTP_ORDER, STAGING, WAREHOUSE, WAREHOUSE_ORDER
+from baize.sources.schemas import OLTP, WAREHOUSE, WAREHOUSE_ORDER
 from baize.sources.store import SnapshotStore
 from baize.sources.tables import read_changes, read_operational
 
