@@ -129,3 +129,14 @@ def test_session_without_email_orphans_its_payment(spark):
     assert [(r["session_id"], r["missing_email"], r["missing_staff"], r["payments"]) for r in dropped] == [
         (2, True, False, 1)
     ]
+
+
+def test_normalisation_ignores_row_order_partitioning_and_repeats(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tests.helpers import rows_of
+
+    st = ex.staging(ex.read_extract(spark, f"{data_dir}/sf0.001/flat_extract.parquet"))
+    shuffled = st.unionByName(st).repartition(7).orderBy(F.rand(3))
+    for build in [normalize.customers, normalize.staff, normalize.services, normalize.payments]:
+        assert rows_of(build(st.coalesce(1))) == rows_of(build(shuffled)), build.__name__
