@@ -171,14 +171,17 @@ def _train(column: pa.Array, toxic: np.ndarray, width: int = 8, rounds: int = 4,
 
 
 def _threshold(x: np.ndarray, y: np.ndarray) -> float:
-    """The value that divides labelled values with the fewest errors, midway in the widest gap."""
+    """The value that divides labelled values with the fewest errors, low in the widest such gap.
+
+    Harmless words are many and well known; misspelt and rare insults fall into the gap.
+    """
     order = np.argsort(x)
     x, y = x[order], y[order]
     errors = np.concatenate(([0], np.cumsum(y))) + np.concatenate((np.cumsum(~y[::-1])[::-1], [0]))
     edges = np.concatenate(([x[0] - 1], x, [x[-1] + 1]))
     best = np.flatnonzero(errors == errors.min())
     widest = best[np.argmax(edges[best + 1] - edges[best])]
-    return float(edges[widest] + edges[widest + 1]) / 2
+    return float(edges[widest] + (edges[widest + 1] - edges[widest]) / 4)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Toxicity | None:
