@@ -23,10 +23,6 @@ _PART = "__part"
 _POS = "__pos"
 _BASE = "__base"
 
-# Offsets are broadcast: one row per range partition.  Refuse absurd partition counts rather than
-# broadcast something that grows with the data.
-MAX_PARTITIONS = 1_000_000
-
 
 def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     cols = []
@@ -54,8 +50,6 @@ def row_keys(
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(_POS).alias("p0"))
     # One small row per non-empty range partition; an empty input simply has none.
     rows = sorted(counts.collect(), key=lambda r: r[_PART])
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError(f"too many range partitions to broadcast offsets: {len(rows)}")
     offsets = []
     running = start
     for r in rows:

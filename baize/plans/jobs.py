@@ -188,8 +188,8 @@ def sync_warehouse(
 ) -> SyncOutcome:
     """Merge the changed operational tables into the current warehouse under ``warehouse_root``.
 
-    All eight next tables are written into an unpublished snapshot; restricted deletes are
-    checked against that whole snapshot; the snapshot and its high-water marks are published
+    All eight next tables are written into an unpublished snapshot; keys,
+    references and restricted deletes are checked on that whole snapshot; the snapshot and its high-water marks are published
     together only when nothing is blocked.  Rerunning with the same source changes nothing.
 
     ``changed`` names the operational tables that changed since the warehouse was last synced,
@@ -215,7 +215,7 @@ def sync_warehouse(
     hw_rows = sync.next_high_water(high_water, written).collect()
     blocked = sum(r["blocked"] for r in rows)
     report = spark.createDataFrame([tuple(r) for r in rows], SYNC_REPORT)
-    if blocked:
+    if blocked or not load.key_violations(written).isEmpty():
         store.discard(snap)
         return SyncOutcome(report, False)
     next_hw = {r["table_name"]: int(r["high_water"]) for r in hw_rows}

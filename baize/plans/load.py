@@ -10,6 +10,8 @@ a hot customer is split by adaptive skew handling.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,29 +116,35 @@ def declared(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE[name].schema.fields])
 
 
-def full_load(oltp: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All eight warehouse tables from an empty warehouse (key counters start at 0).
+def high_water(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The largest surrogate key in each table that has one, 0 if it is empty."""
+    keyed = {n: key for n, (key, _) in SURROGATE.items() if n in tables}
+    return in_parallel({n: (lambda n=n, key=key: tables[n].agg(F.max(key)).first()[0] or 0) for n, key in keyed.items()})
+
+
+def full_load(oltp: dict[str, DataFrame], wanted: Collection[str] = WAREHOUSE_ORDER) -> dict[str, DataFrame]:
+    """Warehouse tables from an empty warehouse (key counters start at 0): all eight, or the
+    ``wanted`` ones, which must include the tables they read.
 
     Keyed tables are checkpointed by the key operator, so their keys are fixed before the facts
     that refer to them read them.
     """
     dims = in_parallel({
         name: (lambda name=name: with_keys(name, dimension_source(name, oltp)))
-        for name in ["dim_customer", "dim_staff", "dim_billiardtable", "dim_service"]
+        for name in ["dim_customer", "dim_staff", "dim_billiardtable", "dim_service"] if name in wanted
     })
-    fact_session = with_keys(
-        "fact_session",
-        session_source(oltp, dims["dim_customer"], dims["dim_billiardtable"], dims["dim_staff"]),
-    )
-    return {
-        **dims,
-        "dim_date": declared("dim_date", date_source(oltp)),
-        "fact_session": fact_session,
-        "fact_payment": with_keys("fact_payment", payment_source(oltp, fact_session)),
-        "fact_session_service": declared(
-            "fact_session_service", bridge_source(oltp, fact_session, dims["dim_service"])
-        ),
-    }
+    tables = dict(dims)
+    if "dim_date" in wanted:
+        tables["dim_date"] = declared("dim_date", date_source(oltp))
+    if "fact_session" in wanted:
+        sessions = session_source(oltp, dims["dim_customer"], dims["dim_billiardtable"], dims["dim_staff"])
+        tables["fact_session"] = with_keys("fact_session", sessions)
+    if "fact_payment" in wanted:
+        tables["fact_payment"] = with_keys("fact_payment", payment_source(oltp, tables["fact_session"]))
+    if "fact_session_service" in wanted:
+        links = bridge_source(oltp, tables["fact_session"], dims["dim_service"])
+        tables["fact_session_service"] = declared("fact_session_service", links)
+    return tables
 
 
 AMOUNT_COLUMNS = {

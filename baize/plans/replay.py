@@ -8,8 +8,9 @@ inserts them, so the result differs from one sync at the end.
 Two snapshot stores carry the progress: ``state/`` (the operational tables after each batch)
 and ``warehouse/`` (the last published warehouse).  Each commit records the batch it reflects.
 A batch's state is written first but published only after its sync was attempted, so a run
-stopped anywhere resumes with the batch after the last one fully processed and reaches the
-same final warehouse.
+stopped anywhere resumes with the first batch not fully processed and reaches the same final
+warehouse.  Commits name the batches applied, so a batch that turns up late is applied when a
+later run finds it.
 """
 
 from __future__ import annotations
@@ -45,15 +46,16 @@ def replay_change_batches(
     if wh_store.current() is None:
         jobs.full_load_warehouse(spark, oltp, wh_root)
     record = state_store.current()
-    done = record["meta"]["batch_index"] if record else -1
+    done = list(record["meta"]["batches"]) if record else []
     pending = set(record["meta"].get("pending", [])) if record else set()
     current = (
         {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER} if record else dict(oltp)
     )
     batches = batch_order(changes)
-    for i, (_, batch_id) in enumerate(batches):
-        if i <= done:
+    for _, batch_id in batches:
+        if batch_id in done:
             continue
+        done.append(batch_id)
         batch = changes.where(F.col("batch_id") == batch_id)
         touched = {r["table_name"] for r in batch.select("table_name").distinct().collect()} & set(OLTP_ORDER)
         snap = state_store.begin()
@@ -67,15 +69,13 @@ def replay_change_batches(
                 carried[n] = state_store.path_of(n, record)
         # Operational tables changed since the warehouse was last published.
         changed = pending | touched
-        if wh_store.current()["meta"].get("batch_index", -1) < i:
-            outcome = jobs.sync_warehouse(
-                spark, wh_root, written, meta={"batch_index": i, "batch_id": batch_id}, changed=changed,
-            )
+        if wh_store.current()["meta"].get("batch_id") != batch_id:
+            outcome = jobs.sync_warehouse(spark, wh_root, written, meta={"batch_id": batch_id}, changed=changed)
             pending = set() if outcome.published else changed
         else:
             pending = set()
         record = state_store.publish(
-            snap, {"batch_index": i, "batch_id": batch_id, "pending": sorted(pending)}, carried
+            snap, {"batches": done, "pending": sorted(pending)}, carried
         )
         current = {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER}
     tables, high_water = jobs.read_warehouse(spark, wh_root)

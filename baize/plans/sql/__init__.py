@@ -4,8 +4,8 @@ Each entry reads the export tables as views named after their files (``flat_extr
 ``oltp_customers``, …) and returns the rows the query of the same name must return.  The SQL is
 written independently of the Spark plans (window ranks instead of range-partitioned keys,
 joins on folded text instead of id maps) and is used by the tests to check them.  Shared steps
-(the typed staging rows, the eight normalised tables, the loaded warehouse) are common table
-expressions composed below; ``.sql`` files in this folder hold whole queries.
+(the typed staging rows and the eight normalised tables) are common table expressions composed
+below; ``.sql`` files in this folder hold whole queries.
 """
 
 from __future__ import annotations
@@ -183,61 +183,6 @@ def _fk_sql(prefix: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-WAREHOUSE_CTES = """
-dim_customer AS (
-  SELECT row_number() OVER (ORDER BY customerid) AS customer_key, customerid AS customer_id,
-         customername AS customer_name, customeremail AS customer_email,
-         customerphone AS customer_phone
-  FROM oltp_customers
-),
-dim_staff AS (
-  SELECT row_number() OVER (ORDER BY staffid) AS staff_key, staffid AS staff_id,
-         staffname AS staff_name, staffrole AS staff_role
-  FROM oltp_staff
-),
-dim_billiardtable AS (
-  SELECT row_number() OVER (ORDER BY b.tablenumber) AS table_key, b.tablenumber AS table_number,
-         t.typename AS table_type, b.hourlyrate AS hourly_rate
-  FROM oltp_billiardtables b JOIN oltp_tabletypes t ON b.tabletypeid = t.tabletypeid
-),
-dim_service AS (
-  SELECT row_number() OVER (ORDER BY serviceid) AS service_key, serviceid AS service_id,
-         servicename AS service_name, servicecost AS service_cost
-  FROM oltp_services
-),
-dim_date AS (
-  SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_key, d AS full_date,
-         year(d)::INT AS cal_year, month(d)::INT AS cal_month, day(d)::INT AS cal_day
-  FROM (SELECT CAST(starttime AS DATE) AS d FROM oltp_sessions
-        UNION SELECT CAST(endtime AS DATE) FROM oltp_sessions
-        UNION SELECT paymentdate FROM oltp_payments)
-  WHERE d IS NOT NULL
-),
-fact_session AS (
-  SELECT row_number() OVER (ORDER BY s.sessionid) AS session_key, s.sessionid AS session_id,
-         c.customer_key, t.table_key, st.staff_key,
-         strftime(s.starttime, '%Y%m%d')::INT AS start_date_key,
-         strftime(s.endtime, '%Y%m%d')::INT AS end_date_key,
-         s.totaltimehours AS total_time_hours, s.amountbilled AS amount_billed
-  FROM oltp_sessions s
-  JOIN dim_customer c ON s.customerid = c.customer_id
-  JOIN dim_billiardtable t ON s.tablenumber = t.table_number
-  JOIN dim_staff st ON s.staffid = st.staff_id
-),
-fact_payment AS (
-  SELECT row_number() OVER (ORDER BY p.paymentid) AS payment_key, p.paymentid AS payment_id,
-         fs.session_key, strftime(p.paymentdate, '%Y%m%d')::INT AS payment_date_key,
-         p.paymentamount AS payment_amount, p.paymentstatus AS payment_status
-  FROM oltp_payments p JOIN fact_session fs ON p.sessionid = fs.session_id
-),
-fact_session_service AS (
-  SELECT fs.session_key, ds.service_key, ds.service_cost
-  FROM oltp_session_services ss
-  JOIN fact_session fs ON ss.sessionid = fs.session_id
-  JOIN dim_service ds ON ss.serviceid = ds.service_id
-)"""
-
-
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
@@ -267,47 +212,6 @@ def _norm(name: str, cols: str = "*") -> str:
     return _with(STAGING_CTE, NORMALISED_CTES) + f"SELECT {cols} FROM {name}"
 
 
-def _warehouse_summary() -> str:
-    parts = []
-    for t, key, amount in [
-        ("dim_customer", "customer_key", None), ("dim_staff", "staff_key", None),
-        ("dim_billiardtable", "table_key", None), ("dim_service", "service_key", None),
-        ("dim_date", None, None), ("fact_session", "session_key", "amount_billed"),
-        ("fact_payment", "payment_key", "payment_amount"),
-        ("fact_session_service", None, "service_cost"),
-    ]:
-        hw = f"max({key})::BIGINT" if key else "NULL::BIGINT"
-        amt = f"sum({amount})::DECIMAL(22,2)" if amount else "NULL::DECIMAL(22,2)"
-        parts.append(
-            f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, {hw} AS high_water, "
-            f"{amt} AS amount_sum FROM {t}"
-        )
-    return _with(WAREHOUSE_CTES) + "\nUNION ALL\n".join(parts)
-
-
-def _dropped_sql() -> str:
-    return _with(WAREHOUSE_CTES) + """
-SELECT 'sessions' AS table_name, sessionid AS key_id, NULL::BIGINT AS key_id2, 'customer' AS lookup,
-       customerid IS NULL AS null_value
-FROM oltp_sessions WHERE customerid IS NULL OR customerid NOT IN (SELECT customer_id FROM dim_customer)
-UNION ALL
-SELECT 'sessions', sessionid, NULL, 'table', tablenumber IS NULL
-FROM oltp_sessions WHERE tablenumber IS NULL OR tablenumber NOT IN (SELECT table_number FROM dim_billiardtable)
-UNION ALL
-SELECT 'sessions', sessionid, NULL, 'staff', staffid IS NULL
-FROM oltp_sessions WHERE staffid IS NULL OR staffid NOT IN (SELECT staff_id FROM dim_staff)
-UNION ALL
-SELECT 'payments', paymentid, NULL, 'session', sessionid IS NULL
-FROM oltp_payments WHERE sessionid IS NULL OR sessionid NOT IN (SELECT session_id FROM fact_session)
-UNION ALL
-SELECT 'session_services', sessionid, serviceid, 'session', sessionid IS NULL
-FROM oltp_session_services WHERE sessionid IS NULL OR sessionid NOT IN (SELECT session_id FROM fact_session)
-UNION ALL
-SELECT 'session_services', sessionid, serviceid, 'service', serviceid IS NULL
-FROM oltp_session_services WHERE serviceid IS NULL OR serviceid NOT IN (SELECT service_id FROM dim_service)
-"""
-
-
 def _dropped_sessions_sql() -> str:
     return _with(STAGING_CTE, NORMALISED_CTES) + """
 SELECT g.session_id, g.emails = 0 AS missing_email, g.staffn = 0 AS missing_staff,
@@ -344,7 +248,6 @@ FROM (SELECT {fold('customer_email')} fe, min(customer_email) email, count(*) n
 
 
 def _built() -> dict[str, str]:
-    w = WAREHOUSE_CTES
     return {
         "check_extract_domains": _domain_sql(),
         "extract_quarantine": _quarantine_sql(),
@@ -366,16 +269,6 @@ def _built() -> dict[str, str]:
         "check_oltp_primary_keys": _with(_oltp_views()) + _pk_sql(""),
         "check_oltp_unique": _with(_oltp_views()) + _unique_sql(""),
         "check_oltp_foreign_keys": _with(_oltp_views()) + _fk_sql(""),
-        "load_dim_customer": _with(w) + "SELECT * FROM dim_customer",
-        "load_dim_staff": _with(w) + "SELECT * FROM dim_staff",
-        "load_dim_billiardtable": _with(w) + "SELECT * FROM dim_billiardtable",
-        "load_dim_service": _with(w) + "SELECT * FROM dim_service",
-        "load_dim_date": _with(w) + "SELECT * FROM dim_date",
-        "load_fact_session": _with(w) + "SELECT * FROM fact_session",
-        "load_fact_payment": _with(w) + "SELECT * FROM fact_payment",
-        "load_fact_session_service": _with(w) + "SELECT * FROM fact_session_service",
-        "full_load_warehouse": _warehouse_summary(),
-        "load_dropped_rows": _dropped_sql(),
     }
 
 

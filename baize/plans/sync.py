@@ -9,6 +9,7 @@ are numbered past each table's stored high-water mark, not past the largest key
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ from baize.plans.load import (
     payment_source,
     session_source,
 )
-from baize.session import in_parallel
+from baize.session import in_parallel, materialize
 from baize.sources.schemas import SURROGATE, WAREHOUSE, WAREHOUSE_ORDER
 
 DIMENSIONS = ["dim_customer", "dim_staff", "dim_billiardtable", "dim_service"]
@@ -78,6 +79,15 @@ INPUTS = {
 }
 
 
+def with_upstream(names: Iterable[str]) -> set[str]:
+    """The named warehouse tables and all those that they read."""
+    needed = set(names)
+    for name in reversed(WAREHOUSE_ORDER):
+        if name in needed:
+            needed |= INPUTS[name][1]
+    return needed
+
+
 def unaffected(changed: set[str] | None) -> set[str]:
     """Warehouse tables a sync can carry over unchanged.
 
@@ -166,6 +176,8 @@ def _plan_session_fact(target, high_water, oltp, merges, sources) -> None:
         merges["dim_billiardtable"].next,
         merges["dim_staff"].next,
     )
+    # Three merges, the source checks and key assignment read this join, so it runs once.
+    src = materialize(src)
     sources["fact_session"] = src
     merges["fact_session"] = insert_delete(
         target["fact_session"], src, ["session_id"], columns("fact_session"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baize.plans import changelog, jobs, load, normalize, sync
-from baize.session import scratch_location
+from baize.session import in_parallel, materialize, scratch_location
 from baize.sources import extract as ex
 from baize.sources.schemas import OLTP, WAREHOUSE, WAREHOUSE_ORDER
 from baize.sources.store import SnapshotStore
@@ -187,11 +187,11 @@ def load_fact_session(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_fact_payment(spark: SparkSession, root: str) -> DataFrame:
-    return _loaded(spark, root)["fact_payment"]
+    return load.full_load(operational_of(spark, root), sync.with_upstream(["fact_payment"]))["fact_payment"]
 
 
 def load_fact_session_service(spark: SparkSession, root: str) -> DataFrame:
-    return _loaded(spark, root)["fact_session_service"]
+    return load.full_load(operational_of(spark, root), sync.with_upstream(["fact_session_service"]))["fact_session_service"]
 
 
 def load_dropped_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -273,107 +273,75 @@ def merge_classify(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- sync ------------------------------------------------------------------------------------
-# The sync queries share three written inputs per export folder and session: the full load of
-# the snapshot (the target), the snapshot after the change log (the source) and the computed
-# next warehouse.  Each is written once under the checkpoint folder and read back as Parquet.
-_PREPARED: dict[tuple[str, str, str], str] = {}
-
-
-def _prepared(spark: SparkSession, root: str, kind: str, make) -> str:
-    memo = (spark.sparkContext.applicationId, root, kind)
-    path = _PREPARED.get(memo)
-    if path is None or SnapshotStore(spark, path).current() is None:
-        path = scratch_location(spark, kind)
-        make(path)
-        _PREPARED[memo] = path
-    return path
-
-
-def _target(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    path = _prepared(
-        spark, root, "warehouse",
-        lambda p: jobs.full_load_warehouse(spark, operational_of(spark, root), p),
-    )
-    return jobs.read_warehouse(spark, path)
-
-
-def _after(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    path = _prepared(
-        spark, root, "applied",
-        lambda p: jobs.apply_change_log(spark, operational_of(spark, root), changes_of(spark, root), p),
-    )
-    return jobs.read_published_operational(spark, path)
-
-
-def _write_next(spark: SparkSession, root: str, path: str) -> None:
-    target, high_water = _target(spark, root)
-    plan = sync.plan_sync(target, high_water, _after(spark, root))
-    store = SnapshotStore(spark, path)
-    snap = store.begin()
-    for n in WAREHOUSE_ORDER:
-        store.write(snap, n, plan.next[n], WAREHOUSE[n].schema)
-    store.publish(snap, {"kind": "computed next warehouse"})
-
-
-def _next(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    path = _prepared(spark, root, "next", lambda p: _write_next(spark, root, p))
-    store = SnapshotStore(spark, path)
-    record = store.current()
-    return {n: store.read(n, WAREHOUSE[n].schema, record) for n in WAREHOUSE_ORDER}
+def _synced(
+    spark: SparkSession, root: str, *names: str
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, DataFrame]]:
+    """The warehouse loaded from the snapshot, the next one after the change log, and its source.
+
+    Only the named warehouse tables, those they read and their operational inputs are computed;
+    other warehouse tables come out empty.
+    """
+    needed = sync.with_upstream(names)
+    inputs = set().union(*(sync.INPUTS[n][0] for n in needed))
+    before, changes = operational_of(spark, root), changes_of(spark, root)
+    target = {n: spark.createDataFrame([], WAREHOUSE[n].schema) for n in WAREHOUSE_ORDER} | load.full_load(before, needed)
+    after = before | in_parallel({t: (lambda t=t: materialize(changelog.apply_table(t, before[t], changes))) for t in inputs})
+    plan = sync.plan_sync(target, load.high_water(target), after, set(WAREHOUSE_ORDER) - needed)
+    return target, plan.next, after
 
 
 def sync_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["dim_customer"]
+    return _synced(spark, root, "dim_customer")[1]["dim_customer"]
 
 
 def sync_dim_staff(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["dim_staff"]
+    return _synced(spark, root, "dim_staff")[1]["dim_staff"]
 
 
 def sync_dim_billiardtable(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["dim_billiardtable"]
+    return _synced(spark, root, "dim_billiardtable")[1]["dim_billiardtable"]
 
 
 def sync_dim_service(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["dim_service"]
+    return _synced(spark, root, "dim_service")[1]["dim_service"]
 
 
 def sync_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["dim_date"]
+    return _synced(spark, root, "dim_date")[1]["dim_date"]
 
 
 def sync_fact_session(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["fact_session"]
+    return _synced(spark, root, "fact_session")[1]["fact_session"]
 
 
 def sync_fact_payment(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["fact_payment"]
+    return _synced(spark, root, "fact_payment")[1]["fact_payment"]
 
 
 def sync_fact_session_service(spark: SparkSession, root: str) -> DataFrame:
-    return _next(spark, root)["fact_session_service"]
+    return _synced(spark, root, "fact_session_service")[1]["fact_session_service"]
 
 
 def identity_keys(spark: SparkSession, root: str) -> DataFrame:
-    return sync.identity_keys(_target(spark, root)[0], _next(spark, root))
+    target, after, _ = _synced(spark, root, *WAREHOUSE_ORDER)
+    return sync.identity_keys(target, after)
 
 
 def check_restricted_deletes(spark: SparkSession, root: str) -> DataFrame:
-    return sync.restricted_deletes(_target(spark, root)[0], _next(spark, root))
+    target, after, _ = _synced(spark, root, *WAREHOUSE_ORDER)
+    return sync.restricted_deletes(target, after)
 
 
 def stale_fact_report(spark: SparkSession, root: str) -> DataFrame:
-    reloaded_path = _prepared(
-        spark, root, "reloaded", lambda p: jobs.full_load_warehouse(spark, _after(spark, root), p)
-    )
-    reloaded, _ = jobs.read_warehouse(spark, reloaded_path)
-    return sync.stale_facts(_next(spark, root), reloaded)
+    _, synced, source = _synced(spark, root, *WAREHOUSE_ORDER)
+    return sync.stale_facts(synced, load.full_load(source))
 
 
 def sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    wh = scratch_location(spark, "warehouse")
+    wh, source = scratch_location(spark, "warehouse"), scratch_location(spark, "applied")
     jobs.full_load_warehouse(spark, operational_of(spark, root), wh)
-    return jobs.sync_warehouse(spark, wh, _after(spark, root)).report
+    jobs.apply_change_log(spark, operational_of(spark, root), changes_of(spark, root), source)
+    return jobs.sync_warehouse(spark, wh, jobs.read_published_operational(spark, source)).report
 
 
 # -- replay and streams ------------------------------------------------------------------------
@@ -387,7 +355,7 @@ def stream_ingest_extract(spark: SparkSession, root: str) -> DataFrame:
     from baize.streaming.ingest import ingest_to_completion
 
     out = scratch_location(spark, "stream-ingest")
-    staging, _ = ingest_to_completion(spark, root, out, f"{out}/_checkpoints", "flat_extract.parquet")
+    staging, _ = ingest_to_completion(spark, f"{root}/flat_extract.parquet", out, f"{out}/_checkpoints")
     return staging
 
 
@@ -397,7 +365,7 @@ def stream_change_log(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_location(spark, "stream-changes")
     oltp = operational_of(spark, root)
     applier = ChangeApplier(spark, oltp, f"{out}/state")
-    stream = change_stream(spark, root, "oltp_changes.parquet")
+    stream = change_stream(spark, f"{root}/oltp_changes.parquet")
     run_change_stream(spark, stream, applier, f"{out}/_checkpoint").awaitTermination()
     final = applier.tables()
     rows = changelog.change_summary(oltp, final, applier.log()).collect()
@@ -410,7 +378,7 @@ def stream_sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
     out = scratch_location(spark, "stream-warehouse")
     query, _ = follow_changes(
-        spark, operational_of(spark, root), change_stream(spark, root, "oltp_changes.parquet"),
+        spark, operational_of(spark, root), change_stream(spark, f"{root}/oltp_changes.parquet"),
         out, f"{out}/_checkpoint",
     )
     query.awaitTermination()

@@ -10,9 +10,10 @@ the snapshot by creating the next numbered commit record::
 A commit may carry unchanged tables over from an earlier snapshot by naming their folders in
 ``tables`` instead of rewriting them.
 
-Readers take the highest-numbered commit.  A commit record is created with ``overwrite=False``,
-so two writers cannot both publish one sequence number, and a run that stops before its commit
-leaves the previous snapshot current.  All file access goes through Hadoop's FileSystem API, so
+Readers take the highest-numbered commit.  A commit record is written under a name that readers
+ignore and then renamed, never over another one.  So a run that stops at any point leaves the
+previous snapshot current, and where the filesystem renames atomically (HDFS and local disks do,
+plain object stores do not), two writers cannot both publish one sequence number.  All file access goes through Hadoop's FileSystem API, so
 the root can be any filesystem the cluster mounts.
 """
 
@@ -96,11 +97,16 @@ class SnapshotStore:
         if carried:
             record["tables"] = {n: p[len(self.root) + 1:] for n, p in sorted(carried.items())}
         path = self._Path(f"{self.root}/_commits/{snap.seq:010d}.json")
-        out = self._fs.create(path, False)
+        draft = self._Path(f"{self.root}/_commits/.{snap.seq:010d}-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
+        sc = self.spark.sparkContext
+        files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), sc._jsc.hadoopConfiguration())
+        rename = sc._jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename")
+        files.rename(draft, path, sc._jvm.java.lang.reflect.Array.newInstance(rename, 0))
         record["seq"] = snap.seq
         return record
 

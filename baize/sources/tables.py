@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from baize.sources.schemas import CHANGES, OLTP, OLTP_ORDER, conform
 
@@ -29,3 +30,16 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, schema, mode: str = "errorifexists") -> None:
     """Write ``df`` conformed to ``schema`` (declared order and types) as Parquet."""
     conform(df, schema).write.mode(mode).parquet(path)
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a table as a stream.  ``path`` is a folder of part files or a single file."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isFile():
+        # A stream lists folders only.
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
+    return reader.parquet(path)

@@ -25,16 +25,14 @@ from baize.functions.text import join_keys_null_safe
 from baize.plans import changelog
 from baize.sources.schemas import CHANGES, OLTP, OLTP_ORDER
 from baize.sources.store import SnapshotStore
+from baize.sources.tables import stream_table
 
 LOG = "received_changes"
 
 
-def change_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CHANGES).option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+def change_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The change log as a stream; ``path`` is a folder of files or one file."""
+    return stream_table(spark, path, CHANGES, files_per_trigger)
 
 
 class ChangeApplier:

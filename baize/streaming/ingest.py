@@ -15,15 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from baize.sources import extract as ex
 from baize.sources.schemas import EXTRACT, QUARANTINE, STAGING
+from baize.sources.tables import stream_table
 
 
-def extract_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """The extract files of ``folder`` as a stream, under the declared schema."""
-    reader = spark.readStream.schema(EXTRACT).option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+def extract_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The extract as a stream, under the declared schema; ``path`` is a folder of files or one file."""
+    return stream_table(spark, path, EXTRACT, files_per_trigger)
 
 
 def start_ingest(
@@ -46,11 +43,10 @@ def start_ingest(
 
 
 def ingest_to_completion(
-    spark: SparkSession, folder: str, out_root: str, checkpoint_root: str, file_glob: str = "*.parquet",
-    files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, out_root: str, checkpoint_root: str, files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest everything available now and return staging and quarantine as read back."""
-    for query in start_ingest(extract_stream(spark, folder, file_glob, files_per_trigger), out_root, checkpoint_root):
+    for query in start_ingest(extract_stream(spark, path, files_per_trigger), out_root, checkpoint_root):
         query.awaitTermination()
     return (
         spark.read.schema(STAGING).parquet(f"{out_root}/staging"),

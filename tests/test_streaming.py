@@ -56,11 +56,11 @@ def test_change_stream_with_late_batches_equals_batch_apply(spark, data_dir, scr
     # including a repeated delivery of the earliest changes.
     for i, chunk in enumerate(chunks[:2]):
         pq.write_table(chunk, f"{src}/part-{i:03d}.parquet")
-    stream = change_stream(spark, src, "*.parquet", files_per_trigger=1)
+    stream = change_stream(spark, src, files_per_trigger=1)
     run_change_stream(spark, stream, applier, f"{scratch}/ckpt").awaitTermination()
     for i, chunk in enumerate(chunks[2:], 2):
         pq.write_table(chunk, f"{src}/part-{i:03d}.parquet")
-    stream = change_stream(spark, src, "*.parquet", files_per_trigger=1)
+    stream = change_stream(spark, src, files_per_trigger=1)
     run_change_stream(spark, stream, applier, f"{scratch}/ckpt").awaitTermination()
     final = applier.tables()
     want = changelog.apply_all(oltp, q.changes_of(spark, root))
@@ -84,7 +84,7 @@ def test_warehouse_follows_the_stream(spark, data_dir, scratch):
     for i, chunk in enumerate(chunks):
         pq.write_table(chunk, f"{src}/part-{i:03d}.parquet")
     query, follower = follow_changes(
-        spark, q.operational_of(spark, root), change_stream(spark, src, "*.parquet", files_per_trigger=1),
+        spark, q.operational_of(spark, root), change_stream(spark, src, files_per_trigger=1),
         f"{scratch}/out", f"{scratch}/ckpt",
     )
     query.awaitTermination()
@@ -103,3 +103,22 @@ def test_warehouse_follows_the_stream(spark, data_dir, scratch):
         assert tables[t].count() == len(rows), t
     assert {k: v for k, v in high_water.items()} == hw
     assert len(follower.reports) == len(chunks)
+
+
+def test_streams_read_tables_kept_as_folders(spark, data_dir, scratch):
+    import os
+
+    root = f"{scratch}/tables"
+    os.makedirs(root)
+    for name in os.listdir(f"{data_dir}/odd"):
+        if name.startswith(("flat_", "oltp_")):
+            table = pq.read_table(f"{data_dir}/odd/{name}")
+            os.makedirs(f"{root}/{name}")
+            half = table.num_rows // 2
+            pq.write_table(table.slice(0, half), f"{root}/{name}/part-0.parquet")
+            pq.write_table(table.slice(half), f"{root}/{name}/part-1.parquet")
+    for folder in (root, f"{data_dir}/odd"):
+        assert rows_of(q.stream_ingest_extract(spark, folder)) == rows_of(q.staging_of(spark, f"{data_dir}/odd"))
+        assert rows_of(q.stream_change_log(spark, folder)) == rows_of(q.apply_change_log(spark, f"{data_dir}/odd"))
+    report = {r.table_name: r.row_count for r in q.stream_sync_warehouse(spark, root).collect()}
+    assert report == {r.table_name: r.row_count for r in q.stream_sync_warehouse(spark, f"{data_dir}/odd").collect()}
