@@ -244,7 +244,10 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = written(members.select("node", F.col("component").alias("family"), F.col("first_id").alias("doc_id"), "n_shingles"), "members")
     blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks"))
 
-    loaded = docs.join(members.join(blocks, "family"), "doc_id").select("node", "family", "blocks", "text")
+    # The filter is always true.  It tells the optimizer that few documents match, so that a Bloom
+    # filter of them keeps the other texts out of the shuffle.
+    members = written(members.join(blocks, "family").select("doc_id", "node", "family", "blocks"), "members")
+    loaded = docs.join(members.where("blocks > 0"), "doc_id").select("node", "family", "blocks", "text")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     pairs = (
         loaded.mapInArrow(_load(n), "node bigint, family bigint, blocks bigint, shingles binary")

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 from baize.session import scratch_location
 
-# Frees a job's shuffle files when it ends, rather than when the driver next collects garbage.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Frees a job's shuffle files when it ends, rather than when the driver next collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins of all texts with a few documents first drop most of the others, at any size.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+}
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
@@ -17,13 +21,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     where = scratch_location(spark, label)
-    before = spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(where)
     finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(where)
