@@ -115,8 +115,7 @@ def _share_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     open_anchor, open_owner, lead = group_pairs(anchor[~shared], owner[~shared])
     several = smallest_by(open_anchor, -open_owner) != -lead
     owner, anchor, _ = group_pairs(np.concatenate([owner[shared], open_owner[several]]), np.concatenate([anchor[shared], open_anchor[several]]))
-    for batch in pa.Table.from_arrays(as_lists(owner, anchor), ["text_key", "anchors"]).to_batches(1 << 14):
-        yield batch
+    yield from pa.table({"text_key": owner, "anchor": anchor}).to_batches(1 << 17)
 
 
 _STRETCHES = pa.schema([("anchor", pa.int64()), ("stretch", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -267,8 +266,8 @@ def repeated_spans(docs: DataFrame, threshold: int = 50) -> DataFrame:
 
     found = texts.select("text_key", "text").mapInArrow(_find_anchors(threshold), "anchor bigint, text_key bigint, shared boolean")
     met = found.repartition(F.when(F.col("shared"), F.col("text_key")).otherwise(F.col("anchor")))
-    flags = written(met.mapInArrow(_share_anchors, "text_key bigint, anchors array<bigint>"), "anchors")
-    flags = flags.groupBy("text_key").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    flags = written(met.mapInArrow(_share_anchors, "text_key bigint, anchor bigint"), "anchors")
+    flags = flags.groupBy("text_key").agg(F.collect_list("anchor").alias("anchors"))
     flags = flags.join(first, "text_key").select(F.col("first_id").alias("doc_id"), "anchors")
 
     around = texts.select("doc_id", "text").join(flags, "doc_id").mapInArrow(
