@@ -32,7 +32,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     cut = substrings.without_repeats(docs, threshold=100, characters=True)
     cut = cut.where("n_spans = 0 or octet_length(kept) > 0")
-    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(F.decode("kept", F.lit("UTF-8")))
+    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(F.decode("kept", "UTF-8"))
     left = docs.drop("text", "n_chars").join(cut.select("doc_id", text.alias("text")), "doc_id")
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
