@@ -29,7 +29,7 @@ from baize.llm.scratch import written
 from baize.llm.words import hash_runs, hash_words, mix, slices
 
 # Parts per difference allowed: more parts leave more to choose from, fewer hold more shingles each.
-SPREAD = 1.25
+SPREAD = 1.6
 # Signatures that a task gathers before it sends them on, each shared one only once.
 GATHER = 1 << 21
 # The most shingles and sets, on average, in one block of a family; a comparison holds two blocks.
@@ -242,6 +242,12 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     lead = families.select("component").distinct().select(F.col("component").alias("node"), "component")
     members = families.union(lead).join(kinds, F.col("node") == F.col("set_key"))
     members = written(members.select("node", F.col("component").alias("family"), F.col("first_id").alias("doc_id"), "n_shingles"), "members")
+    # Similar sets lie in one size band or in neighbouring ones, so each band of a family is compared
+    # with the sets of the band below it.
+    tops = [top for top in Bands(percent).tops.tolist() if top < 1 << 31]
+    band = F.size(F.filter(F.lit(tops).cast("array<bigint>"), lambda top: top < F.col("n_shingles")))
+    members = members.withColumn("band", F.explode(F.array(band, band + 1)))
+    members = members.withColumn("family", F.xxhash64("family", "band"))
     blocks = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK, F.count("*") / BLOCK_SETS)).alias("blocks"))
 
     # The filter is always true.  It tells the optimizer that few documents match, so that a Bloom
