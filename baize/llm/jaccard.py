@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baize.llm.components import connected_components
-from baize.llm.groups import group_pairs
+from baize.llm.groups import group_pairs, starts_of
 from baize.llm.scratch import written
 from baize.llm.words import hash_runs, hash_words, mix, slices
 
@@ -35,8 +35,9 @@ GATHER = 1 << 21
 # The most shingles and sets, on average, in one block of a family; a comparison holds two blocks.
 BLOCK = 1 << 19
 BLOCK_SETS = 1000
-# Shingles compared in one matrix product.
+# Shingles compared in one matrix product, and the most sets that share a shingle left out of it.
 COLUMNS = 1 << 12
+FEW = 32
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -176,24 +177,38 @@ def _load(n: int):
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """How many members each two of the sets share."""
+    """How many members each two different sets share.
+
+    Members that few sets hold are counted pair by pair, the others by matrix products.
+    """
+    count = len(sets)
     joined = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    owner = np.repeat(np.arange(count), [len(s) for s in sets])
     order = np.argsort(joined, kind="stable")
     joined, owner = joined[order], owner[order]
-    first = np.ones(len(joined), bool)
-    first[1:] = joined[1:] != joined[:-1]
-    start = np.flatnonzero(first)
-    often = np.diff(start, append=len(joined)) > 1  # the others are in one set only
-    column = np.cumsum(often)[np.cumsum(first) - 1] - 1
-    keep = often[np.cumsum(first) - 1]
-    column, owner = column[keep], owner[keep]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    first = starts_of(joined)
+    held = np.diff(np.flatnonzero(first), append=len(joined))
+    which = np.cumsum(first) - 1
+
+    total = np.zeros(count * count, np.float32)
+    few = (held[which] > 1) & (held[which] <= FEW)
+    member, holder = which[few], owner[few]
+    for apart in range(1, min(FEW, int(held.max(initial=0)))):
+        both = member[apart:] == member[:-apart]
+        if not both.any():
+            break
+        pair, times = np.unique(holder[:-apart][both] * count + holder[apart:][both], return_counts=True)
+        total[pair] += times
+    total = total.reshape(count, count)
+    total += total.T.copy()
+
+    often = held > FEW
+    column, owner = (np.cumsum(often) - 1)[which[often[which]]], owner[often[which]]
     upto = np.searchsorted(column, np.arange(0, int(often.sum()) + COLUMNS, COLUMNS))
     for i, (a, b) in enumerate(zip(upto, upto[1:], strict=False)):
         if a == b:
             continue
-        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table = np.zeros((count, COLUMNS), np.float32)
         table[owner[a:b], column[a:b] - i * COLUMNS] = 1
         total += table @ table.T
     return total

@@ -3,9 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from baize.llm.jaccard import similar_sets
+from baize.llm.jaccard import _common, similar_sets
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -72,6 +73,16 @@ def test_a_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert found(similar_sets(spark.createDataFrame(rows, SCHEMA), 4, 85)) == brute_force(rows, 4, 85)
 
 
+def test_common_members_of_rare_and_frequent_shingles():
+    rng = np.random.default_rng(1)
+    for count, domain in ((1, 5), (2, 9), (40, 60), (90, 4000)):
+        sets = [np.unique(rng.integers(0, domain, rng.integers(1, domain))).astype(np.uint64) for _ in range(count)]
+        common = _common(sets)
+        for i in range(count):
+            for j in range(i):
+                assert common[i, j] == common[j, i] == len(np.intersect1d(sets[i], sets[j]))
+
+
 def test_empty_table_and_columns_with_clashing_names(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_sets(empty).columns == ["doc_id", "n_shingles", "component_id"]
