@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from baize.llm.groups import as_lists, group_pairs, smallest_by, starts_of
 from baize.llm.scratch import written
-from baize.llm.words import hash_windows, text_bytes
+from baize.llm.words import hash_windows, least_of, text_bytes
 
 # Strings of one text whose anchors are found at once.
 _STRETCH = 1 << 20
@@ -37,16 +37,6 @@ _GATHER = 1 << 20
 _GATHER_BYTES = 1 << 25
 
 
-def _least_of(values: np.ndarray, run: int) -> np.ndarray:
-    """The smallest of every ``run`` consecutive values."""
-    size = 1
-    while 2 * size <= run:
-        values = np.minimum(values[:-size], values[size:])
-        size *= 2
-    rest = run - size
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
-
-
 def anchors(data: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of strings with one anchor: their anchors, first strings and last strings.
 
@@ -54,7 +44,7 @@ def anchors(data: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, np.n
     """
     width = max(1, 2 * threshold // 5)
     for at in range(0, max(0, len(data) - threshold + 1), _STRETCH):
-        least = _least_of(hash_windows(data[at : at + _STRETCH + threshold - 1], width), threshold - width + 1)
+        least = least_of(hash_windows(data[at : at + _STRETCH + threshold - 1], width), threshold - width + 1)
         first = np.flatnonzero(starts_of(least))
         yield least[first].view(np.int64), first + at, np.append(first[1:], len(least)) - 1 + at
 

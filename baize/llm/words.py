@@ -136,3 +136,13 @@ def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
     return mix((sums[width:] - sums[:-width]) * _power_table(pow(_BASE, -1, 2**64), len(data))[:count])
+
+
+def least_of(values: np.ndarray, run: int) -> np.ndarray:
+    """The smallest of every ``run`` consecutive values."""
+    size = 1
+    while 2 * size <= run:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    rest = run - size
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values

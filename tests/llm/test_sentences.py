@@ -45,5 +45,29 @@ def test_equals_reading_in_order(spark, monkeypatch):
         assert found(without_repeated_sentences(docs, run)) == brute_force(rows, run)
 
 
+def test_no_long_passage_stays_twice(spark):
+    rng = random.Random(4)
+
+    def words(n: int) -> list[str]:
+        return [f"w{rng.randrange(10**6)}{rng.choice(['', '', '', '', '', '', '', '', '', '.'])}" for _ in range(n)]
+
+    shared = [words(n) for n in (50, 51, 60, 120, 400)] + [["same"] * 70, [f"{w}," for w in words(55)]]
+    shared[0] = [w.strip(".") for w in shared[0]]  # a part of one sentence
+    own = [[words(rng.randrange(1, 70)) for _ in range(3)] for _ in range(60)]
+    texts = [[*a, *rng.choice(shared), *b, *rng.choice(shared), *c] for a, b, c in own]
+    rows = [(i, "".join(w + rng.choice([" ", "  ", "\n"]) for w in text)) for i, text in enumerate(texts)]
+    got = found(without_repeated_sentences(spark.createDataFrame(rows, SCHEMA).repartition(5)))
+
+    seen = {}
+    for i, (text, _, removed) in sorted(got.items()):
+        left = text.split()
+        assert (removed > 0) == (left != texts[i])
+        assert set(sum(own[i], [])) <= set(left) or removed
+        for k in range(len(left) - 49):
+            assert seen.setdefault(tuple(left[k : k + 50]), (i, k)) == (i, k)
+    assert got[0][0].split()[: len(own[0][0])] == own[0][0]
+    assert {w for text in texts for w in text} == {w for text, _, _ in got.values() for w in text.split()}  # one copy stays
+
+
 def test_empty_table(spark):
     assert without_repeated_sentences(spark.createDataFrame([], SCHEMA)).count() == 0
