@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from baize.session import scratch_location
 
@@ -33,3 +34,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
             else:
                 spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(where)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which is unique and not null, and ascends with ``doc_id`` (nulls come last).
+
+    It is the ``doc_id`` itself where that names every row.  Otherwise the rows are sorted and written
+    once, so that each keeps its number.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    # The place in the input spreads rows of one doc_id over the sorted partitions.
+    placed = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "row_id")
+    return written(placed.withColumn("row_id", F.monotonically_increasing_id()), "rows")

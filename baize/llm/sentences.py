@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baize.llm.groups import starts_of
-from baize.llm.scratch import written
+from baize.llm.scratch import numbered, written
 from baize.llm.words import hash_runs, hash_spans, hash_words, least_of, slices, word_spans
 
 _END = np.zeros(256, bool)
@@ -71,11 +71,11 @@ def _find(run: int):
                 columns = _in_order(*(np.concatenate(c) for c in zip(*held, strict=True)))
                 held.clear()
                 again = ~starts_of(columns[0]) if len(columns[0]) else np.zeros(0, bool)
-                yield from pa.Table.from_arrays([*map(pa.array, columns), pa.array(again)], ["run", "doc_id", "place", "again"]).to_batches(1 << 17)
+                yield from pa.Table.from_arrays([*map(pa.array, columns), pa.array(again)], ["run", "row_id", "place", "again"]).to_batches(1 << 17)
 
         rows = 0
         for batch in batches:
-            docs = batch.column("doc_id").to_numpy()
+            docs = batch.column("row_id").to_numpy()
             for at, _, data, bounds in slices(batch.column("text")):
                 start, end, first = sentences(data, bounds)
                 runs = hash_runs(hash_spans(data, start, end), run)
@@ -110,7 +110,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, docs, places = _in_order(runs[~again], docs[~again], places[~again])
         later = ~starts_of(runs) if len(runs) else again[:0]
         columns = np.concatenate([settled[0], docs[later]]), np.concatenate([settled[1], places[later]])
-        yield from pa.Table.from_arrays([*map(pa.array, columns)], ["doc_id", "place"]).to_batches(1 << 17)
+        yield from pa.Table.from_arrays([*map(pa.array, columns)], ["row_id", "place"]).to_batches(1 << 17)
 
 
 def _remove(run: int):
@@ -144,7 +144,7 @@ def _remove(run: int):
 def without_repeated_sentences(docs: DataFrame, run: int = 3) -> DataFrame:
     """Remove every run of ``run`` sentences, and every long passage, that occurred before.
 
-    ``docs`` has ``doc_id`` (unique, not null) and ``text``.  The first of equal runs is the one in
+    ``docs`` has ``doc_id`` and ``text``; ids may repeat or be null, and null ones come last.  The first of equal runs is the one in
     the smallest ``doc_id``, and the earliest there; it stays.  White space between words counts in
     sentences, white space between sentences does not.  No ``PASSAGE`` words in a row stay twice,
     wherever they begin, and white space does not count in them; at least ``WINDOW`` words of a
@@ -152,9 +152,9 @@ def without_repeated_sentences(docs: DataFrame, run: int = 3) -> DataFrame:
     ``doc_id``, ``text`` without the repeated words and the white space after them, ``n_sentences``
     and ``n_removed``, the number of sentences that lost words.  A null stays as it is.
     """
-    docs = docs.select("doc_id", "text")
-    found = docs.where("text is not null").mapInArrow(_find(run), "run bigint, doc_id bigint, place bigint, again boolean")
-    met = found.repartition(F.when(F.col("again"), F.xxhash64("doc_id", "place")).otherwise(F.col("run")))
-    places = written(met.mapInArrow(_settle, "doc_id bigint, place bigint"), "sentences")
-    places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return docs.join(places, "doc_id", "left").mapInArrow(_remove(run), "doc_id bigint, text string, n_sentences bigint, n_removed bigint")
+    docs = numbered(docs.select("doc_id", "text"))
+    found = docs.where("text is not null").select("row_id", "text").mapInArrow(_find(run), "run bigint, row_id bigint, place bigint, again boolean")
+    met = found.repartition(F.when(F.col("again"), F.xxhash64("row_id", "place")).otherwise(F.col("run")))
+    places = written(met.mapInArrow(_settle, "row_id bigint, place bigint"), "sentences")
+    places = places.groupBy("row_id").agg(F.collect_list("place").alias("places"))
+    return docs.join(places, "row_id", "left").mapInArrow(_remove(run), "doc_id bigint, text string, n_sentences bigint, n_removed bigint")

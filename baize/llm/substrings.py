@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baize.llm.groups import as_lists, group_pairs, smallest_by, starts_of
-from baize.llm.scratch import written
+from baize.llm.scratch import numbered, written
 from baize.llm.words import hash_windows, least_of, text_bytes
 
 # Strings of one text whose anchors are found at once.
@@ -303,11 +303,13 @@ def _remove(characters: bool):
 def without_repeats(docs: DataFrame, threshold: int = 50, characters: bool = False) -> DataFrame:
     """Remove from every document the text that an earlier document has (see ``repeated_spans``).
 
+    Rows of one ``doc_id`` are documents of their own, and those without one come last.
     Returns ``doc_id``, ``text`` as given, ``kept`` and ``n_spans``, the number of separate cuts.
     ``kept`` is binary, since a cut may fall within a character; with ``characters``, such a
     character stays and ``kept`` is valid UTF-8.
     """
-    docs = docs.select("doc_id", "text")
-    return docs.join(repeated_spans(docs, threshold), "doc_id", "left").mapInArrow(
+    docs = numbered(docs.select("doc_id", "text"))
+    spans = repeated_spans(docs.select(F.col("row_id").alias("doc_id"), "text"), threshold).withColumnRenamed("doc_id", "row_id")
+    return docs.join(spans, "row_id", "left").mapInArrow(
         _remove(characters), "doc_id bigint, text string, kept binary, n_spans bigint"
     )

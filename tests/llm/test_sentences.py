@@ -69,5 +69,11 @@ def test_no_long_passage_stays_twice(spark):
     assert {w for text in texts for w in text} == {w for text, _, _ in got.values() for w in text.split()}  # one copy stays
 
 
+def test_null_and_repeated_ids(spark):
+    rows = [(None, "A. B. C."), (3, "A. B. C. D."), (3, "A. B. C. D."), (None, "E."), (None, None)]
+    got = without_repeated_sentences(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.text or "", r.n_removed) for r in got) == [(0, "", 0), (0, "", 3), (0, "E.", 0), (3, "", 4), (3, "A. B. C. D.", 0)]
+
+
 def test_empty_table(spark):
     assert without_repeated_sentences(spark.createDataFrame([], SCHEMA)).count() == 0
