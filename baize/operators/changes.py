@@ -10,7 +10,7 @@ final table is decided key by key:
 * a key's final values are those of its last effective insert or update, else its old values.
 
 The first is a scan in time order within each key, split so that no key's changes are gathered
-into one task (:func:`last_setter_before`); the second a grouped ``max`` of ordered structs,
+into one task (:func:`neighbours`); the second a grouped ``max`` of ordered structs,
 aggregated map-side.  The large table meets the change set only through a semi join (the rows
 of touched keys) and an anti join (the untouched rows, which pass through unchanged), which the
 optimizer broadcasts while the change set is small and sort-merges beyond that.
@@ -39,70 +39,96 @@ def sequence(
     changes: DataFrame,
     key: Sequence[str],
     key_from: Sequence[Column],
+    order: Sequence[str] = ("batch_time", "change_id"),
 ) -> DataFrame:
     """Evaluate each change of one table at its turn.
 
     ``changes`` holds one table's deduplicated changes; ``key_from`` builds the table's key
-    columns from a change row.  Returns one row per change: change_id, batch_time, op, image,
-    the key columns, ``before`` (key present at its turn), ``effective`` and ``setter``.
+    columns from a change row.  Returns one row per change: the ``order`` columns, op, image, the key
+    columns, ``before`` (key present at its turn), ``effective`` and ``setter``.
+
+    The rows of the table that the log touches enter the scan as the first event of their key.
     """
-    ch = changes.select(
-        "change_id",
-        "batch_time",
-        "op",
-        "image",
-        *[k.alias(name) for k, name in zip(key_from, key)],
-    )
+    ch = changes.select(*order, "op", "image", *[k.alias(name) for k, name in zip(key_from, key)])
     touched = ch.select(*key).distinct()
-    present = table.select(*key).join(touched, list(key), "left_semi").withColumn("__init", F.lit(True))
-    has_image = F.col("image").isNotNull()
-    op = F.col("op")
+    present = table.select(*key).join(touched, list(key), "left_semi")
+    op, has_image = F.col("op"), F.col("image").isNotNull()
     setter = F.when((op == "insert") & has_image, F.lit(True)).when(op == "delete", F.lit(False))
-    seq = last_setter_before(ch.withColumn("setter", setter), list(key)).join(present, list(key), "left")
-    seq = seq.withColumn(
-        "before", F.coalesce(F.col("__prev"), F.col("__init").isNotNull())
-    ).drop("__prev")
-    before = F.col("before")
+    events = ch.withColumn("setter", setter).withColumn("__start", F.lit(False)).unionByName(
+        present.withColumn("setter", F.lit(True)).withColumn("__start", F.lit(True)), allowMissingColumns=True
+    )
+    seq = neighbours(events, key, order, before={"__prev": "setter"}).where(~F.col("__start"))
+    before = F.coalesce("__prev", F.lit(False))
     effective = (
         ((op == "insert") & has_image & ~before)
         | ((op == "update") & has_image & before)
         | ((op == "delete") & before)
     )
-    return seq.withColumn("effective", effective).drop("__init")
+    return seq.withColumn("before", before).withColumn("effective", effective).drop("__prev", "__start")
 
 
-def last_setter_before(ch: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``__prev``: the last non-null ``setter`` before each row of its key, in time order.
+def neighbours(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    before: dict[str, str] | None = None,
+    after: dict[str, str] | None = None,
+) -> DataFrame:
+    """Add what stands next to each row in its key's order (nulls come first).
+
+    ``before`` maps a new column to the column whose last non-null value before the row it takes,
+    ``after`` to the one whose next non-null value after the row it takes.
 
-    A key may own a large share of the log, so its changes are not gathered into one task.
-    The changes are range-partitioned on (key, batch_time, change_id) and checkpointed (so the
-    bounds stay fixed); a window runs per (partition, key) chunk, and each chunk takes over the
-    last setter of the key's earlier chunks through a second window over one summary row per
-    chunk, whose count per key is bounded by the partition count.
+    A key may own a large share of the rows, so they are not gathered into one task.  They are
+    range-partitioned on (key, order) and checkpointed (so the bounds stay fixed); windows run per
+    (partition, key) chunk, and each chunk takes over the value next to it from the key's other
+    chunks through a second window over one summary row per chunk, whose count per key is bounded by
+    the partition count.
     """
-    order = [*key, "batch_time", "change_id"]
+    key, order = list(key), list(order)
     ranged = materialize(
-        ch.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
-        .withColumn("__part", F.spark_partition_id())
-    )
-    local = Window.partitionBy("__part", *key).orderBy("batch_time", "change_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = ranged.withColumn("__local", F.last("setter", ignorenulls=True).over(local))
-    chunks = ranged.groupBy("__part", *key).agg(
-        F.max(F.when(F.col("setter").isNotNull(), F.struct("batch_time", "change_id", "setter")))
-        .getField("setter")
-        .alias("__chunk_last")
-    )
-    earlier = Window.partitionBy(*key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.withColumn("__carry", F.last("__chunk_last", ignorenulls=True).over(earlier)).select(
-        "__part", *key, "__carry"
-    )
-    joined = join_keys_null_safe(within, carried.withColumnRenamed("__part", "__cpart"),
-                                 [*key], "inner", extra=[("__part", "__cpart")])
-    return joined.withColumn("__prev", F.coalesce("__local", "__carry")).drop(
-        "__part", "__cpart", "__local", "__carry"
+        rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in key + order]).withColumn("__part", F.spark_partition_id())
     )
+    place = F.struct(*order)
+    within, chunks, carried = {}, {}, {}
+    for names, last in ((before or {}, True), (after or {}, False)):
+        ways = [F.col(c).asc_nulls_first() if last else F.col(c).desc_nulls_last() for c in order]
+        inside = Window.partitionBy("__part", *key).orderBy(*ways).rowsBetween(Window.unboundedPreceding, -1)
+        part = F.col("__part").asc() if last else F.col("__part").desc()
+        outside = Window.partitionBy(*key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+        pick = F.max_by if last else F.min_by
+        for name, source in names.items():
+            within[name] = F.last(source, ignorenulls=True).over(inside)
+            chunks[f"__of_{name}"] = pick(F.col(source), F.when(F.col(source).isNotNull(), place))
+            carried[f"__by_{name}"] = F.last(f"__of_{name}", ignorenulls=True).over(outside)
+    summary = ranged.groupBy("__part", *key).agg(*[c.alias(n) for n, c in chunks.items()]).withColumns(carried)
+    summary = summary.select(F.col("__part").alias("__cpart"), *key, *carried)
+    joined = join_keys_null_safe(ranged.withColumns(within), summary, key, "inner", extra=[("__part", "__cpart")])
+    return joined.withColumns({n: F.coalesce(n, f"__by_{n}") for n in within}).drop("__part", "__cpart", *carried)
+
+
+def row_states(
+    table: DataFrame, seq: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str], step: str
+) -> DataFrame:
+    """What each key that the log names looked like after every step that names it.
+
+    ``seq`` comes from :func:`sequence`; ``step`` is one of its columns that never falls along
+    ``order``, such as a batch's time or number.  Returns the key, ``step``, ``until`` (the next step
+    that names the key, null for the last), ``present`` and the values, which are null where the key
+    is absent.  The state that the table starts with has a null ``step``.
+    """
+    def state(present: Column, row: str) -> Column:
+        return F.struct(present.alias("present"), *[F.when(present, F.col(f"{row}{v}")).alias(v) for v in values])
+
+    last = [c for c in order if c != step]
+    changed = seq.select(*key, *order, F.when(F.col("effective"), state(F.col("op") != "delete", "image.")).alias("state"))
+    start = table.join(seq.select(*key).distinct(), list(key), "left_semi").select(*key, state(F.lit(True), "").alias("state"))
+    rows = neighbours(changed.unionByName(start, allowMissingColumns=True), key, order, before={"was": "state"})
+    rows = rows.withColumn("state", F.coalesce("state", "was"))
+    # Nulls sort first in a struct, and every group has its own step.
+    steps = rows.groupBy(*key, step).agg(F.max_by("state", F.struct(*last)).alias("state"))
+    steps = neighbours(steps, key, [step], after={"until": step})
+    return steps.select(*key, step, "until", F.coalesce("state.present", F.lit(False)).alias("present"), *[f"state.{v}" for v in values])
 
 
 def problems(seq: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from baize.session import materialize
 
+# Rows that one task sorts and numbers alone when their count is known.
+ONE_RANGE = 1_000_000
+
 _PART = "__part"
 _POS = "__pos"
 _BASE = "__base"
@@ -32,15 +35,19 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
 
 
 def row_keys(
-    df: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0
+    df: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0, count: int | None = None
 ) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, … over ``df``'s rows in ``order_by`` order.
 
     String order columns sort ascending with nulls first; pass Column expressions for other
-    orders.  ``start`` continues an existing key sequence (a stored high-water mark).
+    orders.  ``start`` continues an existing key sequence (a stored high-water mark).  A caller that
+    knows the ``count`` of rows saves the ranges and the checkpoint when a single one holds them all.
     """
     spark = df.sparkSession
     order = _order_columns(order_by)
+    if count is not None and count <= ONE_RANGE:
+        single = df.coalesce(1).sortWithinPartitions(*order)
+        return single.withColumn(name, F.monotonically_increasing_id() + F.lit(start + 1).cast("bigint"))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(
         ranged.withColumn(_PART, F.spark_partition_id()).withColumn(

@@ -22,9 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baize.functions.text import values_differ
+from baize.functions.text import join_keys_null_safe, values_differ
 from baize.operators.keys import row_keys
 
+# What a merge does to a row: "insert", "update" or "delete".
+ACTION = "action"
+
 
 @dataclass
 class MergeResult:
@@ -102,3 +105,28 @@ def insert_only(target: DataFrame, source: DataFrame, on: Sequence[str], columns
     nxt = source.select(*columns).unionByName(stay)
     empty = target.where(F.lit(False)).select(*columns)
     return MergeResult(nxt, fresh, empty, target.select(*columns))
+
+
+def row_actions(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str], update: bool = False) -> DataFrame:
+    """What turns the rows ``old`` into the rows ``new``, matched on ``key``: ``action``, the key, values.
+
+    An inserted or updated row has its new values, a deleted one its old values.  Matched rows are
+    left out unless ``update`` is set and one of the new values differs.  ``old`` may have more columns,
+    such as a surrogate key; they come along and are null for inserted rows.  Keys must be unique.
+    """
+    more = [c for c in old.columns if c not in key and c not in values]
+    before = old.select(*key, F.struct(*values, *more).alias("__old"), F.lit(None).alias("__new"))
+    after = new.select(*key, F.lit(None).alias("__old"), F.struct(*values).alias("__new"))
+    rows = before.unionByName(after).groupBy(*key).agg(*[F.any_value(c, F.lit(True)).alias(c) for c in ("__old", "__new")])
+    action = F.when(F.col("__old").isNull(), "insert").when(F.col("__new").isNull(), "delete")
+    if update:
+        action = action.when(values_differ(*[[F.col(f"{side}.{v}") for v in values] for side in ("__old", "__new")]), "update")
+    now = [F.when(F.col("__new").isNull(), F.col(f"__old.{v}")).otherwise(F.col(f"__new.{v}")).alias(v) for v in values]
+    return rows.withColumn(ACTION, action).where(F.col(ACTION).isNotNull()).select(ACTION, *key, *now, *[F.col(f"__old.{c}").alias(c) for c in more])
+
+
+def apply_actions(table: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table after :func:`row_actions`; untouched rows pass through without a shuffle while the
+    changed rows are few enough to broadcast."""
+    kept = join_keys_null_safe(table, actions.select(*key), list(key), "left_anti")
+    return kept.unionByName(actions.where(F.col(ACTION) != "delete").select(*table.columns))

@@ -8,13 +8,14 @@ ordered by (batch_time, change_id), so arrival order never matters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baize.functions.text import join_keys_null_safe, null_safe_equal, values_differ
-from baize.operators.changes import apply_sequence, dedupe, problems, sequence
+from baize.operators.changes import apply_sequence, dedupe, problems, row_states, sequence
 from baize.session import in_parallel
 from baize.sources.schemas import OLTP, OLTP_ORDER
 
@@ -52,9 +53,26 @@ def changes_for(changes: DataFrame, table: str) -> DataFrame:
     return dedupe(changes.where(F.col("table_name") == table))
 
 
-def sequenced(table: str, current: DataFrame, changes: DataFrame) -> DataFrame:
+def touched_keys(changes: DataFrame, table: str) -> DataFrame:
+    """The keys of one table that the changes name, each once."""
     t = TARGETS[table]
-    return sequence(current, changes_for(changes, table), list(t.key), t.key_columns())
+    named = changes.where(F.col("table_name") == table)
+    return named.select(*[F.col(c).alias(k) for c, k in zip(t.key_from, t.key)]).distinct()
+
+
+def sequenced(
+    table: str, current: DataFrame, changes: DataFrame, order: Sequence[str] = ("batch_time", "change_id")
+) -> DataFrame:
+    t = TARGETS[table]
+    return sequence(current, changes_for(changes, table), list(t.key), t.key_columns(), order)
+
+
+def states(
+    table: str, current: DataFrame, changes: DataFrame, order: Sequence[str] = ("batch_time", "change_id"), step: str = "batch_time"
+) -> DataFrame:
+    """What the rows named by the log looked like after each step (see :func:`baize.operators.changes.row_states`)."""
+    seq = sequenced(table, current, changes, order)
+    return row_states(current, seq, TARGETS[table].key, OLTP[table].values, order, step)
 
 
 def apply_table(
@@ -106,10 +124,7 @@ def change_summary(
 ) -> DataFrame:
     """Per table: rows after, and distinct changes inserted, updated, deleted and rejected."""
     evaluated = outcomes(oltp, changes, seqs)
-    rejected = problems(evaluated.withColumn("table", F.col("table_name"))).where(
-        F.col("problem") != "unknown_op"
-    )
-    rejected_ids = rejected.select("change_id").distinct().withColumn("__rej", F.lit(True))
+    rejected_ids = problems(evaluated).select("change_id").distinct().withColumn("__rej", F.lit(True))
     flagged = evaluated.join(rejected_ids, "change_id", "left")
     eff = F.col("effective")
     counts = flagged.groupBy("table_name").agg(
@@ -205,10 +220,7 @@ def classify(
     for name in OLTP_ORDER:
         spec = OLTP[name]
         key = list(spec.key)
-        t = TARGETS[name]
-        touched = changes_for(changes, name).select(
-            *[F.col(c).alias(k) for c, k in zip(t.key_from, key)]
-        ).distinct()
+        touched = touched_keys(changes, name)
         b = join_keys_null_safe(before[name], touched, key, "left_semi")
         a = join_keys_null_safe(after[name], touched, key, "left_semi")
         vals = spec.values

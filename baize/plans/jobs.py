@@ -6,6 +6,8 @@
 * :func:`full_load_warehouse` operational tables → new warehouse with high-water marks
 * :func:`sync_warehouse`      warehouse + changed operational tables → next warehouse, published
   only when no delete is blocked
+* :func:`sync_touched_rows`   the same, given which operational rows changed: only rows that these
+  can affect are compared and written
 
 Outputs are never written over: every run writes a new snapshot and publishes it with a commit
 record (:mod:`baize.sources.store`), so a failed or stopped run leaves the previous tables current.
@@ -21,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from baize.plans import changelog, load, normalize, sync
-from baize.session import in_parallel
+from baize.plans import changelog, incremental, load, normalize, sync
+from baize.session import OnDemand, in_parallel
 from baize.sources import extract as ex
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_ORDER, QUARANTINE, STAGING, WAREHOUSE, WAREHOUSE_ORDER
 from baize.sources.store import SnapshotStore
@@ -176,7 +178,7 @@ class SourceRejected(ValueError):
 class SyncOutcome:
     report: DataFrame
     published: bool
-    blocked: DataFrame | None = None
+    changes: DataFrame | None = None
 
 
 def sync_warehouse(
@@ -219,11 +221,64 @@ def sync_warehouse(
         store.discard(snap)
         return SyncOutcome(report, False)
     next_hw = {r["table_name"]: int(r["high_water"]) for r in hw_rows}
-    carried = {n: store.path_of(n, record) for n in carry}
+    carried = {n: store.files_of(n, record) for n in carry}
     store.publish(snap, {"kind": "warehouse", "high_water": next_hw, **(meta or {})}, carried)
     return SyncOutcome(report, True)
 
 
+TOUCHED_REPORT = T.StructType(
+    [T.StructField(n, T.StringType() if n == "table_name" else T.LongType())
+     for n in ["table_name", "updated", "inserted", "deleted", "blocked"]]
+)
+
+
+def sync_touched_rows(
+    spark: SparkSession,
+    warehouse_root: str,
+    oltp: dict[str, DataFrame],
+    touched: dict[str, incremental.Touched],
+    meta: dict | None = None,
+) -> SyncOutcome:
+    """Merge the operational rows that changed since the last published sync into the warehouse.
+
+    Gives the same warehouse as :func:`sync_warehouse`, but compares and writes only the rows that
+    ``touched`` can affect (see :mod:`baize.plans.incremental`); ``oltp`` holds the whole tables as
+    they are now.  Restricted deletes and the references of inserted rows are checked before
+    publishing.  When a sync is blocked, pass its touched rows again together with the next ones.
+
+    ``changes`` of the outcome lists every affected warehouse row, also when nothing was published.
+    """
+    store = SnapshotStore(spark, warehouse_root)
+    record = store.current()
+    if record is None:
+        raise FileNotFoundError(f"no warehouse published under {warehouse_root}")
+    target = OnDemand(lambda n: store.read(n, WAREHOUSE[n].schema, record))
+    snap = store.begin()
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{snap.path}/affected/{name}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    merge = incremental.merge_touched(target, dict(record["meta"]["high_water"]), oltp, touched, keep)
+
+    def check() -> list:
+        found = [c for c in (incremental.blocked_rows(merge), incremental.undated_rows(merge)) if c is not None]
+        return _union(found).groupBy("table_name", "missing").agg(F.count_distinct("key").alias("n")).collect() if found else []
+
+    changed = sorted({n for n, _ in merge.counts})
+    done = in_parallel({"": check} | {
+        n: (lambda n=n: store.change(snap, n, merge.actions[n], WAREHOUSE[n].schema, WAREHOUSE[n].key, record)) for n in changed
+    })
+    problems = done.pop("")
+    blocked = {r["table_name"]: r["n"] for r in problems if r["missing"] is None}
+    rows = [(n, *[merge.counts[n, a] for a in ("update", "insert", "delete")], blocked.get(n, 0)) for n in WAREHOUSE_ORDER]
+    if not problems:
+        files = {n: store.files_of(n, record) for n in WAREHOUSE_ORDER} | done
+        store.publish(snap, {"kind": "warehouse", "high_water": merge.next_high_water(), **(meta or {})}, files)
+    return SyncOutcome(spark.createDataFrame(rows, TOUCHED_REPORT), not problems, incremental.changed_rows(merge))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

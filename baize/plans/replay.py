@@ -1,16 +1,17 @@
 """Catch a warehouse up batch by batch, resumably.
 
-For each logged batch in (batch_time, batch_id) order: apply its changes to the current
-operational state, then sync the warehouse to that state; publish the warehouse when no delete
-is blocked, otherwise keep the previous one and go on.  Facts freeze at the batch that first
-inserts them, so the result differs from one sync at the end.
-
-Two snapshot stores carry the progress: ``state/`` (the operational tables after each batch)
-and ``warehouse/`` (the last published warehouse).  Each commit records the batch it reflects.
-A batch's state is written first but published only after its sync was attempted, so a run
-stopped anywhere resumes with the first batch not fully processed and reaches the same final
-warehouse.  Commits name the batches applied, so a batch that turns up late is applied when a
-later run finds it.
+For each logged batch in (batch_time, batch_id) order: apply its changes to the operational state,
+then sync the warehouse to that state; publish it when no delete is blocked, otherwise keep the
+previous warehouse and take the batch's changes into the next sync.  Facts freeze at the batch that
+first inserts them, so the result differs from one sync at the end.
+
+The operational state is never written batch by batch.  The log is evaluated once into a small table
+of what each row that it names looked like after each batch.  A batch finds its rows there by a
+filter, and the sync compares only what they affect.
+
+Each warehouse commit names the batches it reflects.  A run that stops resumes after the last batch
+synced.  A batch that turns up late is synced by the next run, which evaluates it at its own place
+in time, so later changes to the same rows still win.
 """
 
 from __future__ import annotations
@@ -19,65 +20,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baize.plans import changelog, jobs, load
+from baize.plans.incremental import Touched
+from baize.session import OnDemand, in_parallel, scratch_location
 from baize.sources.schemas import OLTP, OLTP_ORDER
 from baize.sources.store import SnapshotStore
 
+ORDER = ("n", "change_id")
+
+
+class BatchStates:
+    """The operational tables as they stood after each batch of a log, batches being numbered in order."""
+
+    def __init__(self, spark: SparkSession, oltp: dict[str, DataFrame], changes: DataFrame):
+        self.oltp = oltp
+        named = changes.select("batch_time", "batch_id", "table_name").distinct()
+        found = named.orderBy("batch_time", "batch_id").collect()
+        # Every batch becomes a sync of its own, so they are few.
+        self.batches = list(dict.fromkeys(r["batch_id"] for r in found))
+        self.tables = {b: {r["table_name"] for r in found if r["batch_id"] == b} for b in self.batches}
+        numbers = spark.createDataFrame(list(enumerate(self.batches)), "n int, batch_id bigint")
+        numbered = changes.join(numbers, "batch_id")
+        where = scratch_location(spark, "batch-states")
+
+        def write(name: str) -> DataFrame:
+            changelog.states(name, oltp[name], numbered, ORDER, "n").write.parquet(f"{where}/{name}")
+            return spark.read.parquet(f"{where}/{name}")
+
+        logged = {r["table_name"] for r in found}
+        self.states = in_parallel({n: (lambda n=n: write(n)) for n in OLTP_ORDER if n in logged})
+
+    def after(self, n: int) -> dict[str, DataFrame]:
+        """All tables after batch number ``n``, without their change stamps."""
+
+        def table(name: str) -> DataFrame:
+            key = list(OLTP[name].key)
+            start = self.oltp[name].select(*key, *OLTP[name].values)
+            if name not in self.states:
+                return start
+            now = self.states[name].where((F.coalesce("n", F.lit(-1)) <= n) & (F.col("until").isNull() | (F.col("until") > n)))
+            named = self.states[name].where("until is null").select(*key)
+            return start.join(named, key, "left_anti").unionByName(now.where("present").select(*start.columns))
+
+        return OnDemand(table)
 
-def batch_order(changes: DataFrame) -> list[tuple]:
-    """The distinct (batch_time, batch_id) pairs of the log, in processing order (small)."""
-    return [
-        (r["batch_time"], r["batch_id"])
-        for r in changes.select("batch_time", "batch_id").distinct().orderBy("batch_time", "batch_id").collect()
-    ]
+    def touched(self, first: int, last: int) -> dict[str, Touched]:
+        """The rows that batches number ``first`` to ``last`` name, as they stood after the last."""
+        names = set().union(*(self.tables[b] for b in self.batches[first : last + 1]))
+        out = {}
+        for name, states in self.states.items():
+            if name in names:
+                now = states.where(F.col("n").between(first, last) & (F.col("until").isNull() | (F.col("until") > last)))
+                out[name] = Touched(now.select(*OLTP[name].key), now.where("present").select(*OLTP[name].key, *OLTP[name].values))
+        return out
 
 
 def replay_change_batches(
     spark: SparkSession, oltp: dict[str, DataFrame], changes: DataFrame, out_root: str
 ) -> DataFrame:
-    """Run (or resume) the batch-by-batch catch-up under ``out_root``; report the final warehouse.
-
-    Only the operational tables a batch touches are recomputed and rewritten; the others are
-    carried over.  The state commit records which tables changed since the warehouse was last
-    published, so the sync recomputes only the warehouse tables they feed.
-    """
-    state_store = SnapshotStore(spark, f"{out_root}/state")
-    wh_root = f"{out_root}/warehouse"
-    wh_store = SnapshotStore(spark, wh_root)
-    if wh_store.current() is None:
-        jobs.full_load_warehouse(spark, oltp, wh_root)
-    record = state_store.current()
-    done = list(record["meta"]["batches"]) if record else []
-    pending = set(record["meta"].get("pending", [])) if record else set()
-    current = (
-        {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER} if record else dict(oltp)
-    )
-    batches = batch_order(changes)
-    for _, batch_id in batches:
-        if batch_id in done:
+    """Run (or resume) the batch-by-batch catch-up under ``out_root``; report the final warehouse."""
+    root = f"{out_root}/warehouse"
+    store = SnapshotStore(spark, root)
+    if store.current() is None:
+        jobs.full_load_warehouse(spark, oltp, root)
+    states = BatchStates(spark, oltp, changes)
+    done = set(store.current()["meta"].get("batches", []))
+    reached, first = max((n for n, b in enumerate(states.batches) if b in done), default=-1), None
+    for n, batch in enumerate(states.batches):
+        if batch in done:
             continue
-        done.append(batch_id)
-        batch = changes.where(F.col("batch_id") == batch_id)
-        touched = {r["table_name"] for r in batch.select("table_name").distinct().collect()} & set(OLTP_ORDER)
-        snap = state_store.begin()
-        written, carried = {}, {}
-        for n in OLTP_ORDER:
-            if n in touched or record is None:
-                nxt = changelog.apply_table(n, current[n], batch) if n in touched else current[n]
-                written[n] = state_store.write(snap, n, nxt, OLTP[n].schema)
-            else:
-                written[n] = current[n]
-                carried[n] = state_store.path_of(n, record)
-        # Operational tables changed since the warehouse was last published.
-        changed = pending | touched
-        if wh_store.current()["meta"].get("batch_id") != batch_id:
-            outcome = jobs.sync_warehouse(spark, wh_root, written, meta={"batch_id": batch_id}, changed=changed)
-            pending = set() if outcome.published else changed
-        else:
-            pending = set()
-        record = state_store.publish(
-            snap, {"batches": done, "pending": sorted(pending)}, carried
+        # The next sync also takes in what an earlier one was blocked on.  After a batch that turned
+        # up late, it goes over the batches behind it once more, whose outcome it may have changed.
+        first, reached = n if first is None else first, max(reached, n)
+        applied = [b for i, b in enumerate(states.batches) if i <= n or b in done]
+        outcome = jobs.sync_touched_rows(
+            spark, root, states.after(reached), states.touched(first, reached), meta={"batches": applied}
         )
-        current = {n: state_store.read(n, OLTP[n].schema, record) for n in OLTP_ORDER}
-    tables, high_water = jobs.read_warehouse(spark, wh_root)
+        if outcome.published:
+            done, first = set(applied), None
+    tables, high_water = jobs.read_warehouse(spark, root)
     rows = load.summary(tables, high_water).collect()
     return spark.createDataFrame([tuple(r) for r in rows], jobs.LOAD_REPORT)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baize.plans import changelog, jobs, load, normalize, sync
+from baize.plans import changelog, incremental, jobs, load, normalize, sync
 from baize.session import in_parallel, materialize, scratch_location
 from baize.sources import extract as ex
 from baize.sources.schemas import OLTP, WAREHOUSE, WAREHOUSE_ORDER
@@ -344,6 +344,16 @@ def sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return jobs.sync_warehouse(spark, wh, jobs.read_published_operational(spark, source)).report
 
 
+def incremental_sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every warehouse row that the change log inserts, updates or deletes, found from its keys."""
+    wh, source = scratch_location(spark, "warehouse"), scratch_location(spark, "applied")
+    changes = changes_of(spark, root)
+    jobs.full_load_warehouse(spark, operational_of(spark, root), wh)
+    jobs.apply_change_log(spark, operational_of(spark, root), changes, source)
+    after = jobs.read_published_operational(spark, source)
+    return jobs.sync_touched_rows(spark, wh, after, incremental.touched_by(changes, after)).changes
+
+
 # -- replay and streams ------------------------------------------------------------------------
 def replay_change_batches(spark: SparkSession, root: str) -> DataFrame:
     from baize.plans.replay import replay_change_batches as run

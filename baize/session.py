@@ -54,6 +54,18 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{base}/baize-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class OnDemand(dict):
+    """Tables by name, each set up when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], DataFrame]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.make(name)
+        return self[name]
+
+
 def in_parallel(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions concurrently from the driver; results keep the keys' order."""
     if len(tasks) <= 1:

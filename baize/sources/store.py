@@ -5,10 +5,11 @@ destroys it.  So every run writes its tables into a fresh snapshot folder and th
 the snapshot by creating the next numbered commit record::
 
     root/snapshots/<seq>-<run>/<table>/      Parquet, declared schema
-    root/_commits/<seq>.json                 {"snapshot": ..., "meta": {...}, "tables": {...}}
+    root/_commits/<seq>.json                 {"snapshot": ..., "meta": {...}, "files": {...}}
 
-A commit may carry unchanged tables over from an earlier snapshot by naming their folders in
-``tables`` instead of rewriting them.
+A commit names the files of every table that its own snapshot does not hold whole: those of a table
+that did not change, the folders of a table that only grows, or a table's files together with the
+rows that changed since they were written.  What a run writes then follows what it changes.
 
 Readers take the highest-numbered commit.  A commit record is written under a name that readers
 ignore and then renamed, never over another one.  So a run that stops at any point leaves the
@@ -21,12 +22,21 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from baize.functions.text import join_keys_null_safe
+from baize.operators.merge import ACTION, apply_actions
 from baize.sources.schemas import conform
 
+# A table is written whole again once its changed rows take up this many bytes and this share of it.
+REWRITE_BYTES = 64 << 20
+REWRITE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -87,15 +97,37 @@ class SnapshotStore:
         conform(df, schema).write.mode("errorifexists").parquet(snap.table(name))
         return self.spark.read.schema(schema).parquet(snap.table(name))
 
-    def publish(self, snap: Snapshot, meta: dict | None = None, carried: dict[str, str] | None = None) -> dict:
+    def append(self, snap: Snapshot, name: str, df: DataFrame, schema, record: dict | None) -> dict:
+        """Write rows to add to a table that only grows; returns its files for :meth:`publish`."""
+        conform(df, schema).write.mode("errorifexists").parquet(snap.table(name))
+        earlier = self.files_of(name, record)["table"] if record else []
+        return {"table": [*earlier, self._relative(snap.table(name))]}
+
+    def change(self, snap: Snapshot, name: str, actions: DataFrame, schema, key: Sequence[str], record: dict) -> dict:
+        """Change rows of the table that ``record`` publishes; returns its files for :meth:`publish`.
+
+        ``actions`` has the changed rows (see :func:`baize.operators.merge.apply_actions`).  They are
+        written together with those of earlier commits, so that a reader meets one set of them; the
+        table itself is left as it is until the changed rows have grown to a share of it.
+        """
+        files = self.files_of(name, record)
+        if "changes" in files:
+            if self._bytes(files["changes"]) > max(REWRITE_BYTES, REWRITE_SHARE * sum(map(self._bytes, files["table"]))):
+                self.write(snap, name, apply_actions(self.read(name, schema, record), actions, key), schema)
+                return {"table": [self._relative(snap.table(name))]}
+            earlier = self._actions(files["changes"], schema)
+            actions = actions.unionByName(join_keys_null_safe(earlier, actions.select(*key), list(key), "left_anti"))
+        where = f"{snap.path}/changes/{name}"
+        actions.write.parquet(where)
+        return {"table": files["table"], "changes": self._relative(where), "key": list(key)}
+
+    def publish(self, snap: Snapshot, meta: dict | None = None, files: dict[str, dict] | None = None) -> dict:
         """Make ``snap`` current.  Fails if another writer published the same sequence number.
 
-        ``carried`` maps tables that did not change to the files of an earlier snapshot (as
-        :meth:`path_of` gives them), so they are published without being rewritten.
+        ``files`` names the files of the tables that the snapshot does not hold whole, as
+        :meth:`files_of`, :meth:`append` and :meth:`change` give them.
         """
-        record = {"snapshot": snap.path[len(self.root) + 1:], "meta": meta or {}}
-        if carried:
-            record["tables"] = {n: p[len(self.root) + 1:] for n, p in sorted(carried.items())}
+        record = {"snapshot": self._relative(snap.path), "meta": meta or {}, "files": files or {}}
         path = self._Path(f"{self.root}/_commits/{snap.seq:010d}.json")
         draft = self._Path(f"{self.root}/_commits/.{snap.seq:010d}-{uuid.uuid4().hex}")
         out = self._fs.create(draft, False)
@@ -123,15 +155,27 @@ class SnapshotStore:
             self._fs.delete(path, True)
 
     # -- reading ---------------------------------------------------------------------------
-    def path_of(self, name: str, record: dict | None = None) -> str:
+    def files_of(self, name: str, record: dict | None = None) -> dict:
+        """Where a published table lies: its folders and, if it has any, its changed rows."""
         record = record or self.current()
         if record is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        carried = record.get("tables", {})
-        if name in carried:
-            return f"{self.root}/{carried[name]}"
-        return f"{self.root}/{record['snapshot']}/{name}"
+        return record["files"].get(name) or {"table": [f"{record['snapshot']}/{name}"]}
 
     def read(self, name: str, schema, record: dict | None = None) -> DataFrame:
         """A table of the current (or given) published snapshot."""
-        return self.spark.read.schema(schema).parquet(self.path_of(name, record))
+        files = self.files_of(name, record)
+        table = self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in files["table"]])
+        if "changes" not in files:
+            return table
+        return apply_actions(table, self._actions(files["changes"], schema), files["key"])
+
+    def _actions(self, relative: str, schema: T.StructType) -> DataFrame:
+        changed = T.StructType([T.StructField(ACTION, T.StringType()), *schema.fields])
+        return self.spark.read.schema(changed).parquet(f"{self.root}/{relative}")
+
+    def _relative(self, path: str) -> str:
+        return path[len(self.root) + 1:]
+
+    def _bytes(self, relative: str) -> int:
+        return self._fs.getContentSummary(self._Path(f"{self.root}/{relative}")).getLength()

@@ -1,16 +1,17 @@
 """Keep the warehouse current from the streaming change log.
 
-Each micro-batch is applied to the operational snapshot (:mod:`baize.streaming.changes`) and
-the warehouse is then synced to the published state with the batch sync job.  The warehouse
-commit records the micro-batch it reflects, so a replayed micro-batch is not synced twice; a
-blocked sync keeps the previous warehouse and the next micro-batch tries again.
+Each micro-batch is applied to the operational snapshot (:mod:`baize.streaming.changes`); the rows it
+named are then merged into the warehouse.  The warehouse commit records the micro-batch it reflects,
+so a replayed micro-batch is not synced twice.  When a sync is blocked the previous warehouse stays,
+and the next sync takes in every change received since the one that was last published, also after a
+restart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baize.plans import jobs
+from baize.plans import incremental, jobs
 from baize.sources.store import SnapshotStore
 from baize.streaming.changes import ChangeApplier, run_change_stream
 
@@ -18,27 +19,19 @@ from baize.streaming.changes import ChangeApplier, run_change_stream
 class WarehouseFollower:
     """Syncs the warehouse under ``root`` after every applied micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, in_step: bool = False):
+    def __init__(self, spark: SparkSession, root: str, applier: ChangeApplier):
         self.spark = spark
         self.root = root
+        self.applier = applier
         self.reports: list[tuple[int, bool]] = []
-        # Operational tables changed since the warehouse was last published; None when unknown
-        # (after a restart), in which case the next sync recomputes every table.
-        self.pending: set[str] | None = set() if in_step else None
 
-    def __call__(self, tables: dict[str, DataFrame], batch_id: int, changed: set[str] | None) -> None:
-        record = SnapshotStore(self.spark, self.root).current()
-        if record["meta"].get("stream_batch", -1) >= batch_id:
+    def __call__(self, tables: dict[str, DataFrame], batch_id: int) -> None:
+        synced = SnapshotStore(self.spark, self.root).current()["meta"].get("stream_batch", -1)
+        if synced >= batch_id:
             return
-        pending = None if self.pending is None or changed is None else self.pending | changed
-        outcome = jobs.sync_warehouse(
-            self.spark, self.root, tables, meta={"stream_batch": batch_id}, changed=pending
-        )
+        touched = incremental.touched_by(self.applier.received_since(synced), tables)
+        outcome = jobs.sync_touched_rows(self.spark, self.root, tables, touched, meta={"stream_batch": batch_id})
         self.reports.append((batch_id, outcome.published))
-        if outcome.published:
-            self.pending = set()
-        else:
-            self.pending = pending
 
 
 def follow_changes(
@@ -47,9 +40,8 @@ def follow_changes(
 ):
     """Load a warehouse from ``start`` if none exists, then follow ``stream`` into it."""
     wh = f"{out_root}/warehouse"
-    fresh = SnapshotStore(spark, wh).current() is None
-    if fresh:
+    if SnapshotStore(spark, wh).current() is None:
         jobs.full_load_warehouse(spark, start, wh)
-    follower = WarehouseFollower(spark, wh, in_step=fresh)
-    applier = ChangeApplier(spark, start, f"{out_root}/state", after_publish=follower)
+    applier = ChangeApplier(spark, start, f"{out_root}/state")
+    applier.after_publish = follower = WarehouseFollower(spark, wh, applier)
     return run_change_stream(spark, stream, applier, checkpoint, available_now), follower

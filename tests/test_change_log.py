@@ -53,7 +53,7 @@ def test_unstamped_tables(spark, case):
 def test_apply_summary(spark, case):
     root, _, _, final, outcomes = case
     got = {r["table_name"]: tuple(r)[1:] for r in q.apply_change_log(spark, root).collect()}
-    rejecting = {"no_image", "insert_existing", "update_missing", "delete_missing"}
+    rejecting = {"unknown_op", "no_image", "insert_existing", "update_missing", "delete_missing"}
     for t in bf.TABLES:
         mine = [o for o in outcomes if o["change"]["table_name"] == t]
         eff = lambda op: len({o["change"]["change_id"] for o in mine if o["effective"] and o["change"]["op"] == op})
