@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baize.llm import benchmarks, jaccard, lm, merkle, packing, quality, sentences, substrings, tokens, toxicity
+from baize.llm import benchmarks, jaccard, lm, merkle, packing, quality, sentences, simhash, substrings, tokens, toxicity
 from baize.llm.scratch import written
 
 
@@ -101,3 +101,8 @@ def without_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain benchmark texts, with the texts and how much of them is there."""
     return benchmarks.find_benchmarks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
