@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baize.llm import benchmarks, jaccard, lm, merkle, packing, quality, sentences, simhash, substrings, tokens, toxicity
+from baize.llm import alignment, benchmarks, jaccard, lm, merkle, packing, quality, sentences, simhash, substrings, tokens, toxicity
 from baize.llm.scratch import written
 
 
@@ -106,3 +106,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most three bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, folder, "documents"), vocabulary(), pieces)
