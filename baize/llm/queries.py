@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baize.llm import alignment, benchmarks, jaccard, lm, merkle, packing, quality, sentences, simhash, substrings, tokens, toxicity
+from baize.llm import alignment, benchmarks, jaccard, lm, merkle, packing, phrases, quality, sentences, simhash, substrings, tokens, toxicity
 from baize.llm.scratch import written
 
 
@@ -112,3 +112,8 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary correspond in every document."""
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return alignment.align_tokenizers(_table(spark, folder, "documents"), vocabulary(), pieces)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
