@@ -1,6 +1,7 @@
 """Entry-point jobs: each reads its inputs, writes its outputs and publishes them atomically.
 
 * :func:`ingest_extract`      extract → staging + quarantine
+* :func:`settle_extract`      staging with conflicts → staging that normalisation accepts
 * :func:`normalize_extract`   staging → eight operational tables, validated, published together
 * :func:`apply_change_log`    operational snapshot + change log → next stamped snapshot
 * :func:`full_load_warehouse` operational tables → new warehouse with high-water marks
@@ -8,6 +9,7 @@
   only when no delete is blocked
 * :func:`sync_touched_rows`   the same, given which operational rows changed: only rows that these
   can affect are compared and written
+* :func:`repair_warehouse`    stale or blocked warehouse → one whose facts match the operational tables
 
 Outputs are never written over: every run writes a new snapshot and publishes it with a commit
 record (:mod:`baize.sources.store`), so a failed or stopped run leaves the previous tables current.
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from baize.plans import changelog, incremental, load, normalize, sync
+from baize.plans import changelog, incremental, load, normalize, repair, settle, sync
 from baize.session import OnDemand, in_parallel
 from baize.sources import extract as ex
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_ORDER, QUARANTINE, STAGING, WAREHOUSE, WAREHOUSE_ORDER
@@ -51,6 +53,18 @@ def ingest_extract(spark: SparkSession, extract: DataFrame, out_root: str) -> In
     )
 
 
+def settle_extract(spark: SparkSession, staging: DataFrame, out_root: str) -> settle.Settled:
+    """Settle conflicting and incomplete staging rows (see :mod:`baize.plans.settle`).
+
+    ``out_root`` must be a new location.  Writes ``staging``, which :func:`normalize_extract` accepts,
+    ``set_aside`` with the reason for each row left out, and ``corrections``.
+    """
+    settled = settle.settle(staging)
+    tables = {"staging": settled.staging, "set_aside": settled.set_aside, "corrections": settled.corrections}
+    in_parallel({n: (lambda n=n: tables[n].write.mode("errorifexists").parquet(f"{out_root}/{n}")) for n in tables})
+    return settle.Settled(**{n: spark.read.schema(df.schema).parquet(f"{out_root}/{n}") for n, df in tables.items()})
+
+
 NORMALIZE_REPORT = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -226,6 +240,38 @@ def sync_warehouse(
     return SyncOutcome(report, True)
 
 
+REPAIR_REPORT = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    *[T.StructField(n, T.LongType()) for n in ("kept", "updated", "inserted", "deleted")],
+    T.StructField("amount_sum", T.DecimalType(22, 2)),
+])
+
+
+def repair_warehouse(spark: SparkSession, warehouse_root: str, oltp: dict[str, DataFrame]) -> DataFrame:
+    """Correct the facts of the warehouse from the operational tables (see :mod:`baize.plans.repair`).
+
+    Publishes all tables with their high-water marks.  The old and new values of every corrected fact
+    are written to ``corrections/<table>`` in the same snapshot.
+    """
+    store = SnapshotStore(spark, warehouse_root)
+    target, high_water = read_warehouse(spark, warehouse_root)
+    tables = repair.next_tables(target, high_water, oltp)
+    snap = store.begin()
+    written = in_parallel({n: (lambda n=n: store.write(snap, n, tables[n], WAREHOUSE[n].schema)) for n in WAREHOUSE_ORDER})
+    if not load.key_violations(written).isEmpty():
+        store.discard(snap)
+        raise LoadRejected("the repaired warehouse has key or reference violations")
+    facts = ("fact_session", "fact_payment")
+    in_parallel({
+        n: (lambda n=n: repair.corrections(n, target[n], written[n]).write.parquet(f"{snap.path}/corrections/{n}")) for n in facts
+    })
+    amounts = load.summary(written).select("table_name", "amount_sum")
+    report = sync.report(target, written, compared=WAREHOUSE_ORDER).join(amounts, "table_name").select(*REPAIR_REPORT.names).collect()
+    next_marks = {r["table_name"]: int(r["high_water"]) for r in sync.next_high_water(high_water, written).collect()}
+    store.publish(snap, {"kind": "warehouse", "high_water": next_marks})
+    return spark.createDataFrame([tuple(r) for r in report], REPAIR_REPORT)
+
+
 TOUCHED_REPORT = T.StructType(
     [T.StructField(n, T.StringType() if n == "table_name" else T.LongType())
      for n in ["table_name", "updated", "inserted", "deleted", "blocked"]]

@@ -9,7 +9,7 @@ are numbered past each table's stored high-water mark, not past the largest key
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -268,10 +268,13 @@ def next_high_water(high_water: dict[str, int], nxt: dict[str, DataFrame]) -> Da
 
 
 def report(
-    target: dict[str, DataFrame], nxt: dict[str, DataFrame], carried: set[str] = frozenset()
+    target: dict[str, DataFrame], nxt: dict[str, DataFrame], carried: set[str] = frozenset(),
+    compared: Collection[str] = tuple(DIMENSIONS),
 ) -> DataFrame:
     """Per table: kept, updated, inserted, deleted, blocked — a diff of the two snapshots.
 
+    Only tables in ``compared`` can have updated rows; the others are compared on their keys alone.
+
     Each table is compared once with a full outer join on its primary key (key columns plus the
     values, both sides already materialised), aggregated map-side to four counts.
     """
@@ -290,18 +293,16 @@ def report(
             )
             continue
         key = _surrogate_or_key(name)
-        # Only dimensions report updates; facts and the bridge are compared on their keys alone.
-        vals = [c for c in columns(name) if c not in key] if name in DIMENSIONS else []
+        vals = [c for c in columns(name) if c not in key] if name in compared else []
         t = target[name].select(*key, F.lit(True).alias("__t"), *[F.col(v).alias(f"t_{v}") for v in vals])
         n = nxt[name].select(*key, F.lit(True).alias("__n"), *[F.col(v).alias(f"n_{v}") for v in vals])
         j = t.join(n, key, "full_outer")
         both = F.col("__t").isNotNull() & F.col("__n").isNotNull()
         differs = values_differ([F.col(f"t_{v}") for v in vals], [F.col(f"n_{v}") for v in vals])
-        is_dim = name in DIMENSIONS
         parts.append(
             j.agg(
                 F.count(F.when(both, True)).alias("kept"),
-                F.count(F.when(both & differs & F.lit(is_dim), True)).alias("updated"),
+                F.count(F.when(both & differs, True)).alias("updated"),
                 F.count(F.when(F.col("__t").isNull(), True)).alias("inserted"),
                 F.count(F.when(F.col("__n").isNull(), True)).alias("deleted"),
             ).select(F.lit(name).alias("table_name"), "*")

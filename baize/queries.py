@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baize.plans import changelog, incremental, jobs, load, normalize, sync
+from baize.plans import changelog, history, incremental, jobs, load, normalize, reports, sync
 from baize.session import in_parallel, materialize, scratch_location
 from baize.sources import extract as ex
 from baize.sources.schemas import OLTP, WAREHOUSE, WAREHOUSE_ORDER
@@ -61,6 +61,11 @@ def extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_extract(spark, extract_of(spark, root), out).quarantine
 
 
+def settle_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The staging rows with one value per key, without those that cannot be normalised."""
+    return jobs.settle_extract(spark, staging_of(spark, root), scratch_location(spark, "settled")).staging
+
+
 # -- normalisation -----------------------------------------------------------------------------
 def norm_customers(spark: SparkSession, root: str) -> DataFrame:
     return normalize.customers(staging_of(spark, root))
@@ -354,6 +359,33 @@ def incremental_sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return jobs.sync_touched_rows(spark, wh, after, incremental.touched_by(changes, after)).changes
 
 
+def repair_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load a warehouse, apply the change log to its source, and correct the warehouse from that."""
+    wh, source = scratch_location(spark, "warehouse"), scratch_location(spark, "applied")
+    jobs.full_load_warehouse(spark, operational_of(spark, root), wh)
+    jobs.apply_change_log(spark, operational_of(spark, root), changes_of(spark, root), source)
+    return jobs.repair_warehouse(spark, wh, jobs.read_published_operational(spark, source))
+
+
+# -- history and reports -------------------------------------------------------------------------
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of customers, staff, tables and services, with its period of validity."""
+    return history.dimension_history(operational_of(spark, root), changes_of(spark, root))
+
+
+def table_occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.table_occupancy(operational_of(spark, root)["sessions"])
+
+
+def unpaid_sessions(spark: SparkSession, root: str) -> DataFrame:
+    oltp = operational_of(spark, root)
+    return reports.unpaid_sessions(oltp["sessions"], oltp["payments"])
+
+
+def warehouse_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_by_month(load.full_load(operational_of(spark, root), sync.with_upstream(["fact_payment"])))
+
+
 # -- replay and streams ------------------------------------------------------------------------
 def replay_change_batches(spark: SparkSession, root: str) -> DataFrame:
     from baize.plans.replay import replay_change_batches as run
