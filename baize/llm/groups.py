@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 
 def starts_of(*columns: np.ndarray) -> np.ndarray:
@@ -34,9 +33,3 @@ def smallest_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     out = np.empty_like(values)
     out[order] = values[order][np.flatnonzero(first)[np.cumsum(first) - 1]]
     return out
-
-
-def as_lists(keys: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The distinct keys, each with the list of its values; keys come sorted."""
-    start = np.flatnonzero(starts_of(keys)) if len(keys) else np.zeros(0, np.int64)
-    return pa.array(keys[start]), pa.ListArray.from_arrays(pa.array(np.append(start, len(keys)).astype(np.int32)), pa.array(values))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baize.llm.groups import as_lists, group_pairs, smallest_by, starts_of
+from baize.llm.groups import group_pairs, smallest_by, starts_of
 from baize.llm.scratch import numbered, written
 from baize.llm.words import hash_windows, least_of, text_bytes
 
@@ -211,25 +211,16 @@ def _settle(threshold: int):
         partly = np.flatnonzero((place >= 0) & (upto[place] < upto[place + 1])) if len(kinds) else []
         for row, where in zip(lead[partly], place[partly], strict=True):
             at = offset[repeated[upto[where] : upto[where + 1]]] + start[row]
-            spans.append((np.full(len(at), doc[row]), at, at + threshold))
+            cut = merged(np.stack([at, at + threshold], axis=1))
+            spans.append((np.full(len(cut), doc[row]), cut[:, 0], cut[:, 1]))
 
-        doc, start, end = (np.concatenate(c) for c in zip(*spans, strict=True))
-        order = np.lexsort((start, doc))
-        doc, both = doc[order], np.stack([start[order], end[order]], axis=1)
-        if len(doc):
-            of, both = _merged_by(doc, both)
-            yield from pa.Table.from_arrays(as_lists(np.repeat(of, 2), both.reshape(-1)), ["doc_id", "spans"]).to_batches(1 << 14)
+        # A row for each stretch's span, so that their number does not depend on how tasks are cut.
+        columns = [np.concatenate(c) for c in zip(*spans, strict=True)]
+        yield from pa.table(columns, names=["doc_id", "start", "end"]).to_batches(1 << 16)
 
     return run
 
 
-def _merged_by(doc: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the spans of each document; rows come sorted by document and start."""
-    new = np.flatnonzero(starts_of(doc))
-    parts = [merged(x) for x in np.split(spans, new[1:])]
-    return np.repeat(doc[new], [len(x) for x in parts]), np.concatenate(parts)
-
-
 def merged(spans: np.ndarray) -> np.ndarray:
     """The union of (start, end) spans, as separate ascending ones; touching spans become one."""
     if not len(spans):
@@ -264,11 +255,11 @@ def repeated_spans(docs: DataFrame, threshold: int = 50) -> DataFrame:
         _cut_stretches(threshold), "anchor bigint, stretch binary, doc_id bigint, start bigint, end bigint"
     )
     met = around.repartition(F.when(F.col("stretch").isNull(), F.col("doc_id")).otherwise(F.col("anchor")))
-    spans = written(met.mapInArrow(_settle(threshold), "doc_id bigint, spans array<bigint>"), "spans")
+    spans = written(met.mapInArrow(_settle(threshold), "doc_id bigint, start bigint, end bigint"), "spans")
 
     whole = copies.join(first, ["text_key", "check", "size"]).where("doc_id > first_id")
     whole = whole.select("doc_id", F.array(F.lit(0).cast("bigint"), "size").alias("spans"))
-    return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")).union(whole)
+    return spans.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans")).union(whole)
 
 
 def _within_characters(data: np.ndarray, start: int, end: int) -> tuple[int, int]:

@@ -59,6 +59,14 @@ def test_equals_a_table_of_every_string(spark, monkeypatch):
         assert found(without_repeats(docs, threshold)) == brute_force(rows, threshold)
 
 
+def test_one_passage_in_many_surroundings(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(120))
+    rows = [(i, f"{rng.getrandbits(200):x} {passage} {rng.getrandbits(200):x}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    assert found(without_repeats(docs)) == brute_force(rows, 50)
+
+
 def test_long_texts_in_parts(spark, monkeypatch):
     rng = random.Random(4)
     base = "".join(rng.choice("abcdefgh") for _ in range(5000))
