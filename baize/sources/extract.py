@@ -4,7 +4,7 @@ A row conforms when every text fits its target column, every money value is belo
 in absolute value (so it fits ``decimal(10,2)``), and every time and payment date that is present
 parses strictly (see :mod:`baize.functions.dates`).  Nulls conform.  Conforming rows become
 staging with typed values; the others go to the quarantine with the sorted names of their failing
-columns.  Both are computed in one pass: the failure list is a per-row array expression.
+columns.
 """
 
 from __future__ import annotations
