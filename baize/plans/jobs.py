@@ -193,6 +193,7 @@ class SyncOutcome:
     report: DataFrame
     published: bool
     changes: DataFrame | None = None
+    held: incremental.HeldRow | None = None
 
 
 def sync_warehouse(
@@ -322,7 +323,8 @@ def sync_touched_rows(
     if not problems:
         files = {n: store.files_of(n, record) for n in WAREHOUSE_ORDER} | done
         store.publish(snap, {"kind": "warehouse", "high_water": merge.next_high_water(), **(meta or {})}, files)
-    return SyncOutcome(spark.createDataFrame(rows, TOUCHED_REPORT), not problems, incremental.changed_rows(merge))
+    held = incremental.held_row(merge) if blocked else None
+    return SyncOutcome(spark.createDataFrame(rows, TOUCHED_REPORT), not problems, incremental.changed_rows(merge), held)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

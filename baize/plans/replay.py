@@ -85,16 +85,21 @@ def replay_change_batches(
     states = BatchStates(spark, oltp, changes)
     done = set(store.current()["meta"].get("batches", []))
     reached, first = max((n for n, b in enumerate(states.batches) if b in done), default=-1), None
+    held = None
     for n, batch in enumerate(states.batches):
         if batch in done:
             continue
         # The next sync also takes in what an earlier one was blocked on.  After a batch that turned
         # up late, it goes over the batches behind it once more, whose outcome it may have changed.
         first, reached = n if first is None else first, max(reached, n)
+        source = states.after(reached)
+        if held and held.stands(source):
+            continue
         applied = [b for i, b in enumerate(states.batches) if i <= n or b in done]
         outcome = jobs.sync_touched_rows(
-            spark, root, states.after(reached), states.touched(first, reached), meta={"batches": applied}
+            spark, root, source, states.touched(first, reached), meta={"batches": applied}
         )
+        held = outcome.held
         if outcome.published:
             done, first = set(applied), None
     tables, high_water = jobs.read_warehouse(spark, root)
