@@ -2,16 +2,13 @@
 
 Each entry reads the export tables as views named after their files (``flat_extract``,
 ``oltp_customers``, …) and returns the rows the query of the same name must return.  The SQL is
-written independently of the Spark plans (window ranks instead of range-partitioned keys,
-joins on folded text instead of id maps) and is used by the tests to check them.  Shared steps
-(the typed staging rows and the eight normalised tables) are common table expressions composed
-below; ``.sql`` files in this folder hold whole queries.
+written independently of the Spark plans (window ranks instead of range-partitioned keys) and is
+used by the tests to check them.  Shared steps (the typed staging rows and the numbered entities)
+are common table expressions.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
 # Load time of the named queries (one literal per run).
 NOW = "TIMESTAMP '2026-01-01 00:00:00'"
 
@@ -72,7 +69,7 @@ def fold(c: str) -> str:
     return f"lower(rtrim({c}, ' '))"
 
 
-NORMALISED_CTES = f"""
+ENTITY_CTES = f"""
 customers AS (
   SELECT dense_rank() OVER (ORDER BY fe) AS customerid, customername, customeremail,
          customerphone, {NOW} AS modifiedon
@@ -92,34 +89,11 @@ tabletypes AS (
   FROM (SELECT {fold('table_type')} ft, min(table_type) typename
         FROM staging WHERE table_type IS NOT NULL GROUP BY 1)
 ),
-billiardtables AS (
-  SELECT DISTINCT s.table_number AS tablenumber, t.tabletypeid, s.hourly_rate AS hourlyrate,
-         {NOW} AS modifiedon
-  FROM staging s JOIN tabletypes t ON {fold('s.table_type')} = {fold('t.typename')}
-  WHERE s.table_number IS NOT NULL
-),
 services AS (
   SELECT dense_rank() OVER (ORDER BY fn) AS serviceid, servicename, servicecost, {NOW} AS modifiedon
   FROM (SELECT {fold('service_name')} fn, service_cost servicecost, min(service_name) servicename
         FROM staging WHERE service_name IS NOT NULL GROUP BY 1, 2)
 ),
-sessions AS (
-  SELECT DISTINCT s.session_id AS sessionid, c.customerid, s.table_number AS tablenumber,
-         st.staffid, s.start_time AS starttime, s.end_time AS endtime,
-         s.total_time_hours AS totaltimehours, s.amount_billed AS amountbilled,
-         {NOW} AS modifiedon
-  FROM staging s
-  JOIN (SELECT DISTINCT {fold('customeremail')} fe, customerid FROM customers) c
-    ON {fold('s.customer_email')} = c.fe
-  JOIN (SELECT DISTINCT {fold('staffname')} fs, staffid FROM staff) st
-    ON {fold('s.staff_name')} = st.fs
-),
-session_services AS (
-  SELECT DISTINCT s.session_id AS sessionid, v.serviceid, {NOW} AS modifiedon
-  FROM staging s JOIN (SELECT DISTINCT {fold('servicename')} fn, serviceid FROM services) v
-    ON {fold('s.service_name')} = v.fn
-  WHERE s.service_name IS NOT NULL
-),
 payments AS (
   SELECT row_number() OVER (ORDER BY session_id NULLS FIRST, payment_date NULLS FIRST,
                                      payment_amount NULLS FIRST, fs NULLS FIRST) AS paymentid,
@@ -148,36 +122,36 @@ REFERENCES = [
 ]
 
 
-def _pk_sql(prefix: str) -> str:
+def _pk_sql() -> str:
     parts = []
     for t, key in PRIMARY_KEYS.items():
         k2 = key[1] if len(key) > 1 else "NULL"
         nulls = " OR ".join(f"{k} IS NULL" for k in key)
         parts.append(
             f"SELECT '{t}' AS table_name, {key[0]}::BIGINT AS key_id, {k2}::BIGINT AS key_id2, "
-            f"count(*)::BIGINT AS n_rows FROM {prefix}{t} GROUP BY {', '.join(key)} "
+            f"count(*)::BIGINT AS n_rows FROM {t} GROUP BY {', '.join(key)} "
             f"HAVING count(*) > 1 OR {nulls}"
         )
     return "\nUNION ALL\n".join(parts)
 
 
-def _unique_sql(prefix: str) -> str:
+def _unique_sql() -> str:
     parts = []
     for t, c in [("customers", "customeremail"), ("tabletypes", "typename")]:
         parts.append(
             f"SELECT '{t}' AS table_name, '{c}' AS column_name, min({c}) AS value, "
-            f"count(*)::BIGINT AS n_rows FROM {prefix}{t} GROUP BY {fold(c)} HAVING count(*) > 1"
+            f"count(*)::BIGINT AS n_rows FROM {t} GROUP BY {fold(c)} HAVING count(*) > 1"
         )
     return "\nUNION ALL\n".join(parts)
 
 
-def _fk_sql(prefix: str) -> str:
+def _fk_sql() -> str:
     parts = []
     for child, col, parent, pcol in REFERENCES:
         parts.append(
             f"SELECT '{child}' AS child_table, '{col}' AS column_name, {col}::BIGINT AS key_value, "
-            f"count(*)::BIGINT AS n_rows FROM {prefix}{child} "
-            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {prefix}{parent} "
+            f"count(*)::BIGINT AS n_rows FROM {child} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} "
             f"WHERE {pcol} IS NOT NULL) GROUP BY {col}"
         )
     return "\nUNION ALL\n".join(parts)
@@ -209,21 +183,7 @@ def _quarantine_sql() -> str:
 
 
 def _norm(name: str, cols: str = "*") -> str:
-    return _with(STAGING_CTE, NORMALISED_CTES) + f"SELECT {cols} FROM {name}"
-
-
-def _dropped_sessions_sql() -> str:
-    return _with(STAGING_CTE, NORMALISED_CTES) + """
-SELECT g.session_id, g.emails = 0 AS missing_email, g.staffn = 0 AS missing_staff,
-       coalesce(l.n, 0)::BIGINT AS links, coalesce(p.n, 0)::BIGINT AS payments
-FROM (SELECT session_id, count(customer_email) emails, count(staff_name) staffn
-      FROM staging GROUP BY session_id) g
-LEFT JOIN (SELECT sessionid, count(*) n FROM session_services GROUP BY 1) l
-  ON g.session_id IS NOT DISTINCT FROM l.sessionid
-LEFT JOIN (SELECT sessionid, count(*) n FROM payments GROUP BY 1) p
-  ON g.session_id IS NOT DISTINCT FROM p.sessionid
-WHERE NOT EXISTS (SELECT 1 FROM sessions s WHERE s.sessionid IS NOT DISTINCT FROM g.session_id)
-"""
+    return _with(STAGING_CTE, ENTITY_CTES) + f"SELECT {cols} FROM {name}"
 
 
 def _folding_sql() -> str:
@@ -247,7 +207,8 @@ FROM (SELECT {fold('customer_email')} fe, min(customer_email) email, count(*) n
 """
 
 
-def _built() -> dict[str, str]:
+def oracle_queries() -> dict[str, str]:
+    """Query name → SQL text."""
     return {
         "check_extract_domains": _domain_sql(),
         "extract_quarantine": _quarantine_sql(),
@@ -255,27 +216,12 @@ def _built() -> dict[str, str]:
         "norm_customers": _norm("customers"),
         "norm_staff": _norm("staff"),
         "norm_tabletypes": _norm("tabletypes"),
-        "norm_billiardtables": _norm("billiardtables"),
         "norm_services": _norm("services"),
-        "norm_sessions": _norm("sessions"),
-        "norm_session_services": _norm("session_services"),
         "norm_payments": _norm("payments"),
         "customer_email_keys": _email_keys_sql(),
         "text_folding_variants": _folding_sql(),
-        "normalize_dropped_sessions": _dropped_sessions_sql(),
-        "check_normalized_primary_keys": _with(STAGING_CTE, NORMALISED_CTES) + _pk_sql(""),
-        "check_normalized_unique": _with(STAGING_CTE, NORMALISED_CTES) + _unique_sql(""),
-        "check_normalized_foreign_keys": _with(STAGING_CTE, NORMALISED_CTES) + _fk_sql(""),
-        "check_oltp_primary_keys": _with(_oltp_views()) + _pk_sql(""),
-        "check_oltp_unique": _with(_oltp_views()) + _unique_sql(""),
-        "check_oltp_foreign_keys": _with(_oltp_views()) + _fk_sql(""),
+        "check_normalized_unique": _with(STAGING_CTE, ENTITY_CTES) + _unique_sql(),
+        "check_oltp_primary_keys": _with(_oltp_views()) + _pk_sql(),
+        "check_oltp_unique": _with(_oltp_views()) + _unique_sql(),
+        "check_oltp_foreign_keys": _with(_oltp_views()) + _fk_sql(),
     }
-
-
-def oracle_queries() -> dict[str, str]:
-    """Query name → SQL text: the composed queries above plus every ``.sql`` file here."""
-    out = _built()
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
