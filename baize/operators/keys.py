@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,30 +43,29 @@ def row_keys(
     orders.  ``start`` continues an existing key sequence (a stored high-water mark).  A caller that
     knows the ``count`` of rows saves the ranges and the checkpoint when a single one holds them all.
     """
-    spark = df.sparkSession
     order = _order_columns(order_by)
     if count is not None and count <= ONE_RANGE:
         single = df.coalesce(1).sortWithinPartitions(*order)
         return single.withColumn(name, F.monotonically_increasing_id() + F.lit(start + 1).cast("bigint"))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = materialize(
-        ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-            _POS, F.monotonically_increasing_id()
-        )
-    )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(_POS).alias("p0"))
+    tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+    return _carried_on(materialize(tagged), name, start)
+
+
+def _carried_on(tagged: DataFrame, name: str, start: int) -> DataFrame:
+    """Turn gap-free positions within each range into keys that carry on from range to range."""
+    counts = tagged.groupBy(_PART).agg(F.min(_POS).alias("p0"), F.max(_POS).alias("p1"))
     # One small row per non-empty range partition; an empty input simply has none.
-    rows = sorted(counts.collect(), key=lambda r: r[_PART])
     offsets = []
     running = start
-    for r in rows:
+    for r in sorted(counts.collect(), key=lambda r: r[_PART]):
         # key = running + (pos - p0) + 1 = pos + base
         offsets.append((r[_PART], running - r["p0"] + 1))
-        running += r["n"]
+        running += r["p1"] - r["p0"] + 1
     schema = T.StructType(
         [T.StructField(_PART, T.IntegerType(), False), T.StructField(_BASE, T.LongType(), False)]
     )
-    offsets_df = spark.createDataFrame(offsets, schema)
+    offsets_df = tagged.sparkSession.createDataFrame(offsets, schema)
     return (
         tagged.join(F.broadcast(offsets_df), _PART)
         .withColumn(name, (F.col(_POS) + F.col(_BASE)).cast("bigint"))
@@ -79,15 +78,10 @@ def dense_keys(
 ) -> DataFrame:
     """Add ``name`` = dense rank (from start + 1) of the ``order_by`` tuple, ascending, nulls first.
 
-    The distinct tuples are numbered with :func:`row_keys` and joined back null-safely.
+    Equal tuples fall into one range, so each range ranks its own and the numbers of distinct tuples
+    are carried over.  The input is computed once.
     """
-    distinct = df.select(*order_by).distinct()
-    numbered = row_keys(distinct, order_by, name, start)
-    renamed = numbered.select(
-        *[F.col(c).alias(f"__k_{i}") for i, c in enumerate(order_by)], F.col(name)
-    )
-    cond = None
-    for i, c in enumerate(order_by):
-        term = df[c].eqNullSafe(renamed[f"__k_{i}"])
-        cond = term if cond is None else cond & term
-    return df.join(renamed, cond, "inner").drop(*[f"__k_{i}" for i in range(len(order_by))])
+    order = _order_columns(order_by)
+    ranged = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    ranked = ranged.withColumn(_POS, F.dense_rank().over(Window.partitionBy(_PART).orderBy(*order)))
+    return _carried_on(materialize(ranked), name, start)

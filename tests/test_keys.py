@@ -32,6 +32,17 @@ def test_dense_keys_share_ids_and_have_no_gaps(spark):
     assert got == {4: 1, 2: 2, 5: 2, 1: 3, 3: 3, 6: 4}
 
 
+def test_dense_keys_carry_over_many_ranges(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, "x", "é", "Z", f"n{rnd.randrange(60)}"]), i) for i in range(500)]
+    rank = {v: k for k, v in enumerate(sorted({a for a, _ in rows}, key=lambda a: (a is not None, (a or "").encode())), 11)}
+    out = dense_keys(_frame(spark, rows, 5), ["a"], "k", start=10)
+    assert {(r["b"], r["k"]) for r in out.collect()} == {(b, rank[a]) for a, b in rows}
+    # Only the offsets are joined, and they are broadcast.
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_empty_input_gets_no_keys(spark):
     df = _frame(spark, [], 2)
     out = row_keys(df, ["a"], "k")
