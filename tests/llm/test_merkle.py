@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import hashlib
 import random
-import re
 
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
-from baize.llm.merkle import edits, fingerprints, tree
+from baize.llm.merkle import edits, fingerprints, likeness as tree_likeness, tree
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -15,13 +16,23 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def blocks(text: str) -> set[str]:
-    return set(re.findall(r"[^\n]{1,16}\n?|\n", text))
+def leaves(text: str) -> set[str]:
+    """Runs of words within a line, each up to a word that ends a leaf."""
+    space, found = r"[\p{P} \t\n\x0b\f\r]", set()
+    for line in regex.findall(r"[^\n]*\n|[^\n]+", text):
+        run = ""
+        for word in regex.findall(rf"(?:(?!{space}).)+{space}*|{space}+", line, regex.DOTALL):
+            run += word
+            if xxhash.xxh64_intdigest(word.encode(), 42) % 4 == 0:
+                found.add(run)
+                run = ""
+        found |= {run} - {""}
+    return found
 
 
 def likeness(a: str, b: str) -> float:
-    every = blocks(a) | blocks(b)
-    return round(len(blocks(a) & blocks(b)) / len(every), 12) if every else 1.0
+    every = leaves(a) | leaves(b)
+    return round(len(leaves(a) & leaves(b)) / len(every), 12) if every else 1.0
 
 
 def check(spark, rows) -> None:
@@ -38,6 +49,7 @@ def check(spark, rows) -> None:
         assert (r.n_chars, r.edited_sha256) == (len(text), digest(edited))
         assert (round(r.near_edited, 12), round(r.near_next, 12)) == (likeness(text, edited), likeness(text, after))
         assert (r.fingerprint == r.edited_fingerprint) == (text == edited)
+        assert text != edited or r.edits == []
         for t, mark in ((text, r.fingerprint), (edited, r.edited_fingerprint)):
             assert prints.setdefault(t, mark) == mark
     assert len(set(prints.values())) == len(prints)
@@ -57,6 +69,21 @@ def test_one_document_and_none(spark):
 
 
 def test_branches_lead_to_the_edited_paragraphs(spark):
-    rows = [("a\nb\n\nc\nd\n", "a\nX\n\nc\nd\n"), ("a\n\nb", "a\n\nb"), ("a\n\nb", "a\n\nb\n\nnew")]
-    df = spark.createDataFrame(rows, "a string, b string").select(edits(tree(F.col("a")), tree(F.col("b"))).alias("edits"))
-    assert [[(e.section, e.paragraph) for e in r.edits] for r in df.collect()] == [[(0, 1)], [], [(1, 0), (1, 1), (2, 0)]]
+    rows = [
+        ("a\nb\n\nc\nd\n", "a\nX\n\nc\nd\n", [(0, 1)]),
+        ("a\n\nb", "a\n\nb", []),
+        ("a\n\nb", "a\n\nb\n\nnew", [(1, 0), (1, 1), (2, 0)]),
+        ("a\nb\nc\n\nd\n", "a\nnew\nb\nc\n\nd\n", [(0, 1)]),
+        ("a\n\nb\n\nc\n\n", "a\n\nnew\n\nb\n\nc\n\n", [(1, 0)]),
+        ("a\nb\nc\n", "a\nc\n", []),
+        ("", "a", [(0, 0)]),
+    ]
+    df = spark.createDataFrame([r[:2] for r in rows], "a string, b string").coalesce(1)
+    got = df.select(edits(tree(F.col("a")), tree(F.col("b"))).alias("edits")).collect()
+    assert [[(e.section, e.paragraph) for e in r.edits] for r in got] == [r[2] for r in rows]
+
+
+def test_a_word_put_in_front_leaves_texts_alike(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    df = spark.createDataFrame([(text, "new " + text)], "a string, b string")
+    assert df.select(tree_likeness(tree(F.col("a")), tree(F.col("b")))).first()[0] > 0.9
