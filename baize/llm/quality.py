@@ -75,21 +75,41 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300
     return Net(mean, scale, tuple(weights))
 
 
-def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+def levels(good: np.ndarray) -> np.ndarray:
+    """Scores of good documents between which unlabelled ones are counted."""
+    return np.quantile(good, np.linspace(0, 0.95, 200))
+
+
+def estimate_prior(good: np.ndarray, counts: np.ndarray) -> float:
     """The share of good documents among the unlabelled, from scores that tell the two apart.
 
-    Above any score lies at least that share times the part of the good documents above it.  The
-    bound is tightest where hardly any bad documents are left; its margin allows for chance.
+    ``counts`` has the number of unlabelled documents below the first of the :func:`levels` of
+    ``good``, and from each level up to the next.  Above any level lies at least that share times the
+    part of the good documents above it.  The bound is tightest where hardly any bad documents are
+    left; its margin allows for chance.
     """
-    good, unlabelled = np.sort(good), np.sort(unlabelled)
-    cut = np.quantile(good, np.linspace(0, 0.95, 200))
-    above = 1 - np.searchsorted(good, cut) / len(good)
-    found = 1 - np.searchsorted(unlabelled, cut) / len(unlabelled)
-    margin = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
+    above = 1 - np.searchsorted(np.sort(good), levels(good)) / len(good)
+    found = np.cumsum(counts[::-1])[::-1][1:] / counts.sum()
+    margin = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + counts.sum() ** -0.5)
     best = np.argmin((found + margin) / above)
     return float(np.clip(found[best] / above[best], 0.01, 0.99))
 
 
+def _count_levels(docs: DataFrame, unlabelled: DataFrame, net: Net, at: np.ndarray) -> np.ndarray:
+    """How many of all unlabelled documents score between levels."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            level = np.searchsorted(at, net.logits(traits(batch.column("text"))), "right")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(level.astype(np.int32))], ["doc_id", "level"])
+
+    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, level int")
+    rows = scored.join(unlabelled.select("doc_id"), "doc_id", "left_semi").groupBy("level").count().collect()
+    counts = np.zeros(len(at) + 1, np.int64)
+    counts[[r["level"] for r in rows]] = [r["count"] for r in rows]
+    return counts
+
+
 def _traits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = traits(batch.column("text")).reshape(-1)
@@ -107,15 +127,16 @@ def _sample(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
 def learn_quality(docs: DataFrame, good: DataFrame, unlabelled: DataFrame, most: int = 10_000) -> Net | None:
     """Learn from trusted good documents and unlabelled ones, both named by ``doc_id``.
 
-    Learns from at most ``most`` of either.  Returns None when there are none of a kind.
+    The net is fitted to a sample of at most ``most`` of either.  The share of good documents among the
+    unlabelled is taken over all of these.  Returns None when there are none of a kind.
     """
-    good, unlabelled = _sample(docs, good, most), _sample(docs, unlabelled, most)
-    if not len(good) or not len(unlabelled):
+    some_good, some = _sample(docs, good, most), _sample(docs, unlabelled, most)
+    if not len(some_good) or not len(some):
         return None
-    # The prior comes from documents that the net it is read from has not seen.
-    net = fit(good[::2], unlabelled[::2], 0.5)
-    rest = [x[1::2] if len(x) > 1 else x for x in (good, unlabelled)]
-    return fit(good, unlabelled, estimate_prior(*(net.logits(x) for x in rest)))
+    # The share is read from good documents that the net has not seen.
+    net = fit(some_good[::2], some[::2], 0.5)
+    unseen = net.logits(some_good[1::2] if len(some_good) > 1 else some_good)
+    return fit(some_good, some, estimate_prior(unseen, _count_levels(docs, unlabelled, net, levels(unseen))))
 
 
 def score_quality(docs: DataFrame, net: Net | None) -> DataFrame:

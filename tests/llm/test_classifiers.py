@@ -38,7 +38,9 @@ def test_prior_and_risk_with_hidden_classes():
 
     unlabelled = np.concatenate([draw(2000, True), draw(3000, False)])
     net = quality.fit(draw(2000, True), unlabelled, 0.5, steps=800)
-    prior = quality.estimate_prior(net.logits(draw(2000, True)), net.logits(np.concatenate([draw(2000, True), draw(3000, False)])))
+    good, others = (net.logits(x) for x in (draw(2000, True), np.concatenate([draw(2000, True), draw(3000, False)])))
+    counts = np.bincount(np.searchsorted(quality.levels(good), others, "right"), minlength=201)
+    prior = quality.estimate_prior(good, counts)
     assert abs(prior - 0.4) < 0.06
     net = quality.fit(draw(2000, True), unlabelled, prior, steps=800)
     assert (net.score(draw(1000, True)) > 0.5).mean() > 0.95
