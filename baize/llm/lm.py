@@ -1,155 +1,122 @@
 """Score documents by how much better a target domain's language model predicts them.
 
-Two bigram models, of the target text and of the background text, share one vocabulary.  Its most
-frequent words are predicted from the word before; the others share a class, and are predicted by
-that class and their own frequency in it.  So the models' size is fixed, while their counts cover
-both texts entirely.  A document's score is the mean over its words of the target model's loss less the
-background model's: the lower, the more it reads like the target.
+Two bigram models, of the target text and of the background text, share one vocabulary: every word of
+either.  Each word is predicted from the word before and from its own frequency.  The counts are tables
+that grow with the texts.  A document's score is the mean over its words of the target model's loss less
+the background model's: the lower, the more it reads like the target.
+
+Documents are dealt into chunks.  A chunk asks for the losses of its different word pairs, each once,
+however often its texts have them, and is then scored with the answers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baize.llm.words import hash_words, slices
+from baize.llm.scratch import written
+from baize.llm.words import hash_words, mix, slices
 
-# Words in the vocabulary; all others count as one unknown word.
-VOCABULARY = 1 << 16
-# Classes of words whose pairs are counted: 0 begins a text, and the last has all rarer words.
-CLASSES = 1 << 11
-# Pairs sent together.
-_BLOCK = 1 << 12
+# Bytes of text in a chunk, on average.
+CHUNK = 1 << 24
+# Pairs that a task gathers before it adds up equal ones.
+_GATHER = 1 << 21
 # Weight of the word pair against the single word.
 _PAIR_WEIGHT = 0.7
 
+_COUNTED = ["pair", "before", "word", "n"]
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def gathered() -> Iterator[pa.RecordBatch]:
-        if held:
-            words, place = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-            count = np.bincount(place, np.concatenate([n for _, n in held]))
-            held[:] = [(words, count)]
-
-    rows = 0
-    for batch in batches:
-        for _, _, data, bounds in slices(batch.column("text")):
-            held.append(np.unique(hash_words(data, bounds)[0], return_counts=True))
-            rows += len(held[-1][0])
-            if rows > 1 << 21:
-                gathered()
-                rows = 0
-                if len(held[0][0]) > 1 << 20:
-                    yield from _rows(*held.pop())
-    gathered()
-    if held:
-        yield from _rows(*held.pop())
-
-
-def _rows(words: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
-    table = pa.table({"word": words.view(np.int64), "n": count.astype(np.int64)})
-    yield from table.to_batches(1 << 16)
 
+def word_pairs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's pair with the word before it, that word (0 begins a text), the word itself, and
+    where each text's words begin."""
+    words, first = hash_words(data, bounds)
+    before = np.zeros_like(words)
+    before[1:] = words[:-1]
+    before[first[:-1][first[:-1] < len(words)]] = 0
+    return mix(before * np.uint64(0xD6E8FEB86659FD93) + words), before, words, first
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of its words, and the class of each word and, last, of the unknown one."""
 
-    words: np.ndarray
-    classes: np.ndarray
+def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    pair, before, word, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+    pair, one, place = np.unique(pair, return_index=True, return_inverse=True)
+    return pair, before[one], word[one], np.bincount(place, n, len(pair)).astype(np.int64)
 
-    def read(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The id of each word, and its pair of classes with the word before, as one number."""
-        ids = np.searchsorted(self.words, words)
-        if len(self.words):
-            ids = np.where(self.words[np.minimum(ids, len(self.words) - 1)] == words, ids, len(self.words))
-        classes = self.classes[ids]
-        before = np.zeros_like(classes)
-        before[1:] = classes[:-1]
-        before[first[:-1][first[:-1] < len(ids)]] = 0
-        return ids, before * CLASSES + classes
 
-
-def _count_pairs(vocabulary: Vocabulary):
-    """Each task's pair counts, in blocks."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(CLASSES**2, np.int64)
-        for batch in batches:
-            for _, _, data, bounds in slices(batch.column("text")):
-                pairs, n = np.unique(vocabulary.read(*hash_words(data, bounds))[1], return_counts=True)
-                count[pairs] += n
-        yield from _blocks({i: part for i, part in enumerate(count.reshape(-1, _BLOCK)) if part.any()})
-
-    return run
+def _different_pairs(columns: Iterator[pa.Array], most: int | None) -> Iterator[pa.Table]:
+    """The different word pairs of texts with their counts, sent on when there are ``most``."""
+    held: list[tuple[np.ndarray, ...]] = []
+    rows = 0
+    for column in columns:
+        for _, _, data, bounds in slices(column):
+            pair, before, word, _ = word_pairs(data, bounds)
+            held.append(_added_up([(pair, before, word, np.ones(len(pair)))]))
+            rows += len(held[-1][0])
+            if rows >= _GATHER:
+                held, rows = [_added_up(held)], 0
+                if most and len(held[0][0]) >= most:
+                    yield _table(held.pop())
+    if held:
+        yield _table(_added_up(held))
 
 
-def _blocks(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    ids = list(parts)
-    for at in range(0, len(ids), 64):
-        some = ids[at : at + 64]
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([parts[i].astype("<i8").tobytes() for i in some], pa.binary())], ["block", "counts"])
+def _table(counted: tuple[np.ndarray, ...]) -> pa.Table:
+    return pa.table([pa.array(c.view(np.int64)) for c in counted], names=_COUNTED)
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-            part = np.frombuffer(counts.as_py(), "<i8")
-            total[block] = total[block] + part if block in total else part
-    yield from _blocks(total)
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _different_pairs((b.column("text") for b in batches), _GATHER // 2):
+        yield from table.to_batches(1 << 16)
 
 
-@dataclass(frozen=True)
-class Model:
-    """Chances of words: overall, within their class, and of a class after another."""
+def _ask(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+    """The different word pairs of a chunk."""
+    tables = list(_different_pairs(iter(texts.column("text").chunks), None)) or [_table((np.zeros(0, np.int64),) * 4)]
+    return tables[0].select(_COUNTED[:3]).append_column("chunk", pa.array(np.full(len(tables[0]), key[0].as_py())))
 
-    overall: np.ndarray
-    within: np.ndarray
-    after: np.ndarray
 
-    def loss(self, ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The loss of each word, in nats."""
-        return -np.log(_PAIR_WEIGHT * self.after[pairs] * self.within[ids] + (1 - _PAIR_WEIGHT) * self.overall[ids])
+def _answer(docs: pa.Table, losses: pa.Table) -> pa.Table:
+    """Score a chunk's texts by the losses of its pairs."""
+    pairs = losses.column("pair").to_numpy().view(np.uint64)
+    order = np.argsort(pairs)
+    pairs, known = pairs[order], [losses.column(c).to_numpy()[order].astype(np.float64) for c in ("target", "background")]
+    mean, words, at = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64), 0
+    for column in docs.column("text").chunks:
+        for start, end, data, bounds in slices(column):
+            pair, _, _, first = word_pairs(data, bounds)
+            rows = slice(at + start, at + end)
+            words[rows] = np.diff(first)
+            where = np.searchsorted(pairs, pair)
+            for out, loss in zip(mean, known, strict=True):
+                total = np.concatenate(([0.0], np.cumsum(loss[where])))
+                out[rows] = (total[first[1:]] - total[first[:-1]]) / np.maximum(words[rows], 1)
+        at += len(column)
+    return pa.table([docs.column("doc_id"), words, *mean, mean[0] - mean[1]], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
 
-def _model(texts: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, total: int) -> Model:
-    """``counts`` has the vocabulary's words; the others of ``total`` words are the unknown one."""
-    pairs = np.zeros((CLASSES**2 // _BLOCK, _BLOCK), np.float32)
-    blocks = texts.select("text").mapInArrow(_count_pairs(vocabulary), "block int, counts binary")
-    for row in blocks.repartition("block").mapInArrow(_add_blocks, "block int, counts binary").toLocalIterator():
-        pairs[row.block] = np.frombuffer(row.counts, "<i8")
-    pairs = pairs.reshape(CLASSES, CLASSES)
-    pairs /= np.maximum(pairs.sum(1, keepdims=True), 1)
-    known = np.append(counts, max(total - counts.sum(), 0)) + 1.0
-    within = known / np.bincount(vocabulary.classes, known)[vocabulary.classes]
-    return Model(known / known.sum(), within, pairs.reshape(-1))
+def pair_losses(counts: DataFrame) -> DataFrame:
+    """The loss of each word pair under both models, in nats: ``pair``, ``target`` and ``background``.
 
+    ``counts`` has ``pair``, ``before``, ``word``, and how often the target (``t``) and the background
+    (``b``) have the pair, in any number of rows.  Pairs that neither has get a loss as well; words that
+    neither has share the chance of one unknown word.
+    """
+    pairs = counts.groupBy("pair").agg(F.any_value("before").alias("before"), F.any_value("word").alias("word"), F.sum("t").alias("t"), F.sum("b").alias("b"))
+    pairs = written(pairs, "pairs")
+    words = pairs.groupBy("word").agg(F.sum("t").alias("word_t"), F.sum("b").alias("word_b"))
+    after = pairs.groupBy("before").agg(F.sum("t").alias("after_t"), F.sum("b").alias("after_b"))
+    size = words.agg(F.sum("word_t").alias("t"), F.sum("word_b").alias("b"), F.count_if(F.col("word_t") + F.col("word_b") > 0).alias("words")).first()
 
-def learn_models(target: DataFrame, background: DataFrame) -> tuple[Vocabulary, Model, Model]:
-    """Count all of both texts (column ``text``) and return the vocabulary and the two models.
+    def loss(of: str) -> Column:
+        by_pair = F.col(of) / F.greatest(F.col(f"after_{of}"), F.lit(1))
+        alone = (F.col(f"word_{of}") + 1) / F.lit((size[of] or 0) + size["words"] + 1)
+        return -F.log(_PAIR_WEIGHT * by_pair + (1 - _PAIR_WEIGHT) * alone)
 
-    The vocabulary has the words that are most frequent over both.
-    """
-    both = [t.select("text").mapInArrow(_count_words, "word bigint, n bigint") for t in (target, background)]
-    zero = F.lit(0).cast("bigint")
-    rows = both[0].select("word", F.col("n").alias("t"), zero.alias("b")).union(both[1].select("word", zero, "n"))
-    words = rows.groupBy("word").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
-    top = words.orderBy((F.col("t") + F.col("b")).desc(), "word").limit(VOCABULARY).toArrow()
-    totals = rows.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("b"), F.lit(0))).first()
-    words = top.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    classes = np.append(np.minimum(np.arange(len(words)) + 1, CLASSES - 1)[order], CLASSES - 1)
-    vocabulary = Vocabulary(words[order], classes)
-    counts = [top.column(c).to_numpy()[order] for c in "tb"]
-    return vocabulary, *(_model(*x) for x in zip((target, background), [vocabulary] * 2, counts, totals, strict=True))
+    return pairs.join(words, "word").join(after, "before").select("pair", loss("t").cast("float").alias("target"), loss("b").cast("float").alias("background"))
 
 
 def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
@@ -157,21 +124,20 @@ def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame) -> D
 
     ``target`` and ``background`` have a column ``text``.  Returns ``doc_id``, ``n_words``,
     ``target_loss`` and ``background_loss`` (nats a word), and ``score``, the first loss less the
-    second.  A null or wordless text has losses and a score of 0.
+    second.  A null or wordless text has losses and a score of 0; repeated rows stay.
     """
-    learnt = docs.sparkSession.sparkContext.broadcast(learn_models(target, background))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, *models = learnt.value
-        for batch in batches:
-            losses, words = np.zeros((2, len(batch))), np.zeros(len(batch), np.int64)
-            for start, end, data, bounds in slices(batch.column("text")):
-                hashes, first = hash_words(data, bounds)
-                ids, pairs = vocabulary.read(hashes, first)
-                words[start:end] = np.diff(first)
-                for loss, model in zip(losses, models, strict=True):
-                    total = np.concatenate(([0.0], np.cumsum(model.loss(ids, pairs))))
-                    loss[start:end] = (total[first[1:]] - total[first[:-1]]) / np.maximum(words[start:end], 1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words), *map(pa.array, losses), pa.array(losses[0] - losses[1])], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = max(size // CHUNK + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
+    asked = written(dealt.groupBy("chunk").applyInArrow(_ask, "pair bigint, before bigint, word bigint, chunk bigint"), "asked")
+
+    none = F.lit(0).cast("bigint")
+    counts = asked.select("pair", "before", "word", none.alias("t"), none.alias("b"))
+    for texts, t, b in ((target, F.col("n"), none), (background, none, F.col("n"))):
+        counted = texts.select("text").mapInArrow(_count_pairs, "pair bigint, before bigint, word bigint, n bigint")
+        counts = counts.union(counted.select("pair", "before", "word", t, b))
+    losses = written(pair_losses(counts), "losses")
+    answers = written(asked.select("chunk", "pair").join(losses, "pair").select("chunk", "pair", "target", "background"), "answers")
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _answer, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double"
+    )
