@@ -5,17 +5,18 @@ either.  Each word is predicted from the word before and from its own frequency.
 that grow with the texts.  A document's score is the mean over its words of the target model's loss less
 the background model's: the lower, the more it reads like the target.
 
-Documents are dealt into chunks.  A chunk asks for the losses of its different word pairs, each once,
-however often its texts have them, and is then scored with the answers.
+Counts are kept by key: one for each word, one for each word as the one before, and one for each pair.
+Documents are dealt into chunks.  A chunk asks for the counts of its different keys, each once, however
+often its texts have them, and is then scored with the answers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baize.llm.scratch import written
@@ -23,121 +24,124 @@ from baize.llm.words import hash_words, mix, slices
 
 # Bytes of text in a chunk, on average.
 CHUNK = 1 << 24
-# Pairs that a task gathers before it adds up equal ones.
+# Keys that a task gathers before it adds up equal ones.
 _GATHER = 1 << 21
 # Weight of the word pair against the single word.
 _PAIR_WEIGHT = 0.7
+_ODD = np.uint64(0xD6E8FEB86659FD93)
 
-_COUNTED = ["pair", "before", "word", "n"]
 
-
-def word_pairs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's pair with the word before it, that word (0 begins a text), the word itself, and
-    where each text's words begin."""
+def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each word, of the word before it (or of a text's beginning) and of their pair, as
+    three rows, and where each text's words begin."""
     words, first = hash_words(data, bounds)
     before = np.zeros_like(words)
     before[1:] = words[:-1]
     before[first[:-1][first[:-1] < len(words)]] = 0
-    return mix(before * np.uint64(0xD6E8FEB86659FD93) + words), before, words, first
+    return np.stack([words, mix(before + np.uint64(1)), mix(before * _ODD + words)]), first
 
 
-def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    pair, before, word, n = (np.concatenate(c) for c in zip(*parts, strict=True))
-    pair, one, place = np.unique(pair, return_index=True, return_inverse=True)
-    return pair, before[one], word[one], np.bincount(place, n, len(pair)).astype(np.int64)
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
-def _different_pairs(columns: Iterator[pa.Array], most: int | None) -> Iterator[pa.Table]:
-    """The different word pairs of texts with their counts, sent on when there are ``most``."""
-    held: list[tuple[np.ndarray, ...]] = []
+def _different_keys(columns: Iterable[pa.Array], most: int | None = None) -> Iterator[pa.Table]:
+    """The different keys of texts with their counts, sent on when there are ``most``."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     rows = 0
     for column in columns:
         for _, _, data, bounds in slices(column):
-            pair, before, word, _ = word_pairs(data, bounds)
-            held.append(_added_up([(pair, before, word, np.ones(len(pair)))]))
+            held.append(np.unique(word_keys(data, bounds)[0], return_counts=True))
             rows += len(held[-1][0])
             if rows >= _GATHER:
                 held, rows = [_added_up(held)], 0
                 if most and len(held[0][0]) >= most:
-                    yield _table(held.pop())
+                    yield _table(*held.pop())
     if held:
-        yield _table(_added_up(held))
+        yield _table(*_added_up(held))
 
 
-def _table(counted: tuple[np.ndarray, ...]) -> pa.Table:
-    return pa.table([pa.array(c.view(np.int64)) for c in counted], names=_COUNTED)
+def _table(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _different_pairs((b.column("text") for b in batches), _GATHER // 2):
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _different_keys((b.column("text") for b in batches), _GATHER // 2):
         yield from table.to_batches(1 << 16)
 
 
-def _ask(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-    """The different word pairs of a chunk."""
-    tables = list(_different_pairs(iter(texts.column("text").chunks), None)) or [_table((np.zeros(0, np.int64),) * 4)]
-    return tables[0].select(_COUNTED[:3]).append_column("chunk", pa.array(np.full(len(tables[0]), key[0].as_py())))
-
-
-def _answer(docs: pa.Table, losses: pa.Table) -> pa.Table:
-    """Score a chunk's texts by the losses of its pairs."""
-    pairs = losses.column("pair").to_numpy().view(np.uint64)
-    order = np.argsort(pairs)
-    pairs, known = pairs[order], [losses.column(c).to_numpy()[order].astype(np.float64) for c in ("target", "background")]
-    mean, words, at = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64), 0
-    for column in docs.column("text").chunks:
-        for start, end, data, bounds in slices(column):
-            pair, _, _, first = word_pairs(data, bounds)
-            rows = slice(at + start, at + end)
-            words[rows] = np.diff(first)
-            where = np.searchsorted(pairs, pair)
-            for out, loss in zip(mean, known, strict=True):
-                total = np.concatenate(([0.0], np.cumsum(loss[where])))
-                out[rows] = (total[first[1:]] - total[first[:-1]]) / np.maximum(words[rows], 1)
-        at += len(column)
-    return pa.table([docs.column("doc_id"), words, *mean, mean[0] - mean[1]], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-
-def pair_losses(counts: DataFrame) -> DataFrame:
-    """The loss of each word pair under both models, in nats: ``pair``, ``target`` and ``background``.
-
-    ``counts`` has ``pair``, ``before``, ``word``, and how often the target (``t``) and the background
-    (``b``) have the pair, in any number of rows.  Pairs that neither has get a loss as well; words that
-    neither has share the chance of one unknown word.
-    """
-    pairs = counts.groupBy("pair").agg(F.any_value("before").alias("before"), F.any_value("word").alias("word"), F.sum("t").alias("t"), F.sum("b").alias("b"))
-    pairs = written(pairs, "pairs")
-    words = pairs.groupBy("word").agg(F.sum("t").alias("word_t"), F.sum("b").alias("word_b"))
-    after = pairs.groupBy("before").agg(F.sum("t").alias("after_t"), F.sum("b").alias("after_b"))
-    size = words.agg(F.sum("word_t").alias("t"), F.sum("word_b").alias("b"), F.count_if(F.col("word_t") + F.col("word_b") > 0).alias("words")).first()
-
-    def loss(of: str) -> Column:
-        by_pair = F.col(of) / F.greatest(F.col(f"after_{of}"), F.lit(1))
-        alone = (F.col(f"word_{of}") + 1) / F.lit((size[of] or 0) + size["words"] + 1)
-        return -F.log(_PAIR_WEIGHT * by_pair + (1 - _PAIR_WEIGHT) * alone)
-
-    return pairs.join(words, "word").join(after, "before").select("pair", loss("t").cast("float").alias("target"), loss("b").cast("float").alias("background"))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of a task, and how many words it has in all."""
+    held, total = np.zeros(0, np.uint64), 0
+    for batch in batches:
+        for _, _, data, bounds in slices(batch.column("text")):
+            words = hash_words(data, bounds)[0]
+            held, total = np.union1d(held, words), total + len(words)
+            if len(held) >= _GATHER:
+                yield from _table(held, np.zeros(len(held))).to_batches(1 << 16)
+                held = held[:0]
+    yield from _table(np.append(held, np.uint64(0)), np.append(np.zeros(len(held)), total)).to_batches(1 << 16)
 
 
-def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
+def _ask(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+    """The different keys of a chunk."""
+    table = next(_different_keys(texts.column("text").chunks), _table(*np.zeros((2, 0), np.int64)))
+    return table.append_column("chunk", pa.array(np.full(len(table), key[0].as_py())))
+
+
+def _answer(sizes: list[int]):
+    """Score a chunk's texts by the counts of its keys.  ``sizes`` are both models' numbers of words
+    and of possible words, added up."""
+
+    def run(docs: pa.Table, counts: pa.Table) -> pa.Table:
+        keys = counts.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, known = keys[order], [counts.column(c).to_numpy()[order] for c in "tb"]
+        mean, words, at = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64), 0
+        for column in docs.column("text").chunks:
+            for start, end, data, bounds in slices(column):
+                wanted, first = word_keys(data, bounds)
+                rows = slice(at + start, at + end)
+                words[rows] = np.diff(first)
+                where = np.searchsorted(keys, wanted)
+                for out, n, size in zip(mean, known, sizes, strict=True):
+                    word, before, pair = n[where]
+                    loss = -np.log(_PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - _PAIR_WEIGHT) * (word + 1) / size)
+                    total = np.concatenate(([0.0], np.cumsum(loss)))
+                    out[rows] = (total[first[1:]] - total[first[:-1]]) / np.maximum(words[rows], 1)
+            at += len(column)
+        return pa.table([docs.column("doc_id"), words, *mean, mean[0] - mean[1]], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    return run
+
+
+def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
     """Score every whole text of ``docs`` by the difference of its losses under two models.
 
-    ``target`` and ``background`` have a column ``text``.  Returns ``doc_id``, ``n_words``,
+    ``target`` and ``background`` have a column ``text``; the background is ``docs`` itself unless
+    another is given.  Returns ``doc_id``, ``n_words``,
     ``target_loss`` and ``background_loss`` (nats a word), and ``score``, the first loss less the
     second.  A null or wordless text has losses and a score of 0; repeated rows stay.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(size // CHUNK + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
-    asked = written(dealt.groupBy("chunk").applyInArrow(_ask, "pair bigint, before bigint, word bigint, chunk bigint"), "asked")
+    asked = written(dealt.groupBy("chunk").applyInArrow(_ask, "key bigint, n bigint, chunk bigint"), "asked")
 
     none = F.lit(0).cast("bigint")
-    counts = asked.select("pair", "before", "word", none.alias("t"), none.alias("b"))
+    counts = asked.select("key", none.alias("t"), (none if background else F.col("n")).alias("b"))
     for texts, t, b in ((target, F.col("n"), none), (background, none, F.col("n"))):
-        counted = texts.select("text").mapInArrow(_count_pairs, "pair bigint, before bigint, word bigint, n bigint")
-        counts = counts.union(counted.select("pair", "before", "word", t, b))
-    losses = written(pair_losses(counts), "losses")
-    answers = written(asked.select("chunk", "pair").join(losses, "pair").select("chunk", "pair", "target", "background"), "answers")
+        if texts:
+            counts = counts.union(texts.select("text").mapInArrow(_count_keys, "key bigint, n bigint").select("key", t, b))
+    counts = counts.groupBy("key").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
+    answers = written(asked.select("chunk", "key").join(counts, "key").select("chunk", "key", "t", "b"), "answers")
+
+    # Key 0 has the number of words; the others are the vocabulary, which has an unknown word besides.
+    words = [t.select("text").mapInArrow(_count_words, "key bigint, n bigint") for t in (target, background or docs)]
+    totals = [w.agg(F.coalesce(F.sum("n"), none)).first()[0] for w in words]
+    vocabulary = words[0].union(words[1]).where("key <> 0").select("key").distinct().count() + 1
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _answer, "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double"
+        _answer([total + vocabulary for total in totals]),
+        "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double",
     )

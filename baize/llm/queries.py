@@ -62,7 +62,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like the labelled good ones than like the whole corpus."""
     docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return lm.score_domain(docs, written(docs.join(good, "doc_id", "left_semi").select("text"), "target"), docs)
+    return lm.score_domain(docs, written(docs.join(good, "doc_id", "left_semi").select("text"), "target"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
