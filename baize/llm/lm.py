@@ -7,15 +7,18 @@ the background model's: the lower, the more it reads like the target.
 
 Counts are kept by key: one for each word, one for each word as the one before, and one for each pair.
 Documents are dealt into chunks.  A chunk asks for the counts of its different keys, each once, however
-often its texts have them, and is then scored with the answers.
+often its texts have them, and is then scored with the answers.  Keys are hashes, and each range of them
+is counted apart, so no word or pair is too frequent for a task.  Answers come in the order of the keys
+and need not repeat them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,12 @@ _PAIR_WEIGHT = 0.7
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
+# The lowest bit of a key tells words from the other keys.
+_WORD = np.uint64(1)
+_BLOCKS = "range bigint, chunk bigint, target boolean, keys array<bigint>, n array<bigint>"
+_COUNTS = "range bigint, chunk bigint, target array<bigint>, background array<bigint>"
+
+
 def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each word, of the word before it (or of a text's beginning) and of their pair, as
     three rows, and where each text's words begin."""
@@ -38,7 +47,7 @@ def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     before = np.zeros_like(words)
     before[1:] = words[:-1]
     before[first[:-1][first[:-1] < len(words)]] = 0
-    return np.stack([words, mix(before + np.uint64(1)), mix(before * _ODD + words)]), first
+    return np.stack([words | _WORD, mix(before + np.uint64(1)) & ~_WORD, mix(before * _ODD + words) & ~_WORD]), first
 
 
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,58 +55,99 @@ def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
-def _different_keys(columns: Iterable[pa.Array], most: int | None = None) -> Iterator[pa.Table]:
-    """The different keys of texts with their counts, sent on when there are ``most``."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    rows = 0
-    for column in columns:
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+class _Keys:
+    """The different keys of texts, in order, with their counts."""
+
+    def __init__(self) -> None:
+        self.held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        self.rows = 0
+
+    def add(self, column: pa.Array) -> None:
         for _, _, data, bounds in slices(column):
-            held.append(np.unique(word_keys(data, bounds)[0], return_counts=True))
-            rows += len(held[-1][0])
-            if rows >= _GATHER:
-                held, rows = [_added_up(held)], 0
-                if most and len(held[0][0]) >= most:
-                    yield _table(*held.pop())
-    if held:
-        yield _table(*_added_up(held))
+            self.held.append(np.unique(word_keys(data, bounds)[0], return_counts=True))
+            self.rows += len(self.held[-1][0])
+            if self.rows >= _GATHER:
+                self.held, self.rows = [_added_up(self.held)], 0
+
+    def blocks(self, ranges: int, chunk: int | None, target: bool) -> pa.Table:
+        """A row for each range of keys that occurs."""
+        keys, n = _added_up(self.held)
+        edges = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
+        bounds = np.append(np.searchsorted(keys, edges), len(keys))
+        some = np.flatnonzero(np.diff(bounds))
+        bounds = np.append(bounds[some], len(keys))
+        return pa.table({
+            "range": pa.array(some.astype(np.int64)),
+            "chunk": pa.array([chunk] * len(some), pa.int64()),
+            "target": pa.array([target] * len(some), pa.bool_()),
+            "keys": _lists(keys, bounds),
+            "n": _lists(n, bounds),
+        })
+
+
+def _asked(ranges: int):
+    def run(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        keys = _Keys()
+        for column in texts.column("text").chunks:
+            keys.add(column)
+        return keys.blocks(ranges, key[0].as_py(), False)
+
+    return run
 
 
-def _table(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    return pa.table({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
+def _counted(ranges: int, target: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = _Keys()
+        for batch in batches:
+            keys.add(batch.column("text"))
+            if len(keys.held[0][0]) >= _GATHER:
+                yield from keys.blocks(ranges, None, target).to_batches()
+                keys = _Keys()
+        yield from keys.blocks(ranges, None, target).to_batches()
 
+    return run
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _different_keys((b.column("text") for b in batches), _GATHER // 2):
-        yield from table.to_batches(1 << 16)
 
+def _count_range(asking_counts: bool):
+    """Add up the keys of a range, and answer each chunk in the order of its keys.
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of a task, and how many words it has in all."""
-    held, total = np.zeros(0, np.uint64), 0
-    for batch in batches:
-        for _, _, data, bounds in slices(batch.column("text")):
-            words = hash_words(data, bounds)[0]
-            held, total = np.union1d(held, words), total + len(words)
-            if len(held) >= _GATHER:
-                yield from _table(held, np.zeros(len(held))).to_batches(1 << 16)
-                held = held[:0]
-    yield from _table(np.append(held, np.uint64(0)), np.append(np.zeros(len(held)), total)).to_batches(1 << 16)
+    A row without a chunk has the number of words of each model and of different words, added up.
+    ``asking_counts``: the texts that ask are the background.
+    """
 
+    def run(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        chunk, lengths = blocks.column("chunk").combine_chunks(), pc.list_value_length(blocks.column("keys")).to_numpy()
+        keys, n = (pc.list_flatten(blocks.column(c)).to_numpy() for c in ("keys", "n"))
+        keys, place = np.unique(keys.view(np.uint64), return_inverse=True)
+        asks, target = chunk.is_valid().to_numpy(zero_copy_only=False), blocks.column("target").to_numpy()
+        models = (target, ~target & (asking_counts | ~asks))
+        counts = [np.bincount(place, n * np.repeat(m, lengths), len(keys)).astype(np.int64) for m in models]
+        words = (keys & _WORD) == _WORD
+        different = np.count_nonzero(words & (counts[0] + counts[1] > 0))
+        wanted = place[np.repeat(asks, lengths)]
+        bounds = np.concatenate(([0], np.cumsum(lengths[asks]), [len(wanted) + 1]))
+        answers = [_lists(np.append(c[wanted], c[words].sum() + different), bounds) for c in counts]
+        chunks = pa.concat_arrays([chunk.filter(pa.array(asks)), pa.nulls(1, pa.int64())])
+        return pa.table([pa.array([key[0].as_py()] * len(chunks), pa.int64()), chunks, *answers], names=["range", "chunk", "target", "background"])
 
-def _ask(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-    """The different keys of a chunk."""
-    table = next(_different_keys(texts.column("text").chunks), _table(*np.zeros((2, 0), np.int64)))
-    return table.append_column("chunk", pa.array(np.full(len(table), key[0].as_py())))
+    return run
 
 
-def _answer(sizes: list[int]):
+def _score(sizes: list[int]):
     """Score a chunk's texts by the counts of its keys.  ``sizes`` are both models' numbers of words
     and of possible words, added up."""
 
     def run(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        keys = counts.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, known = keys[order], [counts.column(c).to_numpy()[order] for c in "tb"]
+        counts = counts.sort_by("range")
+        known = [pc.list_flatten(counts.column(c)).to_numpy() for c in ("target", "background")]
+        asked = _Keys()
+        for column in docs.column("text").chunks:
+            asked.add(column)
+        keys = _added_up(asked.held)[0]
         mean, words, at = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64), 0
         for column in docs.column("text").chunks:
             for start, end, data, bounds in slices(column):
@@ -125,23 +175,18 @@ def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame | Non
     second.  A null or wordless text has losses and a score of 0; repeated rows stay.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(size // CHUNK + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunks = size // CHUNK + 1
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
-    asked = written(dealt.groupBy("chunk").applyInArrow(_ask, "key bigint, n bigint, chunk bigint"), "asked")
-
-    none = F.lit(0).cast("bigint")
-    counts = asked.select("key", none.alias("t"), (none if background else F.col("n")).alias("b"))
-    for texts, t, b in ((target, F.col("n"), none), (background, none, F.col("n"))):
-        if texts:
-            counts = counts.union(texts.select("text").mapInArrow(_count_keys, "key bigint, n bigint").select("key", t, b))
-    counts = counts.groupBy("key").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
-    answers = written(asked.select("chunk", "key").join(counts, "key").select("chunk", "key", "t", "b"), "answers")
-
-    # Key 0 has the number of words; the others are the vocabulary, which has an unknown word besides.
-    words = [t.select("text").mapInArrow(_count_words, "key bigint, n bigint") for t in (target, background or docs)]
-    totals = [w.agg(F.coalesce(F.sum("n"), none)).first()[0] for w in words]
-    vocabulary = words[0].union(words[1]).where("key <> 0").select("key").distinct().count() + 1
-    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _answer([total + vocabulary for total in totals]),
+
+    blocks = dealt.groupBy("chunk").applyInArrow(_asked(chunks), _BLOCKS)
+    blocks = blocks.union(target.select("text").mapInArrow(_counted(chunks, True), _BLOCKS))
+    if background:
+        blocks = blocks.union(background.select("text").mapInArrow(_counted(chunks, False), _BLOCKS))
+    counts = written(blocks.groupBy("range").applyInArrow(_count_range(background is None), _COUNTS), "counts")
+
+    # The vocabulary has an unknown word besides.
+    totals = counts.where("chunk is null").agg(*(F.coalesce(F.sum(F.col(c)[0]), F.lit(0)) + 1 for c in ("target", "background"))).first()
+    return dealt.groupBy("chunk").cogroup(counts.where("chunk is not null").groupBy("chunk")).applyInArrow(
+        _score(list(totals)),
         "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double",
     )
