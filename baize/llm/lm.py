@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baize.llm.scratch import written
@@ -36,7 +36,7 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 # The lowest bit of a key tells words from the other keys.
 _WORD = np.uint64(1)
-_BLOCKS = "range bigint, chunk bigint, target boolean, keys array<bigint>, n array<bigint>"
+_BLOCKS = "range bigint, chunk bigint, keys array<bigint>, target array<bigint>, background array<bigint>"
 _COUNTS = "range bigint, chunk bigint, target array<bigint>, background array<bigint>"
 
 
@@ -51,8 +51,9 @@ def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, with both models' counts as two rows."""
     keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+    return keys, np.stack([np.bincount(place, n, len(keys)) for n in np.hstack([n for _, n in parts])]).astype(np.int64)
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -60,22 +61,25 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class _Keys:
-    """The different keys of texts, in order, with their counts."""
+    """The different keys of texts, with their counts for the target and the background."""
 
     def __init__(self) -> None:
-        self.held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        self.held = [(np.zeros(0, np.uint64), np.zeros((2, 0), np.int64))]
         self.rows = 0
 
-    def add(self, column: pa.Array) -> None:
-        for _, _, data, bounds in slices(column):
-            self.held.append(np.unique(word_keys(data, bounds)[0], return_counts=True))
+    def add(self, column: pa.Array, member: np.ndarray) -> None:
+        """``member`` has a row for each model: whether each text belongs to it."""
+        for start, end, data, bounds in slices(column):
+            keys, first = word_keys(data, bounds)
+            counts = np.repeat(member[:, start:end], np.diff(first), axis=1)
+            self.held.append(_added_up([(keys.ravel(), np.tile(counts, 3))]))
             self.rows += len(self.held[-1][0])
             if self.rows >= _GATHER:
                 self.held, self.rows = [_added_up(self.held)], 0
 
-    def blocks(self, ranges: int, chunk: int | None, target: bool) -> pa.Table:
+    def blocks(self, ranges: int, chunk: int | None) -> pa.Table:
         """A row for each range of keys that occurs."""
-        keys, n = _added_up(self.held)
+        keys, counts = _added_up(self.held)
         edges = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
         bounds = np.append(np.searchsorted(keys, edges), len(keys))
         some = np.flatnonzero(np.diff(bounds))
@@ -83,58 +87,54 @@ class _Keys:
         return pa.table({
             "range": pa.array(some.astype(np.int64)),
             "chunk": pa.array([chunk] * len(some), pa.int64()),
-            "target": pa.array([target] * len(some), pa.bool_()),
-            "keys": _lists(keys, bounds),
-            "n": _lists(n, bounds),
+            **{name: _lists(values, bounds) for name, values in zip(("keys", "target", "background"), (keys, *counts), strict=True)},
         })
 
 
-def _asked(ranges: int):
-    def run(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        keys = _Keys()
-        for column in texts.column("text").chunks:
-            keys.add(column)
-        return keys.blocks(ranges, key[0].as_py(), False)
+def _asked(ranges: int, background: bool):
+    """The keys of a chunk's texts, which may belong to the background, and some of them to the target."""
+
+    def run(key: tuple[pa.Scalar, ...], texts: pa.Table, members: pa.Table) -> pa.Table:
+        keys, ids = _Keys(), members.column("doc_id").combine_chunks()
+        for batch in texts.to_batches():
+            target = pc.is_in(batch.column("doc_id"), value_set=ids, skip_nulls=True).to_numpy(zero_copy_only=False)
+            keys.add(batch.column("text"), np.stack([target, np.full(len(target), background)]))
+        return keys.blocks(ranges, key[0].as_py())
 
     return run
 
 
 def _counted(ranges: int, target: bool):
+    """The keys of texts that belong to one model."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _Keys()
         for batch in batches:
-            keys.add(batch.column("text"))
+            keys.add(batch.column("text"), np.repeat([[target], [not target]], len(batch), axis=1))
             if len(keys.held[0][0]) >= _GATHER:
-                yield from keys.blocks(ranges, None, target).to_batches()
+                yield from keys.blocks(ranges, None).to_batches()
                 keys = _Keys()
-        yield from keys.blocks(ranges, None, target).to_batches()
+        yield from keys.blocks(ranges, None).to_batches()
 
     return run
 
 
-def _count_range(asking_counts: bool):
-    """Add up the keys of a range, and answer each chunk in the order of its keys.
+def _count_range(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+    """Add up the counts of a range of keys, and answer each chunk in the order of its keys.
 
-    A row without a chunk has the number of words of each model and of different words, added up.
-    ``asking_counts``: the texts that ask are the background.
+    A row without a chunk has each model's number of words plus the number of different words.
     """
-
-    def run(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-        chunk, lengths = blocks.column("chunk").combine_chunks(), pc.list_value_length(blocks.column("keys")).to_numpy()
-        keys, n = (pc.list_flatten(blocks.column(c)).to_numpy() for c in ("keys", "n"))
-        keys, place = np.unique(keys.view(np.uint64), return_inverse=True)
-        asks, target = chunk.is_valid().to_numpy(zero_copy_only=False), blocks.column("target").to_numpy()
-        models = (target, ~target & (asking_counts | ~asks))
-        counts = [np.bincount(place, n * np.repeat(m, lengths), len(keys)).astype(np.int64) for m in models]
-        words = (keys & _WORD) == _WORD
-        different = np.count_nonzero(words & (counts[0] + counts[1] > 0))
-        wanted = place[np.repeat(asks, lengths)]
-        bounds = np.concatenate(([0], np.cumsum(lengths[asks]), [len(wanted) + 1]))
-        answers = [_lists(np.append(c[wanted], c[words].sum() + different), bounds) for c in counts]
-        chunks = pa.concat_arrays([chunk.filter(pa.array(asks)), pa.nulls(1, pa.int64())])
-        return pa.table([pa.array([key[0].as_py()] * len(chunks), pa.int64()), chunks, *answers], names=["range", "chunk", "target", "background"])
-
-    return run
+    chunk, lengths = blocks.column("chunk").combine_chunks(), pc.list_value_length(blocks.column("keys")).to_numpy()
+    keys, place = np.unique(pc.list_flatten(blocks.column("keys")).to_numpy().view(np.uint64), return_inverse=True)
+    counts = [np.bincount(place, pc.list_flatten(blocks.column(c)).to_numpy(), len(keys)).astype(np.int64) for c in ("target", "background")]
+    words = (keys & _WORD) == _WORD
+    different = np.count_nonzero(words & (counts[0] + counts[1] > 0))
+    asks = chunk.is_valid().to_numpy(zero_copy_only=False)
+    wanted = place[np.repeat(asks, lengths)]
+    bounds = np.concatenate(([0], np.cumsum(lengths[asks]), [len(wanted) + 1]))
+    answers = [_lists(np.append(c[wanted], c[words].sum() + different), bounds) for c in counts]
+    chunks = pa.concat_arrays([chunk.filter(pa.array(asks)), pa.nulls(1, pa.int64())])
+    return pa.table([pa.array([key[0].as_py()] * len(chunks), pa.int64()), chunks, *answers], names=["range", "chunk", "target", "background"])
 
 
 def _score(sizes: list[int]):
@@ -144,10 +144,10 @@ def _score(sizes: list[int]):
     def run(docs: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("range")
         known = [pc.list_flatten(counts.column(c)).to_numpy() for c in ("target", "background")]
-        asked = _Keys()
+        keys = np.zeros(0, np.uint64)
         for column in docs.column("text").chunks:
-            asked.add(column)
-        keys = _added_up(asked.held)[0]
+            for _, _, data, bounds in slices(column):
+                keys = np.union1d(keys, word_keys(data, bounds)[0])
         mean, words, at = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64), 0
         for column in docs.column("text").chunks:
             for start, end, data, bounds in slices(column):
@@ -169,20 +169,27 @@ def _score(sizes: list[int]):
 def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
     """Score every whole text of ``docs`` by the difference of its losses under two models.
 
-    ``target`` and ``background`` have a column ``text``; the background is ``docs`` itself unless
-    another is given.  Returns ``doc_id``, ``n_words``,
+    ``target`` has a column ``text``, or else ``doc_id``, which names the documents of ``docs`` that are
+    the target.  ``background`` has a column ``text``; it is ``docs`` itself unless another is given.
+    Returns ``doc_id``, ``n_words``,
     ``target_loss`` and ``background_loss`` (nats a word), and ``score``, the first loss less the
     second.  A null or wordless text has losses and a score of 0; repeated rows stay.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK + 1
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"))
 
-    blocks = dealt.groupBy("chunk").applyInArrow(_asked(chunks), _BLOCKS)
-    blocks = blocks.union(target.select("text").mapInArrow(_counted(chunks, True), _BLOCKS))
-    if background:
-        blocks = blocks.union(background.select("text").mapInArrow(_counted(chunks, False), _BLOCKS))
-    counts = written(blocks.groupBy("range").applyInArrow(_count_range(background is None), _COUNTS), "counts")
+    def chunk(*values: Column | str) -> Column:
+        return F.pmod(F.xxhash64(F.coalesce(*values)), F.lit(chunks)).alias("chunk")
+
+    dealt = docs.select("doc_id", "text", chunk("doc_id", F.xxhash64("text")))
+    separate = "text" in target.columns
+    members = docs.sparkSession.createDataFrame([], "doc_id bigint") if separate else target.select("doc_id")
+    members = members.select("doc_id", chunk("doc_id"))
+    blocks = dealt.groupBy("chunk").cogroup(members.groupBy("chunk")).applyInArrow(_asked(chunks, background is None), _BLOCKS)
+    for texts, is_target in ((target if separate else None, True), (background, False)):
+        if texts is not None:
+            blocks = blocks.union(texts.select("text").mapInArrow(_counted(chunks, is_target), _BLOCKS))
+    counts = written(blocks.groupBy("range").applyInArrow(_count_range, _COUNTS), "counts")
 
     # The vocabulary has an unknown word besides.
     totals = counts.where("chunk is null").agg(*(F.coalesce(F.sum(F.col(c)[0]), F.lit(0)) + 1 for c in ("target", "background"))).first()

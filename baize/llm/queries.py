@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baize.llm import alignment, benchmarks, jaccard, lm, merkle, packing, phrases, quality, sentences, simhash, substrings, tokens, toxicity
-from baize.llm.scratch import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,9 +59,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like the labelled good ones than like the whole corpus."""
-    docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return lm.score_domain(docs, written(docs.join(good, "doc_id", "left_semi").select("text"), "target"))
+    return lm.score_domain(_table(spark, folder, "documents"), good)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

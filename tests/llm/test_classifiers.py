@@ -100,6 +100,18 @@ def test_language_models_by_hand(spark):
     assert (got[3].n_words, got[3].score) == (0, 0)
 
 
+def test_target_named_by_ids_equals_its_texts_in_several_chunks(spark, monkeypatch):
+    monkeypatch.setattr(lm, "CHUNK", 500)
+    rows = [(i, f"w{i % 7} w{i % 5} common w{i % 3} " * (i % 4)) for i in range(90)] + [(None, "common w1"), (200, None), (200, "again"), (200, "again")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    ids = spark.createDataFrame([(i,) for i in (*range(0, 90, 3), 200, 999, None)], "doc_id bigint")
+    by_id = lm.score_domain(docs, ids)
+    by_text = lm.score_domain(docs, docs.join(ids, "doc_id", "left_semi").select("text"), docs.select("text"))
+    got, want = (sorted(([r.doc_id or -1, r.n_words, r.target_loss, r.background_loss] for r in df.collect())) for df in (by_id, by_text))
+    assert len(got) == len(rows)
+    assert np.allclose(got, want)
+
+
 def test_good_documents_read_like_good_ones(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     rows = queries.domain_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("score", "quality").collect()
