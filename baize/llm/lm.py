@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from baize.llm.scratch import written
 from baize.llm.words import hash_words, mix, slices
 
 # Bytes of text in a chunk, on average.
-CHUNK = 1 << 24
+CHUNK = 1 << 23
 # Keys that a task gathers before it adds up equal ones.
 _GATHER = 1 << 21
 # Weight of the word pair against the single word.
@@ -36,8 +37,8 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 # The lowest bit of a key tells words from the other keys.
 _WORD = np.uint64(1)
-_BLOCKS = "range bigint, chunk bigint, keys array<bigint>, target array<bigint>, background array<bigint>"
-_COUNTS = "range bigint, chunk bigint, target array<bigint>, background array<bigint>"
+_BLOCKS = "range bigint, chunk bigint, keys binary, target binary, background binary"
+_COUNTS = "range bigint, chunk bigint, target binary, background binary, n_target bigint, n_background bigint"
 
 
 def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,44 +51,68 @@ def word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.stack([words | _WORD, mix(before + np.uint64(1)) & ~_WORD, mix(before * _ODD + words) & ~_WORD]), first
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers in little space if they are small: their high bytes lie together."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, and the place of each given key among them.  The given keys are a few
+    sorted runs, which a stable sort merges."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, with both models' counts as two rows."""
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    if len(parts) == 1:
+        return parts[0]
+    keys, place = _places(np.concatenate([k for k, _ in parts]))
     return keys, np.stack([np.bincount(place, n, len(keys)) for n in np.hstack([n for _, n in parts])]).astype(np.int64)
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
-
-
 class _Keys:
     """The different keys of texts, with their counts for the target and the background."""
 
     def __init__(self) -> None:
-        self.held = [(np.zeros(0, np.uint64), np.zeros((2, 0), np.int64))]
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
         self.rows = 0
 
-    def add(self, column: pa.Array, member: np.ndarray) -> None:
-        """``member`` has a row for each model: whether each text belongs to it."""
+    def add(self, column: pa.Array, target: np.ndarray, background: bool) -> None:
+        """``target`` tells which texts belong to the target, ``background`` whether all are background."""
         for start, end, data, bounds in slices(column):
-            keys, first = word_keys(data, bounds)
-            counts = np.repeat(member[:, start:end], np.diff(first), axis=1)
-            self.held.append(_added_up([(keys.ravel(), np.tile(counts, 3))]))
-            self.rows += len(self.held[-1][0])
+            wanted, first = word_keys(data, bounds)
+            keys, n = np.unique(wanted, return_counts=True)
+            counts = np.zeros((2, len(keys)), np.int64)
+            counts[1] = n * background
+            of_target, n = np.unique(wanted[:, np.repeat(target[start:end], np.diff(first))], return_counts=True)
+            counts[0, np.searchsorted(keys, of_target)] = n
+            self.held.append((keys, counts))
+            self.rows += len(keys)
             if self.rows >= _GATHER:
                 self.held, self.rows = [_added_up(self.held)], 0
 
     def blocks(self, ranges: int, chunk: int | None) -> pa.Table:
         """A row for each range of keys that occurs."""
-        keys, counts = _added_up(self.held)
+        keys, counts = _added_up(self.held) if self.held else (np.zeros(0, np.uint64), np.zeros((2, 0), np.int64))
         edges = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
         bounds = np.append(np.searchsorted(keys, edges), len(keys))
         some = np.flatnonzero(np.diff(bounds))
-        bounds = np.append(bounds[some], len(keys))
+        parts = [slice(bounds[i], bounds[i + 1]) for i in some]
         return pa.table({
             "range": pa.array(some.astype(np.int64)),
             "chunk": pa.array([chunk] * len(some), pa.int64()),
-            **{name: _lists(values, bounds) for name, values in zip(("keys", "target", "background"), (keys, *counts), strict=True)},
+            "keys": pa.array([_packed(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            **{name: pa.array([_packed(n[part]) for part in parts], pa.binary()) for name, n in zip(("target", "background"), counts, strict=True)},
         })
 
 
@@ -98,7 +123,7 @@ def _asked(ranges: int, background: bool):
         keys, ids = _Keys(), members.column("doc_id").combine_chunks()
         for batch in texts.to_batches():
             target = pc.is_in(batch.column("doc_id"), value_set=ids, skip_nulls=True).to_numpy(zero_copy_only=False)
-            keys.add(batch.column("text"), np.stack([target, np.full(len(target), background)]))
+            keys.add(batch.column("text"), target, background)
         return keys.blocks(ranges, key[0].as_py())
 
     return run
@@ -110,8 +135,8 @@ def _counted(ranges: int, target: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _Keys()
         for batch in batches:
-            keys.add(batch.column("text"), np.repeat([[target], [not target]], len(batch), axis=1))
-            if len(keys.held[0][0]) >= _GATHER:
+            keys.add(batch.column("text"), np.full(len(batch), target), not target)
+            if keys.held and len(keys.held[0][0]) >= _GATHER // 2:
                 yield from keys.blocks(ranges, None).to_batches()
                 keys = _Keys()
         yield from keys.blocks(ranges, None).to_batches()
@@ -124,17 +149,22 @@ def _count_range(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
 
     A row without a chunk has each model's number of words plus the number of different words.
     """
-    chunk, lengths = blocks.column("chunk").combine_chunks(), pc.list_value_length(blocks.column("keys")).to_numpy()
-    keys, place = np.unique(pc.list_flatten(blocks.column("keys")).to_numpy().view(np.uint64), return_inverse=True)
-    counts = [np.bincount(place, pc.list_flatten(blocks.column(c)).to_numpy(), len(keys)).astype(np.int64) for c in ("target", "background")]
+    parts = [np.cumsum(_unpacked(k.as_py()).view(np.uint64)) for k in blocks.column("keys")]
+    keys, place = _places(np.concatenate(parts))
+    counts = [
+        np.bincount(place, np.concatenate([_unpacked(n.as_py()) for n in blocks.column(name)]), len(keys)).astype(np.int64)
+        for name in ("target", "background")
+    ]
     words = (keys & _WORD) == _WORD
     different = np.count_nonzero(words & (counts[0] + counts[1] > 0))
-    asks = chunk.is_valid().to_numpy(zero_copy_only=False)
-    wanted = place[np.repeat(asks, lengths)]
-    bounds = np.concatenate(([0], np.cumsum(lengths[asks]), [len(wanted) + 1]))
-    answers = [_lists(np.append(c[wanted], c[words].sum() + different), bounds) for c in counts]
-    chunks = pa.concat_arrays([chunk.filter(pa.array(asks)), pa.nulls(1, pa.int64())])
-    return pa.table([pa.array([key[0].as_py()] * len(chunks), pa.int64()), chunks, *answers], names=["range", "chunk", "target", "background"])
+    range_, rows = key[0].as_py(), []
+    for chunk, where in zip(blocks.column("chunk").to_pylist(), np.split(place, np.cumsum([len(p) for p in parts])[:-1]), strict=True):
+        if chunk is not None:
+            rows.append((range_, chunk, *(_packed(n[where]) for n in counts), None, None))
+    rows.append((range_, None, None, None, *(int(n[words].sum()) + different for n in counts)))
+    names = ("range", "chunk", "target", "background", "n_target", "n_background")
+    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
 def _score(sizes: list[int]):
@@ -143,11 +173,9 @@ def _score(sizes: list[int]):
 
     def run(docs: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("range")
-        known = [pc.list_flatten(counts.column(c)).to_numpy() for c in ("target", "background")]
-        keys = np.zeros(0, np.uint64)
-        for column in docs.column("text").chunks:
-            for _, _, data, bounds in slices(column):
-                keys = np.union1d(keys, word_keys(data, bounds)[0])
+        known = [np.concatenate([np.zeros(0, np.int64), *(_unpacked(n.as_py()) for n in counts.column(c))]) for c in ("target", "background")]
+        parts = [np.unique(word_keys(data, bounds)[0]) for column in docs.column("text").chunks for _, _, data, bounds in slices(column)]
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
         mean, words, at = np.zeros((2, len(docs))), np.zeros(len(docs), np.int64), 0
         for column in docs.column("text").chunks:
             for start, end, data, bounds in slices(column):
@@ -192,8 +220,8 @@ def score_domain(docs: DataFrame, target: DataFrame, background: DataFrame | Non
     counts = written(blocks.groupBy("range").applyInArrow(_count_range, _COUNTS), "counts")
 
     # The vocabulary has an unknown word besides.
-    totals = counts.where("chunk is null").agg(*(F.coalesce(F.sum(F.col(c)[0]), F.lit(0)) + 1 for c in ("target", "background"))).first()
-    return dealt.groupBy("chunk").cogroup(counts.where("chunk is not null").groupBy("chunk")).applyInArrow(
+    totals = counts.where("chunk is null").agg(*(F.coalesce(F.sum(c), F.lit(0)) + 1 for c in ("n_target", "n_background"))).first()
+    return dealt.groupBy("chunk").cogroup(counts.where("chunk is not null").select("chunk", "range", "target", "background").groupBy("chunk")).applyInArrow(
         _score(list(totals)),
         "doc_id bigint, n_words bigint, target_loss double, background_loss double, score double",
     )
