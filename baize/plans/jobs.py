@@ -5,6 +5,7 @@
 * :func:`normalize_extract`   staging → eight operational tables, validated, published together
 * :func:`apply_change_log`    operational snapshot + change log → next stamped snapshot
 * :func:`full_load_warehouse` operational tables → new warehouse with high-water marks
+* :func:`load_historical_warehouse` the same with every past version of the dimensions
 * :func:`sync_warehouse`      warehouse + changed operational tables → next warehouse, published
   only when no delete is blocked
 * :func:`sync_touched_rows`   the same, given which operational rows changed: only rows that these
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from baize.plans import changelog, incremental, load, normalize, repair, settle, sync
+from baize.plans import changelog, historical, incremental, load, normalize, repair, settle, sync
 from baize.session import OnDemand, in_parallel
 from baize.sources import extract as ex
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_ORDER, QUARANTINE, STAGING, WAREHOUSE, WAREHOUSE_ORDER
@@ -168,6 +169,22 @@ def full_load_warehouse(spark: SparkSession, oltp: dict[str, DataFrame], out_roo
     return spark.createDataFrame([tuple(r) for r in rows], LOAD_REPORT)
 
 
+def load_historical_warehouse(
+    spark: SparkSession, source: dict[str, DataFrame], before: dict[str, DataFrame], changes: DataFrame, out_root: str
+) -> dict[str, DataFrame]:
+    """Build a warehouse that keeps the past (see :mod:`baize.plans.historical`), check it, and publish
+    its eight tables together; returns them as written."""
+    store = SnapshotStore(spark, out_root)
+    snap = store.begin()
+    tables = historical.load_tables(source, before, changes)
+    written = in_parallel({n: (lambda n=n: store.write(snap, n, tables[n], historical.SCHEMAS[n])) for n in WAREHOUSE_ORDER})
+    if not load.key_violations(written).isEmpty():
+        store.discard(snap)
+        raise LoadRejected("the loaded warehouse has key or reference violations")
+    store.publish(snap, {"kind": "historical warehouse"})
+    return written
+
+
 def read_warehouse(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """The current warehouse under ``root`` and its high-water marks."""
     store = SnapshotStore(spark, root)

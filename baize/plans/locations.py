@@ -31,6 +31,11 @@ def full_load_warehouse(spark: SparkSession, source: str, warehouse: str) -> Dat
     return jobs.full_load_warehouse(spark, _operational(spark, source), warehouse)
 
 
+def load_historical_warehouse(spark: SparkSession, source: str, before: str, changes: str, warehouse: str) -> dict[str, DataFrame]:
+    """``before`` holds the operational tables that the changes started from, ``source`` those after them."""
+    return jobs.load_historical_warehouse(spark, _operational(spark, source), _operational(spark, before), read_changes(spark, changes), warehouse)
+
+
 def sync_warehouse(spark: SparkSession, source: str, warehouse: str) -> jobs.SyncOutcome:
     return jobs.sync_warehouse(spark, warehouse, _operational(spark, source))
 

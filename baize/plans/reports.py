@@ -45,6 +45,25 @@ def table_occupancy(sessions: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(sessions: DataFrame) -> DataFrame:
+    """How many customers of each first month come back in later months, and what they spend then.
+
+    Sessions without a customer or a start are left out.
+    """
+    month = F.trunc("starttime", "month")
+    # One row per customer and month, so that a frequent customer is no longer a large group.
+    active = sessions.where("customerid is not null and starttime is not null").groupBy("customerid", month.alias("month")).agg(
+        F.count("*").alias("sessions"), F.sum("amountbilled").alias("revenue")
+    )
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customerid")))
+    counts = active.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+        F.count("*").alias("active"), F.sum("sessions").alias("sessions"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue")
+    )
+    # All of a cohort are active in its first month.
+    size = F.first("active").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return counts.select("cohort_month", "months_since", size.alias("cohort_size"), "active", "sessions", "revenue")
+
+
 def unpaid_sessions(sessions: DataFrame, payments: DataFrame) -> DataFrame:
     """Sessions whose paid payments do not cover the amount billed, with what is still due."""
     paid = payments.where(_paid("paymentstatus")).groupBy("sessionid").agg(F.sum("paymentamount").cast("decimal(22,2)").alias("paid"))

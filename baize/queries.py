@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baize.plans import changelog, history, incremental, jobs, load, normalize, reports, sync
+from baize.plans import changelog, historical, history, incremental, jobs, load, normalize, reports, sync
 from baize.session import in_parallel, materialize, scratch_location
 from baize.sources import extract as ex
 from baize.sources.schemas import OLTP, WAREHOUSE, WAREHOUSE_ORDER
@@ -373,6 +373,20 @@ def dimension_history(spark: SparkSession, root: str) -> DataFrame:
     return history.dimension_history(operational_of(spark, root), changes_of(spark, root))
 
 
+def load_historical_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every session with the names, role, type, rate and service costs of its time."""
+    source, before, changes = scratch_location(spark, "applied"), operational_of(spark, root), changes_of(spark, root)
+    jobs.apply_change_log(spark, before, changes, source)
+    after = jobs.read_published_operational(spark, source)
+    return historical.sessions_of_their_time(
+        jobs.load_historical_warehouse(spark, after, before, changes, scratch_location(spark, "historical"))
+    )
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_retention(operational_of(spark, root)["sessions"])
+
+
 def table_occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.table_occupancy(operational_of(spark, root)["sessions"])
 

@@ -43,6 +43,52 @@ def test_history_equals_loading_the_dimensions_after_every_batch(spark, data_dir
     assert rows_of(q.dimension_history(spark, root)) == tuples(want, HISTORY.names)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_historical_sessions_keep_the_values_of_their_time(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    state, _ = bf.apply_log(bf.read_state(root), bf.read_rows(f"{root}/oltp_changes.parquet"))
+    versions, links = {}, {}
+    for r in q.dimension_history(spark, root).collect():
+        versions.setdefault((r.table_name, r.natural_key), []).append(r)
+    for r in state["session_services"].values():
+        links.setdefault(r["sessionid"], []).append(r["serviceid"])
+
+    def at(table: str, key, time):
+        known = sorted(versions.get((table, key), []), key=lambda v: v.valid_from or dt.datetime.min)
+        held = [v for v in known if time is not None and (v.valid_from or dt.datetime.min) <= time]
+        return (held[-1:] or known[:1] or [None])[0]
+
+    want = []
+    for s in state["sessions"].values():
+        of = [at(t, s[c], s["starttime"]) for t, c in (("dim_customer", "customerid"), ("dim_staff", "staffid"), ("dim_billiardtable", "tablenumber"))]
+        if None not in of:
+            services = [v for v in (at("dim_service", i, s["starttime"]) for i in links.get(s["sessionid"], [])) if v]
+            total = sum((v.service_cost or Decimal(0) for v in services), Decimal(0))
+            want.append((s["sessionid"], of[0].customer_name, of[0].customer_phone, of[1].staff_role, of[2].table_type, of[2].hourly_rate,
+                         len(services), total, s["amountbilled"]))
+    df = q.load_historical_warehouse(spark, root)
+    assert rows_of(df) == tuples([dict(zip(df.columns, w, strict=True)) for w in want], df.columns) and want
+
+
+def test_retention_counts_each_customer_once_a_month(spark, data_dir):
+    months, first = {}, {}
+    for r in bf.read_state(f"{data_dir}/odd")["sessions"].values():
+        if r["customerid"] is not None and r["starttime"] is not None:
+            month = r["starttime"].date().replace(day=1)
+            months.setdefault((r["customerid"], month), []).append(r["amountbilled"] or Decimal(0))
+            first[r["customerid"]] = min(month, first.get(r["customerid"], month))
+    sums = {}
+    for (customer, month), amounts in months.items():
+        start = first[customer]
+        row = sums.setdefault((start, (month.year - start.year) * 12 + month.month - start.month), [0, 0, Decimal(0)])
+        for i, n in enumerate((1, len(amounts), sum(amounts, Decimal(0)))):
+            row[i] += n
+    sizes = Counter(first.values())
+    df = q.customer_retention(spark, f"{data_dir}/odd")
+    assert df.columns == ["cohort_month", "months_since", "cohort_size", "active", "sessions", "revenue"]
+    assert rows_of(df) == tuples([dict(zip(df.columns, (*k, sizes[k[0]], *v), strict=True)) for k, v in sums.items()], df.columns) and sums
+
+
 def _occupancy(sessions: list[tuple]) -> Counter:
     """Minute by minute, for sessions that begin and end on whole minutes."""
     minutes, seen = {}, {}
