@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,3 +98,20 @@ def revenue_by_month(warehouse: dict[str, DataFrame]) -> DataFrame:
         F.floor(F.col("month") / 100).cast("int").alias("cal_year"), (F.col("month") % 100).cast("int").alias("cal_month"), "table_type", "staff_role",
         *[F.col(c).cast("decimal(22,2)" if "revenue" in c else "bigint").alias(c) for c in ("sessions", "session_revenue", "payments", "payment_revenue")],
     )
+
+
+def sold_together(links: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Sets of two or more services that at least one of ``one_in`` sessions has, with their lift: how
+    many times as often they occur together as chance would have it."""
+    baskets = links.groupBy("sessionid").agg(F.collect_set("serviceid").alias("items"))
+    total = baskets.count()
+    # Half a session less than needed, since the share is rounded; the exact condition follows.
+    least = max(-(-total // one_in) - 0.5, 0) / max(total, 1)
+    sets = FPGrowth(minSupport=least).fit(baskets).freqItemsets.where(F.col("freq") * one_in >= total)
+    sets = sets.select(F.array_sort("items").alias("services"), F.col("freq").alias("sessions"))
+    single = sets.where(F.size("services") == 1).select(F.col("services")[0].alias("service"), (F.col("sessions") / total).alias("alone"))
+    members = sets.where(F.size("services") > 1).withColumn("service", F.explode("services")).join(single, "service")
+    share = F.col("sessions") / F.lit(total)
+    return members.groupBy("services", "sessions").agg(F.product("alone").alias("chance")).select(
+        "services", "sessions", share.alias("share"), (share / F.col("chance")).alias("lift")
+    )

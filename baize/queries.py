@@ -387,6 +387,10 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_retention(operational_of(spark, root)["sessions"])
 
 
+def services_sold_together(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sold_together(operational_of(spark, root)["session_services"])
+
+
 def table_occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.table_occupancy(operational_of(spark, root)["sessions"])
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from itertools import combinations
+from math import prod
 
 import pytest
 
@@ -89,6 +91,17 @@ def test_retention_counts_each_customer_once_a_month(spark, data_dir):
     assert rows_of(df) == tuples([dict(zip(df.columns, (*k, sizes[k[0]], *v), strict=True)) for k, v in sums.items()], df.columns) and sums
 
 
+def test_services_sold_together(spark, data_dir):
+    baskets = {}
+    for r in bf.read_state(f"{data_dir}/odd")["session_services"].values():
+        baskets.setdefault(r["sessionid"], set()).add(r["serviceid"])
+    counts, n = Counter(c for b in baskets.values() for k in range(1, len(b) + 1) for c in combinations(sorted(b), k)), len(baskets)
+    want = {c: (m, m / n, m / n / prod(counts[i,] / n for i in c)) for c, m in counts.items() if len(c) > 1 and m * 1000 >= n}
+    got = {tuple(r.services): tuple(r)[1:] for r in q.services_sold_together(spark, f"{data_dir}/odd").collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[c] == pytest.approx(want[c]) for c in want)
+
+
 def _occupancy(sessions: list[tuple]) -> Counter:
     """Minute by minute, for sessions that begin and end on whole minutes."""
     minutes, seen = {}, {}
