@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from baize.plans import changelog, historical, incremental, load, normalize, repair, settle, sync
-from baize.session import OnDemand, in_parallel
+from baize.session import OnDemand, in_parallel, small_key_tasks
 from baize.sources import extract as ex
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_ORDER, QUARANTINE, STAGING, WAREHOUSE, WAREHOUSE_ORDER
 from baize.sources.store import SnapshotStore
@@ -98,11 +98,13 @@ def normalize_extract(
             normalize.reference_violations(written).select(F.col("child_table").alias("table_name")),
         ]
     ).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    rows = counts.join(found, "table_name", "left").select(
+    counted = counts.join(found, "table_name", "left").select(
         "table_name",
         F.col("row_count").cast("bigint"),
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
-    ).collect()
+    )
+    with small_key_tasks(spark):
+        rows = counted.collect()
     clean = all(r["violations"] == 0 for r in rows)
     if clean:
         store.publish(snap, {"kind": "normalised", "now": (now or normalize.DEFAULT_NOW).isoformat()})
@@ -152,6 +154,12 @@ class LoadRejected(RuntimeError):
     """A warehouse failed its key or reference checks and was not published."""
 
 
+def _keys_hold(spark: SparkSession, written: dict[str, DataFrame]) -> bool:
+    """Whether a written warehouse has no key or reference violations."""
+    with small_key_tasks(spark):
+        return load.key_violations(written).isEmpty()
+
+
 def full_load_warehouse(spark: SparkSession, oltp: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Build a new warehouse, check it, and publish all eight tables with their high-water marks."""
     store = SnapshotStore(spark, out_root)
@@ -160,7 +168,7 @@ def full_load_warehouse(spark: SparkSession, oltp: dict[str, DataFrame], out_roo
     written = in_parallel(
         {n: (lambda n=n: store.write(snap, n, tables[n], WAREHOUSE[n].schema)) for n in WAREHOUSE_ORDER}
     )
-    if not load.key_violations(written).isEmpty():
+    if not _keys_hold(spark, written):
         store.discard(snap)
         raise LoadRejected("the loaded warehouse has key or reference violations")
     rows = load.summary(written).collect()
@@ -249,7 +257,7 @@ def sync_warehouse(
     hw_rows = sync.next_high_water(high_water, written).collect()
     blocked = sum(r["blocked"] for r in rows)
     report = spark.createDataFrame([tuple(r) for r in rows], SYNC_REPORT)
-    if blocked or not load.key_violations(written).isEmpty():
+    if blocked or not _keys_hold(spark, written):
         store.discard(snap)
         return SyncOutcome(report, False)
     next_hw = {r["table_name"]: int(r["high_water"]) for r in hw_rows}

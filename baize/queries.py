@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baize.plans import changelog, historical, history, incremental, jobs, load, normalize, reports, sync
-from baize.session import in_parallel, materialize, scratch_location
+from baize.session import in_parallel, materialize, scratch_location, small_key_tasks
 from baize.sources import extract as ex
 from baize.sources.schemas import OLTP, WAREHOUSE, WAREHOUSE_ORDER
 from baize.sources.store import SnapshotStore
 from baize.sources.tables import read_changes, read_operational
 
 
+def _found(violations: DataFrame) -> DataFrame:
+    with small_key_tasks(violations.sparkSession):
+        return materialize(violations)
+
+
 # -- inputs ------------------------------------------------------------------------------------
 def extract_of(spark: SparkSession, root: str) -> DataFrame:
     return ex.read_extract(spark, f"{root}/flat_extract.parquet")
@@ -118,15 +123,15 @@ def normalize_dropped_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_normalized_primary_keys(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.primary_key_violations(normalised_of(spark, root))
+    return _found(normalize.primary_key_violations(normalised_of(spark, root)))
 
 
 def check_normalized_unique(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.unique_violations(normalised_of(spark, root))
+    return _found(normalize.unique_violations(normalised_of(spark, root)))
 
 
 def check_normalized_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.reference_violations(normalised_of(spark, root))
+    return _found(normalize.reference_violations(normalised_of(spark, root)))
 
 
 def normalize_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -143,15 +148,15 @@ def extract_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 # -- operational checks ------------------------------------------------------------------------
 def check_oltp_primary_keys(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.primary_key_violations(operational_of(spark, root))
+    return _found(normalize.primary_key_violations(operational_of(spark, root)))
 
 
 def check_oltp_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.reference_violations(operational_of(spark, root))
+    return _found(normalize.reference_violations(operational_of(spark, root)))
 
 
 def check_oltp_unique(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.unique_violations(operational_of(spark, root))
+    return _found(normalize.unique_violations(operational_of(spark, root)))
 
 
 # -- full load ---------------------------------------------------------------------------------
@@ -205,7 +210,7 @@ def load_dropped_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_warehouse_keys(spark: SparkSession, root: str) -> DataFrame:
-    return load.key_violations(_loaded(spark, root))
+    return _found(load.key_violations(_loaded(spark, root)))
 
 
 def full_load_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,10 @@ T = TypeVar("T")
 # together; the scheduler interleaves their tasks.
 PARALLEL_JOBS = 8
 
+# Shuffled bytes that one task takes in when it groups or joins bare keys.
+KEY_BYTES = "4m"
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; raises when none is configured."""
@@ -48,6 +53,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def small_key_tasks(spark: SparkSession) -> Iterator[None]:
+    """Spread the keys that actions within this block group or join over more tasks.
+
+    Bare keys take up few bytes in a shuffle and some twenty times as many in memory, so a partition
+    of the usual size would hold ten million of them.
+    """
+    before = spark.conf.get(_TASK_BYTES, None)
+    spark.conf.set(_TASK_BYTES, KEY_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_TASK_BYTES)
+        else:
+            spark.conf.set(_TASK_BYTES, before)
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the checkpoint folder for a run's own outputs."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import types as T
 
 from baize import queries as q
-from baize.plans import jobs
+from baize.plans import jobs, load
 from baize.plans.chain import extract_to_warehouse
+from baize.session import KEY_BYTES
 from baize.sources.store import SnapshotStore
 
 SCHEMA = T.StructType([T.StructField("x", T.LongType())])
@@ -70,3 +71,17 @@ def test_ingest_writes_both_outputs(spark, data_dir, scratch):
     ex = q.extract_of(spark, f"{data_dir}/odd")
     out = jobs.ingest_extract(spark, ex, f"{scratch}/ingest")
     assert out.staging.count() + out.quarantine.count() == ex.count()
+
+
+def test_key_checks_of_a_load_take_few_bytes_a_task(spark, data_dir, scratch, monkeypatch):
+    size, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(size)
+
+    def violations(tables, check=load.key_violations):
+        seen.append(spark.conf.get(size))
+        return check(tables)
+
+    monkeypatch.setattr(load, "key_violations", violations)
+    jobs.full_load_warehouse(spark, q.operational_of(spark, f"{data_dir}/sf0.001"), f"{scratch}/wh")
+    assert seen == [KEY_BYTES]
+    assert spark.conf.get(size) == before
