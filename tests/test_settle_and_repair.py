@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from baize import queries as q
-from baize.plans import changelog, jobs
+from baize.plans import changelog, jobs, settle
 from baize.sources.schemas import STAGING
 from tests import brute_force as bf
 from tests.helpers import rows_of, tuples
@@ -92,3 +92,9 @@ def test_repaired_warehouse_matches_its_source(spark, data_dir, scratch, folder)
     assert Counter((r["updated"], r["inserted"], r["deleted"]) for r in again) == {(0, 0, 0): 8}
     synced = jobs.sync_warehouse(spark, wh, after)
     assert synced.published, "a repaired warehouse blocks nothing"
+
+
+def test_settling_few_values_leaves_the_rows_where_they_lie(spark, data_dir):
+    plan = settle.settle(q.staging_of(spark, f"{data_dir}/sf0.001")).staging._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 4
+    assert "hashpartitioning" not in plan
