@@ -210,42 +210,6 @@ def blocked_rows(merge: RowMerge) -> DataFrame | None:
     return _union(parts) if parts else None
 
 
-@dataclass(frozen=True)
-class HeldRow:
-    """A dimension row that a sync would delete, and a loaded session that refers to it.
-
-    Neither leaves the warehouse while syncs are blocked, so the next one is blocked as well, unless the
-    deleted row has come back or the session has gone.  That is far cheaper to find out than a sync.
-    """
-
-    dimension: str
-    natural: int
-    session: int
-
-    def stands(self, source: dict[str, DataFrame]) -> bool:
-        """Whether the row still blocks a sync to the operational tables ``source``."""
-        row = source["sessions"].where(F.col("sessionid") == self.session).select("customerid", "tablenumber", "staffid")
-        for dimension, column in LOOKUPS.items():
-            row = row.join(dimension_source(dimension, source).select(F.col(SURROGATE[dimension][1]).alias(column)), column, "left_semi")
-        back = dimension_source(self.dimension, source).where(F.col(SURROGATE[self.dimension][1]) == self.natural)
-        found = in_parallel({"session": lambda: not row.isEmpty(), "back": lambda: not back.isEmpty()})
-        return found["session"] and not found["back"]
-
-
-def held_row(merge: RowMerge) -> HeldRow | None:
-    """One deleted dimension row that a session still refers to, if there is any."""
-    for name in LOOKUPS:
-        if merge.counts[name, "delete"]:
-            key, natural = SURROGATE[name]
-            gone = merge.actions[name].where(F.col(ACTION) == "delete").select(key, natural)
-            held = merge.target["fact_session"].join(gone, key)
-            if merge.counts["fact_session", "delete"]:
-                held = held.join(merge.actions["fact_session"].select("session_key"), "session_key", "left_anti")
-            if row := held.select(natural, "session_id").first():
-                return HeldRow(name, row[0], row[1])
-    return None
-
-
 def undated_rows(merge: RowMerge) -> DataFrame | None:
     """Date keys of inserted facts that the next date dimension lacks, None if nothing is inserted.
 

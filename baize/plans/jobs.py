@@ -10,6 +10,7 @@
   only when no delete is blocked
 * :func:`sync_touched_rows`   the same, given which operational rows changed: only rows that these
   can affect are compared and written
+* :func:`sync_steps`          one such sync after each step of a series of changes, worked out together
 * :func:`repair_warehouse`    stale or blocked warehouse → one whose facts match the operational tables
 
 Outputs are never written over: every run writes a new snapshot and publishes it with a commit
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from baize.plans import changelog, historical, incremental, load, normalize, repair, settle, sync
+from baize.plans import changelog, historical, incremental, load, normalize, repair, settle, stepwise, sync
 from baize.session import OnDemand, in_parallel, small_key_tasks
 from baize.sources import extract as ex
 from baize.sources.schemas import NORMALISED, OLTP, OLTP_ORDER, QUARANTINE, STAGING, WAREHOUSE, WAREHOUSE_ORDER
@@ -218,7 +219,6 @@ class SyncOutcome:
     report: DataFrame
     published: bool
     changes: DataFrame | None = None
-    held: incremental.HeldRow | None = None
 
 
 def sync_warehouse(
@@ -348,8 +348,41 @@ def sync_touched_rows(
     if not problems:
         files = {n: store.files_of(n, record) for n in WAREHOUSE_ORDER} | done
         store.publish(snap, {"kind": "warehouse", "high_water": merge.next_high_water(), **(meta or {})}, files)
-    held = incremental.held_row(merge) if blocked else None
-    return SyncOutcome(spark.createDataFrame(rows, TOUCHED_REPORT), not problems, incremental.changed_rows(merge), held)
+    return SyncOutcome(spark.createDataFrame(rows, TOUCHED_REPORT), not problems, incremental.changed_rows(merge))
+
+
+def sync_steps(spark: SparkSession, warehouse_root: str, steps: stepwise.Steps, batches: DataFrame) -> tuple[int, int]:
+    """Sync the warehouse after each of ``steps`` in turn, up to the first one that is blocked.
+
+    Gives the same warehouses as :func:`sync_touched_rows` after every step (see
+    :mod:`baize.plans.stepwise`) and publishes each in its own commit before the next.  ``batches`` numbers the
+    batches; a commit names those that it reflects.  Returns the step that was blocked and the first one
+    after it that may not be; both are the end of ``steps`` when none is.
+    """
+    store = SnapshotStore(spark, warehouse_root)
+    record = store.current()
+    target = OnDemand(lambda n: store.read(n, WAREHOUSE[n].schema, record))
+    snap = store.begin()
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{snap.path}/affected/{name}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    merge = stepwise.merge_steps(target, dict(record["meta"]["high_water"]), steps, keep)
+    blocked, free = stepwise.blocked_steps(merge)
+    if blocked > steps.start:
+        batches.write.parquet(f"{snap.path}/batches")
+        listed = f"{snap.path}/batches"[len(store.root) + 1:]
+        changed = in_parallel({
+            n: (lambda n=n: store.change_over_time(snap, n, merge.actions(n, blocked), WAREHOUSE[n].schema, WAREHOUSE[n].key, record, steps.start))
+            for n in merge.rows
+        })
+        files = {n: store.files_of(n, record) for n in WAREHOUSE_ORDER} | changed
+        for step, marks in enumerate(merge.marks(blocked), steps.start):
+            at = files | {n: changed[n] | {"step": step} for n in changed}
+            store.publish(snap.after(step - steps.start), {"kind": "warehouse", "high_water": marks, "batches": {"list": listed, "last": step}}, at)
+    return blocked, free
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ a hot customer is split by adaptive skew handling.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,46 +28,56 @@ DIMENSION_SOURCES = {
 }
 
 
-def dimension_source(name: str, oltp: dict[str, DataFrame]) -> DataFrame:
+# The sources below take ``join``, which joins two tables on a column, and ``more``, columns that every
+# table has besides its own and that the result keeps.  So they also serve tables whose rows carry the
+# time for which they hold.
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+
+def dimension_source(
+    name: str, oltp: dict[str, DataFrame], join: Join = DataFrame.join, more: Sequence[str] = ()
+) -> DataFrame:
     """The rows a dimension is built from, under the dimension's column names (no key yet)."""
     cols = [f.name for f in WAREHOUSE[name].schema.fields][1:]
     if name == "dim_billiardtable":
-        tables = oltp["billiardtables"].select("tablenumber", "tabletypeid", "hourlyrate")
-        types = oltp["tabletypes"].select("tabletypeid", "typename")
-        return tables.join(types, "tabletypeid").select(
+        tables = oltp["billiardtables"].select("tablenumber", "tabletypeid", "hourlyrate", *more)
+        types = oltp["tabletypes"].select("tabletypeid", "typename", *more)
+        return join(tables, types, "tabletypeid").select(
             F.col("tablenumber").alias("table_number"),
             F.col("typename").alias("table_type"),
             F.col("hourlyrate").alias("hourly_rate"),
+            *more,
         )
     table, source_cols = DIMENSION_SOURCES[name]
-    return oltp[table].select(*[F.col(s).alias(d) for s, d in zip(source_cols, cols)])
+    return oltp[table].select(*[F.col(s).alias(d) for s, d in zip(source_cols, cols)], *more)
 
 
-def date_source(oltp: dict[str, DataFrame]) -> DataFrame:
+def date_source(oltp: dict[str, DataFrame], more: Sequence[str] = ()) -> DataFrame:
     """Every distinct start, end and payment date; nulls ignored; no gaps filled."""
     s = oltp["sessions"]
     dates = (
-        s.select(F.to_date("starttime").alias("d"))
-        .union(s.select(F.to_date("endtime").alias("d")))
-        .union(oltp["payments"].select(F.col("paymentdate").alias("d")))
+        s.select(F.to_date("starttime").alias("d"), *more)
+        .union(s.select(F.to_date("endtime").alias("d"), *more))
+        .union(oltp["payments"].select(F.col("paymentdate").alias("d"), *more))
         .where(F.col("d").isNotNull())
         .distinct()
     )
-    return dates.select(date_key("d").alias("date_key"), F.col("d").alias("full_date"), *date_parts("d"))
+    return dates.select(date_key("d").alias("date_key"), F.col("d").alias("full_date"), *date_parts("d"), *more)
 
 
 def session_source(
-    oltp: dict[str, DataFrame], customer: DataFrame, table: DataFrame, staff: DataFrame
+    oltp: dict[str, DataFrame], customer: DataFrame, table: DataFrame, staff: DataFrame,
+    join: Join = DataFrame.join, more: Sequence[str] = (),
 ) -> DataFrame:
     """Sessions with resolved dimension keys and date keys (no session key yet)."""
     s = oltp["sessions"].select(
         "sessionid", "customerid", "tablenumber", "staffid", "starttime", "endtime",
-        "totaltimehours", "amountbilled",
+        "totaltimehours", "amountbilled", *more,
     )
-    c = customer.select(F.col("customer_id").alias("customerid"), "customer_key")
-    t = table.select(F.col("table_number").alias("tablenumber"), "table_key")
-    st = staff.select(F.col("staff_id").alias("staffid"), "staff_key")
-    joined = s.join(c, "customerid").join(t, "tablenumber").join(st, "staffid")
+    c = customer.select(F.col("customer_id").alias("customerid"), "customer_key", *more)
+    t = table.select(F.col("table_number").alias("tablenumber"), "table_key", *more)
+    st = staff.select(F.col("staff_id").alias("staffid"), "staff_key", *more)
+    joined = join(join(join(s, c, "customerid"), t, "tablenumber"), st, "staffid")
     return joined.select(
         F.col("sessionid").alias("session_id"),
         "customer_key",
@@ -77,31 +87,36 @@ def session_source(
         date_key("endtime").alias("end_date_key"),
         F.col("totaltimehours").alias("total_time_hours"),
         F.col("amountbilled").alias("amount_billed"),
+        *more,
     )
 
 
-def payment_source(oltp: dict[str, DataFrame], fact_session: DataFrame) -> DataFrame:
+def payment_source(
+    oltp: dict[str, DataFrame], fact_session: DataFrame, join: Join = DataFrame.join, more: Sequence[str] = ()
+) -> DataFrame:
     """Payments of sessions in the session fact, with its key and a date key."""
-    fs = fact_session.select(F.col("session_id").alias("sessionid"), "session_key")
-    joined = oltp["payments"].join(fs, "sessionid")
+    fs = fact_session.select(F.col("session_id").alias("sessionid"), "session_key", *more)
+    joined = join(oltp["payments"], fs, "sessionid")
     return joined.select(
         F.col("paymentid").alias("payment_id"),
         "session_key",
         date_key("paymentdate").alias("payment_date_key"),
         F.col("paymentamount").alias("payment_amount"),
         F.col("paymentstatus").alias("payment_status"),
+        *more,
     )
 
 
 def bridge_source(
-    oltp: dict[str, DataFrame], fact_session: DataFrame, service: DataFrame
+    oltp: dict[str, DataFrame], fact_session: DataFrame, service: DataFrame,
+    join: Join = DataFrame.join, more: Sequence[str] = (),
 ) -> DataFrame:
     """Links of sessions in the fact to services in the dimension, with the current cost."""
-    fs = fact_session.select(F.col("session_id").alias("sessionid"), "session_key")
-    ds = service.select(F.col("service_id").alias("serviceid"), "service_key", "service_cost")
-    links = oltp["session_services"].select("sessionid", "serviceid")
-    return links.join(fs, "sessionid").join(ds, "serviceid").select(
-        "session_key", "service_key", "service_cost"
+    fs = fact_session.select(F.col("session_id").alias("sessionid"), "session_key", *more)
+    ds = service.select(F.col("service_id").alias("serviceid"), "service_key", "service_cost", *more)
+    links = oltp["session_services"].select("sessionid", "serviceid", *more)
+    return join(join(links, fs, "sessionid"), ds, "serviceid").select(
+        "session_key", "service_key", "service_cost", *more
     )
 
 

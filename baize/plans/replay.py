@@ -5,9 +5,10 @@ then sync the warehouse to that state; publish it when no delete is blocked, oth
 previous warehouse and take the batch's changes into the next sync.  Facts freeze at the batch that
 first inserts them, so the result differs from one sync at the end.
 
-The operational state is never written batch by batch.  The log is evaluated once into a small table
-of what each row that it names looked like after each batch.  A batch finds its rows there by a
-filter, and the sync compares only what they affect.
+The operational state is never written batch by batch, and batches are not synced one by one.  The log is
+evaluated once into a small table of what each row that it names looked like after each batch.  From it
+:mod:`baize.plans.stepwise` works out all syncs up to the next blocked one together.  They are then published
+in order, each with a commit of its own, so that readers can see the warehouse after every batch.
 
 Each warehouse commit names the batches it reflects.  A run that stops resumes after the last batch
 synced.  A batch that turns up late is synced by the next run, which evaluates it at its own place
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baize.plans import changelog, jobs, load
-from baize.plans.incremental import Touched
-from baize.session import OnDemand, in_parallel, scratch_location
+from baize.plans.stepwise import Steps
+from baize.session import in_parallel, scratch_location
 from baize.sources.schemas import OLTP, OLTP_ORDER
-from baize.sources.store import SnapshotStore
+from baize.sources.store import SINCE, UNTIL, SnapshotStore
 
 ORDER = ("n", "change_id")
 
@@ -33,45 +34,51 @@ class BatchStates:
 
     def __init__(self, spark: SparkSession, oltp: dict[str, DataFrame], changes: DataFrame):
         self.oltp = oltp
-        named = changes.select("batch_time", "batch_id", "table_name").distinct()
-        found = named.orderBy("batch_time", "batch_id").collect()
-        # Every batch becomes a sync of its own, so they are few.
-        self.batches = list(dict.fromkeys(r["batch_id"] for r in found))
-        self.tables = {b: {r["table_name"] for r in found if r["batch_id"] == b} for b in self.batches}
-        numbers = spark.createDataFrame(list(enumerate(self.batches)), "n int, batch_id bigint")
-        numbered = changes.join(numbers, "batch_id")
+        found = changes.groupBy("batch_id").agg(F.min("batch_time").alias("at")).orderBy("at", "batch_id").collect()
+        # One number per batch.
+        self.batches = [r["batch_id"] for r in found]
+        self.numbers = spark.createDataFrame(list(enumerate(self.batches)), "n int, batch_id bigint")
+        numbered = changes.join(self.numbers, "batch_id")
         where = scratch_location(spark, "batch-states")
 
         def write(name: str) -> DataFrame:
-            changelog.states(name, oltp[name], numbered, ORDER, "n").write.parquet(f"{where}/{name}")
+            states = changelog.states(name, oltp[name], numbered, ORDER, "n")
+            times = {SINCE: F.coalesce("n", F.lit(-1)), UNTIL: F.coalesce(UNTIL, F.lit(len(self.batches)))}
+            states.withColumns(times).drop("n").write.parquet(f"{where}/{name}")
             return spark.read.parquet(f"{where}/{name}")
 
-        logged = {r["table_name"] for r in found}
+        logged = {r["table_name"] for r in changes.select("table_name").distinct().collect()}
         self.states = in_parallel({n: (lambda n=n: write(n)) for n in OLTP_ORDER if n in logged})
 
-    def after(self, n: int) -> dict[str, DataFrame]:
-        """All tables after batch number ``n``, without their change stamps."""
+    def steps(self, first: int, start: int) -> Steps:
+        """The tables after batch number ``start`` and each later one; what batches before ``first`` changed
+        is known to the warehouse."""
+        end = len(self.batches)
 
-        def table(name: str) -> DataFrame:
+        def rows(name: str) -> DataFrame:
             key = list(OLTP[name].key)
-            start = self.oltp[name].select(*key, *OLTP[name].values)
+            whole = self.oltp[name].select(*key, *OLTP[name].values).withColumns({SINCE: F.lit(start), UNTIL: F.lit(end)})
             if name not in self.states:
-                return start
-            now = self.states[name].where((F.coalesce("n", F.lit(-1)) <= n) & (F.col("until").isNull() | (F.col("until") > n)))
-            named = self.states[name].where("until is null").select(*key)
-            return start.join(named, key, "left_anti").unionByName(now.where("present").select(*start.columns))
+                return whole
+            now = self.states[name].where(F.col("present") & (F.col(UNTIL) > start)).withColumn(SINCE, F.greatest(SINCE, F.lit(start)))
+            named = self.states[name].where(F.col(UNTIL) == end).select(*key)
+            return whole.join(named, key, "left_anti").unionByName(now.select(*whole.columns))
+
+        def named(name: str) -> DataFrame | None:
+            if name not in self.states:
+                return None
+            return self.states[name].where(F.col(SINCE) >= first).select(*OLTP[name].key).distinct()
+
+        return Steps(start, end, rows, named)
 
-        return OnDemand(table)
 
-    def touched(self, first: int, last: int) -> dict[str, Touched]:
-        """The rows that batches number ``first`` to ``last`` name, as they stood after the last."""
-        names = set().union(*(self.tables[b] for b in self.batches[first : last + 1]))
-        out = {}
-        for name, states in self.states.items():
-            if name in names:
-                now = states.where(F.col("n").between(first, last) & (F.col("until").isNull() | (F.col("until") > last)))
-                out[name] = Touched(now.select(*OLTP[name].key), now.where("present").select(*OLTP[name].key, *OLTP[name].values))
-        return out
+def _synced(spark: SparkSession, store: SnapshotStore) -> set[int]:
+    """The batches that the current warehouse reflects."""
+    batches = store.current()["meta"].get("batches")
+    if batches is None:
+        return set()
+    listed = spark.read.parquet(f"{store.root}/{batches['list']}").where(F.col("n") <= batches["last"])
+    return {r["batch_id"] for r in listed.select("batch_id").collect()}
 
 
 def replay_change_batches(
@@ -83,25 +90,15 @@ def replay_change_batches(
     if store.current() is None:
         jobs.full_load_warehouse(spark, oltp, root)
     states = BatchStates(spark, oltp, changes)
-    done = set(store.current()["meta"].get("batches", []))
-    reached, first = max((n for n, b in enumerate(states.batches) if b in done), default=-1), None
-    held = None
-    for n, batch in enumerate(states.batches):
-        if batch in done:
-            continue
-        # The next sync also takes in what an earlier one was blocked on.  After a batch that turned
-        # up late, it goes over the batches behind it once more, whose outcome it may have changed.
-        first, reached = n if first is None else first, max(reached, n)
-        source = states.after(reached)
-        if held and held.stands(source):
-            continue
-        applied = [b for i, b in enumerate(states.batches) if i <= n or b in done]
-        outcome = jobs.sync_touched_rows(
-            spark, root, source, states.touched(first, reached), meta={"batches": applied}
-        )
-        held = outcome.held
-        if outcome.published:
-            done, first = set(applied), None
+    done = _synced(spark, store)
+    reached = max((n for n, b in enumerate(states.batches) if b in done), default=-1)
+    first = next((n for n, b in enumerate(states.batches) if b not in done), len(states.batches))
+    # A batch that turned up late is synced together with those behind it, whose outcome it may have changed.
+    start = max(first, reached)
+    while max(first, start) < len(states.batches):
+        blocked, free = jobs.sync_steps(spark, root, states.steps(first, start), states.numbers)
+        # The next sync also takes in what an earlier one was blocked on.
+        first, start = blocked if blocked > start else first, free
     tables, high_water = jobs.read_warehouse(spark, root)
     rows = load.summary(tables, high_water).collect()
     return spark.createDataFrame([tuple(r) for r in rows], jobs.LOAD_REPORT)

@@ -9,7 +9,8 @@ the snapshot by creating the next numbered commit record::
 
 A commit names the files of every table that its own snapshot does not hold whole: those of a table
 that did not change, the folders of a table that only grows, or a table's files together with the
-rows that changed since they were written.  What a run writes then follows what it changes.
+rows that changed since they were written.  What a run writes then follows what it changes.  A series of
+commits can share one set of changed rows, each of which says for which steps of the series it counts.
 
 Readers take the highest-numbered commit.  A commit record is written under a name that readers
 ignore and then renamed, never over another one.  So a run that stops at any point leaves the
@@ -37,6 +38,9 @@ from baize.sources.schemas import conform
 REWRITE_BYTES = 64 << 20
 REWRITE_SHARE = 0.1
 
+# The first step for which a changed row counts, and the first for which it no longer does.
+SINCE, UNTIL = "since", "until"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -48,6 +52,10 @@ class Snapshot:
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def after(self, commits: int) -> Snapshot:
+        """The same folder, to be published after so many other commits."""
+        return Snapshot(self.seq + commits, self.path)
+
 
 class SnapshotStore:
     """Tables under ``root`` that are published together, with metadata per commit."""
@@ -112,15 +120,38 @@ class SnapshotStore:
         """
         files = self.files_of(name, record)
         if "changes" in files:
-            if self._bytes(files["changes"]) > max(REWRITE_BYTES, REWRITE_SHARE * sum(map(self._bytes, files["table"]))):
+            if self._outgrown(files):
                 self.write(snap, name, apply_actions(self.read(name, schema, record), actions, key), schema)
                 return {"table": [self._relative(snap.table(name))]}
-            earlier = self._actions(files["changes"], schema)
+            earlier = self._actions(files, schema)
             actions = actions.unionByName(join_keys_null_safe(earlier, actions.select(*key), list(key), "left_anti"))
         where = f"{snap.path}/changes/{name}"
         actions.write.parquet(where)
         return {"table": files["table"], "changes": self._relative(where), "key": list(key)}
 
+    def change_over_time(
+        self, snap: Snapshot, name: str, actions: DataFrame, schema, key: Sequence[str], record: dict, start: int
+    ) -> dict:
+        """Like :meth:`change` for a series of commits, the first being that of step ``start``.
+
+        Each row of ``actions`` has the steps for which it counts.  To publish one of the commits, add its
+        ``step`` to the files returned.
+        """
+        files = self.files_of(name, record)
+        table = files["table"]
+        if "changes" in files and self._outgrown(files):
+            self.write(snap, name, self.read(name, schema, record), schema)
+            table = [self._relative(snap.table(name))]
+        elif "changes" in files:
+            # An earlier change counts until its row changes again.
+            again = actions.groupBy(*key).agg(F.min(SINCE).alias(UNTIL))
+            earlier = join_keys_null_safe(self._actions(files, schema), again, list(key), "left")
+            last = F.coalesce(UNTIL, F.lit(2**31 - 1))
+            actions = actions.unionByName(earlier.withColumns({SINCE: F.lit(start), UNTIL: last}))
+        where = f"{snap.path}/changes/{name}"
+        actions.write.parquet(where)
+        return {"table": table, "changes": self._relative(where), "key": list(key)}
+
     def publish(self, snap: Snapshot, meta: dict | None = None, files: dict[str, dict] | None = None) -> dict:
         """Make ``snap`` current.  Fails if another writer published the same sequence number.
 
@@ -168,11 +199,19 @@ class SnapshotStore:
         table = self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in files["table"]])
         if "changes" not in files:
             return table
-        return apply_actions(table, self._actions(files["changes"], schema), files["key"])
-
-    def _actions(self, relative: str, schema: T.StructType) -> DataFrame:
-        changed = T.StructType([T.StructField(ACTION, T.StringType()), *schema.fields])
-        return self.spark.read.schema(changed).parquet(f"{self.root}/{relative}")
+        return apply_actions(table, self._actions(files, schema), files["key"])
+
+    def _actions(self, files: dict, schema: T.StructType) -> DataFrame:
+        """The changed rows of a table, at the step that ``files`` names if they are those of a series."""
+        times = [T.StructField(c, T.IntegerType()) for c in (SINCE, UNTIL) if "step" in files]
+        changed = T.StructType([T.StructField(ACTION, T.StringType()), *schema.fields, *times])
+        rows = self.spark.read.schema(changed).parquet(f"{self.root}/{files['changes']}")
+        if times:
+            rows = rows.where((F.col(SINCE) <= files["step"]) & (F.col(UNTIL) > files["step"])).drop(SINCE, UNTIL)
+        return rows
+
+    def _outgrown(self, files: dict) -> bool:
+        return self._bytes(files["changes"]) > max(REWRITE_BYTES, REWRITE_SHARE * sum(map(self._bytes, files["table"])))
 
     def _relative(self, path: str) -> str:
         return path[len(self.root) + 1:]
